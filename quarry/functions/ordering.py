@@ -31,3 +31,27 @@ def dense_rank_index(df: DataFrame, order_cols: Sequence[str], out_col: str = "i
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(out_col, (F.row_number().over(within) - 1 + F.col("_offset")).cast("long"))
             .drop("_range", "_offset"))
+
+
+def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                n_ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows up to this one.
+
+    Rows are ordered by the unique ``order_col``. As in
+    :func:`dense_rank_index`, each range of the order sums its own rows and
+    adds the totals of the earlier ranges, so no task sees every row.
+    """
+    spark = df.sparkSession
+    if n_ranges is None:
+        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = cut_lineage(df.repartitionByRange(n_ranges, order_col)
+                         .withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_t"))
+    offsets = totals.select(
+        "_range",
+        (F.sum("_t").over(Window.orderBy("_range")) - F.col("_t")).alias("_offset"))
+    within = (Window.partitionBy("_range").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, F.sum(value_col).over(within) + F.col("_offset"))
+            .drop("_range", "_offset"))
