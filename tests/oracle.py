@@ -1,4 +1,9 @@
-"""Compare a Spark result with reference SQL run in DuckDB."""
+"""Compare a Spark result with reference SQL run in DuckDB.
+
+Rows are sorted on a coarse rendering of their values and then compared
+value by value, floats with a relative tolerance: two engines sum in
+different orders, so the last digits of a double may differ.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,8 @@ import duckdb
 
 TABLES = ["purchases", "product_catalog", "reviews", "rating_requests", "user_profiles",
           "business_profiles", "friend_links", "feature_points"]
+REL_TOL = 1e-7
+ABS_TOL = 1e-9
 
 
 def data_dir(scale: str) -> str:
@@ -24,33 +31,69 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+def _plain(v):
+    """Python values with structs as tuples and dates as ISO strings."""
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat()[:10] if type(v).__name__ == "date" else v.isoformat()
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, int):
+        return v
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return 0.0 if abs(v) < 1e-6 else float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
     return v
 
 
-def rows_of_spark(df, places=6):
-    return sorted((tuple(_norm(x, places) for x in r) for r in df.collect()), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        if math.isnan(a) or math.isnan(float(b)):
+            return math.isnan(a) and math.isnan(float(b))
+        return math.isclose(a, float(b), rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return _close(b, a)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sorted(rows):
+    plain = [tuple(_plain(x) for x in r) for r in rows]
+    return sorted(plain, key=lambda r: repr(_coarse(r)))
+
+
+def rows_of_spark(df):
+    return _sorted(df.collect())
+
+
+def rows_of_sql(con, sql):
+    return _sorted(con.sql(sql).fetchall())
 
 
-def rows_of_sql(con, sql, places=6):
-    return sorted((tuple(_norm(x, places) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+def differences(got, want):
+    """Pairs of rows that differ after sorting; empty when the results agree."""
+    if len(got) != len(want):
+        g, w = set(map(repr, got)), set(map(repr, want))
+        return [("row count", len(got), len(want), sorted(w - g)[:2], sorted(g - w)[:2])]
+    return [(g, w) for g, w in zip(got, want) if not _close(g, w)]
 
 
-def assert_same(df, con, sql, places=6):
-    got = rows_of_spark(df, places)
-    want = rows_of_sql(con, sql, places)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+def assert_same(df, con, sql):
+    diff = differences(rows_of_spark(df), rows_of_sql(con, sql))
+    assert not diff, f"{len(diff)} rows differ, first: {diff[:2]}"
