@@ -208,14 +208,17 @@ def _q_of(edges: DataFrame, labels: DataFrame, degrees: DataFrame, m_total: int)
     return inner / m_total - dsum / (4.0 * m_total * m_total)
 
 
-def girvan_newman(edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES,
-                  max_removals: int = MAX_REMOVALS) -> Communities:
-    """Best-modularity partition of Girvan-Newman; see the module notes."""
-    spark = edges.sparkSession
-    edges = cut_lineage(gr.canonical_edges(edges))
-    m_total = edges.count()
-    verts = cut_lineage(gr.vertices(edges).select("vertex"))
-    labels = cut_lineage(gr.connected_components(edges))
+@dataclass
+class CutOrder:
+    cuts: DataFrame     # pos, src, dst, score, dq, cum_dq in global order
+    q0: float           # modularity of the uncut graph's components
+    limited: bool
+
+
+def cut_order(edges: DataFrame, m_total: int, labels: DataFrame,
+              max_local_vertices: int = MAX_LOCAL_VERTICES,
+              max_removals: int = MAX_REMOVALS) -> CutOrder:
+    """All cuts of the whole graph in global order, with modularity changes."""
     sizes = cut_lineage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("n")))
     small = sizes.where(F.col("n") <= max_local_vertices).select("component")
     large = [r["component"] for r in
@@ -238,13 +241,41 @@ def girvan_newman(edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES
     keyed = cuts.withColumn("run", F.max(key).over(per_comp))
     ordered = dense_rank_index(
         keyed.select(F.col("run.k").alias("rk"), F.col("run.src").alias("rs"),
-                     F.col("run.dst").alias("rd"), "step", "src", "dst", "dq"),
+                     F.col("run.dst").alias("rd"), "step", "src", "dst", "score", "dq"),
         ["rk", "rs", "rd", "step"], "pos")
     ordered = cut_lineage(running_sum(ordered, "pos", "dq", "cum_dq"))
-
     q0 = gr.modularity(edges, labels.withColumnRenamed("component", "community")) \
         .select("q").first()
     q0 = q0["q"] if q0 is not None else 0.0
+    return CutOrder(ordered.select("pos", "src", "dst", "score", "dq", "cum_dq"), q0, limited)
+
+
+def girvan_newman_cuts(edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES,
+                       max_removals: int = MAX_REMOVALS) -> DataFrame:
+    """(step, src, dst, betweenness, q): every cut in order, with Q after it.
+
+    ``betweenness`` is the edge's score in the graph it was cut from; step 1
+    is the first cut.
+    """
+    edges = cut_lineage(gr.canonical_edges(edges))
+    m_total = edges.count()
+    labels = cut_lineage(gr.connected_components(edges))
+    order = cut_order(edges, m_total, labels, max_local_vertices, max_removals)
+    return order.cuts.select((F.col("pos") + 1).alias("step"), "src", "dst",
+                             F.col("score").alias("betweenness"),
+                             (F.lit(order.q0) + F.col("cum_dq")).alias("q"))
+
+
+def girvan_newman(edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES,
+                  max_removals: int = MAX_REMOVALS) -> Communities:
+    """Best-modularity partition of Girvan-Newman; see the module notes."""
+    spark = edges.sparkSession
+    edges = cut_lineage(gr.canonical_edges(edges))
+    m_total = edges.count()
+    verts = cut_lineage(gr.vertices(edges).select("vertex"))
+    labels = cut_lineage(gr.connected_components(edges))
+    order = cut_order(edges, m_total, labels, max_local_vertices, max_removals)
+    ordered, q0 = order.cuts, order.q0
     best = (ordered.select((F.col("pos") + 1).alias("k"),
                            F.round(F.lit(q0) + F.col("cum_dq"), PLACES).alias("rq"),
                            (F.lit(q0) + F.col("cum_dq")).alias("q"))
@@ -257,4 +288,4 @@ def girvan_newman(edges: DataFrame, max_local_vertices: int = MAX_LOCAL_VERTICES
     comps = gr.connected_components(rest, verts)
     members = comps.select("vertex", F.col("component").alias("community"),
                            F.lit(float(best["q"])).alias("q"))
-    return Communities(members, limited, k_best)
+    return Communities(members, order.limited, k_best)

@@ -26,8 +26,9 @@ from quarry.session import cut_lineage
 
 # Betweenness scores are compared after rounding to this many places.
 SCORE_PLACES = 9
-# Roots per batch of the all-roots betweenness.
-ROOT_BATCH = 2000
+# All-roots betweenness runs as many roots per batch as keep the BFS state,
+# one row per (root, reached vertex), under this many rows.
+STATE_ROW_BUDGET = 25_000_000
 
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
@@ -155,31 +156,45 @@ def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
         received = flows.groupBy("root", F.col("parent").alias("vertex")).agg(
             F.sum("credit").alias("delta"))
     if not credits:
+        key = roots.schema["root"].dataType.simpleString()
         return roots.sparkSession.createDataFrame(
-            [], "root string, src string, dst string, credit double")
+            [], f"root {key}, src {key}, dst {key}, credit double")
     return _union_all(credits)
 
 
-def edge_betweenness(edges: DataFrame, root_batch: int = ROOT_BATCH) -> DataFrame:
+def edge_betweenness(edges: DataFrame, root_batch: int | None = None) -> DataFrame:
     """(src, dst, betweenness) over all vertex pairs; not normalized.
 
     Credits of all roots are summed per edge and halved, since every pair
-    is counted from both ends. Roots run in batches of ``root_batch``.
+    is counted from both ends. Roots run in batches of ``root_batch``, by
+    default as many as keep (root, vertex) rows within STATE_ROW_BUDGET.
     """
     edges = cut_lineage(canonical_edges(edges))
+    # Dense long ids in id order: every shuffled (root, vertex) row gets
+    # smaller, and src < dst still holds after encoding.
     verts = cut_lineage(dense_rank_index(vertices(edges).select("vertex"), ["vertex"], "vidx"))
+    encoded = cut_lineage(
+        edges.join(verts.select(F.col("vertex").alias("src"), F.col("vidx").alias("s")), "src")
+        .join(verts.select(F.col("vertex").alias("dst"), F.col("vidx").alias("d")), "dst")
+        .select(F.col("s").alias("src"), F.col("d").alias("dst")))
     n = verts.count()
+    if root_batch is None:
+        root_batch = max(1, STATE_ROW_BUDGET // max(n, 1))
     partial = None
     for start in range(0, n, root_batch):
         roots = verts.where((F.col("vidx") >= start) & (F.col("vidx") < start + root_batch)) \
-            .select(F.col("vertex").alias("root"))
-        part = (edge_credits(edges, roots).groupBy("src", "dst")
+            .select(F.col("vidx").alias("root"))
+        part = (edge_credits(encoded, roots).groupBy("src", "dst")
                 .agg(F.sum("credit").alias("credit")))
         partial = part if partial is None else partial.unionByName(part)
         partial = cut_lineage(partial.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
-    scored = edges.join(partial, ["src", "dst"], "left") if partial is not None else \
-        edges.withColumn("credit", F.lit(0.0))
-    return scored.select("src", "dst", (F.coalesce("credit", F.lit(0.0)) / 2).alias("betweenness"))
+    if partial is None:
+        return edges.select("src", "dst", F.lit(0.0).alias("betweenness"))
+    scored = (encoded.join(partial, ["src", "dst"], "left")
+              .join(verts.select(F.col("vidx").alias("src"), F.col("vertex").alias("src_id")), "src")
+              .join(verts.select(F.col("vidx").alias("dst"), F.col("vertex").alias("dst_id")), "dst"))
+    return scored.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"),
+                         (F.coalesce("credit", F.lit(0.0)) / 2).alias("betweenness"))
 
 
 def rank_edges(scores: DataFrame) -> DataFrame:

@@ -145,6 +145,11 @@ def girvan_newman_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.girvan_newman(_edges(spark, data_dir)).members
 
 
+def girvan_newman_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Girvan-Newman cut in order, its betweenness and the modularity after it."""
+    return cm.girvan_newman_cuts(_edges(spark, data_dir))
+
+
 def run_girvan_newman_communities(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the uncut betweenness and the best communities; return a summary.
 

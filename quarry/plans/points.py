@@ -172,6 +172,13 @@ def bfr_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bfr.labels(state, points)
 
 
+def bfr_round_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-load counters of the five-load clustering: main-cluster points,
+    mini-clusters, mini-cluster points and retained points."""
+    _, state = _bfr(spark, data_dir)
+    return bfr.rounds_frame(spark, state)
+
+
 def run_bfr_cluster_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write round counters and point labels; return the NMI against labels."""
     points, state = _bfr(spark, data_dir)

@@ -287,3 +287,12 @@ def test_absorb_folds_close_minis(spark):
     assert state.ds[0].n == 6
     assert {r["point_id"]: (r["kind"], r["cluster_id"]) for r in state.members.collect()} == {
         5: ("DS", 0), 6: ("CS", 8)}
+
+
+def test_girvan_newman_cut_order(seven):
+    cuts = cm.girvan_newman_cuts(seven).orderBy("step").collect()
+    assert [(r["src"], r["dst"]) for r in cuts] == [
+        ("2", "3"), ("3", "4"), ("4", "5"), ("0", "1"), ("0", "2"), ("1", "2"), ("3", "5"),
+        ("3", "6"), ("5", "6")]
+    assert math.isclose(max(r["q"] for r in cuts), 59 / 162, rel_tol=1e-9)
+    assert math.isclose(cuts[0]["betweenness"], 12.0)
