@@ -287,19 +287,22 @@ def merge_clusters(summaries: list[Summary], dims: int,
 
 def nmi(pairs: DataFrame, truth: str = "truth", pred: str = "pred") -> DataFrame:
     """(n, nmi): mutual information over the mean of the two entropies."""
-    n = pairs.groupBy().agg(F.count(F.lit(1)).alias("N"))
+    spark = pairs.sparkSession
+    pairs = cut_lineage(pairs.select(truth, pred))
+    n = pairs.count()
+    empty = spark.createDataFrame([(0, 1.0)], "n long, nmi double")
+    if n == 0:
+        return empty
     cont = pairs.groupBy(truth, pred).agg(F.count(F.lit(1)).alias("nij"))
     a = pairs.groupBy(truth).agg(F.count(F.lit(1)).alias("ai"))
     b = pairs.groupBy(pred).agg(F.count(F.lit(1)).alias("bj"))
-    total = F.col("N").cast("double")
-    mi = (cont.join(a, truth).join(b, pred).crossJoin(n)
+    total = F.lit(float(n))
+    mi = (cont.join(a, truth).join(b, pred)
           .agg(F.sum(F.col("nij") / total
-                     * F.log(total * F.col("nij") / (F.col("ai") * F.col("bj")))).alias("I")))
-    ht = a.crossJoin(n).agg(F.sum(-(F.col("ai") / total) * F.log(F.col("ai") / total)).alias("Ht"))
-    hp = b.crossJoin(n).agg(F.sum(-(F.col("bj") / total) * F.log(F.col("bj") / total)).alias("Hp"))
-    both = mi.crossJoin(ht).crossJoin(hp).crossJoin(n)
-    denom = (F.col("Ht") + F.col("Hp")) / 2.0
-    return both.select(
-        F.col("N").alias("n"),
-        F.when(denom <= 1e-15, F.lit(1.0))
-        .otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("I") / denom))).alias("nmi"))
+                     * F.log(total * F.col("nij") / (F.col("ai") * F.col("bj")))))
+          .first()[0])
+    ht = a.agg(F.sum(-(F.col("ai") / total) * F.log(F.col("ai") / total))).first()[0]
+    hp = b.agg(F.sum(-(F.col("bj") / total) * F.log(F.col("bj") / total))).first()[0]
+    denom = (ht + hp) / 2.0
+    score = 1.0 if denom <= 1e-15 else max(0.0, min(1.0, mi / denom))
+    return spark.createDataFrame([(n, float(score))], "n long, nmi double")

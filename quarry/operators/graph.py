@@ -263,8 +263,8 @@ def modularity(edges: DataFrame, members: DataFrame, community: str = "community
 
     Degrees, m and inner edges come from ``edges`` (the original graph).
     """
-    edges = canonical_edges(edges)
-    m = edges.agg(F.count(F.lit(1)).alias("m"))
+    edges = cut_lineage(canonical_edges(edges))
+    m = edges.count()
     labels = members.select("vertex", F.col(community).alias("community"))
     degs = vertices(edges).join(labels, "vertex")
     per = degs.groupBy("community").agg(F.count(F.lit(1)).alias("n_vertices"),
@@ -276,16 +276,17 @@ def modularity(edges: DataFrame, members: DataFrame, community: str = "community
              .where(F.col("c1") == F.col("c2"))
              .groupBy(F.col("c1").alias("community"))
              .agg(F.count(F.lit(1)).alias("inner_edges")))
-    scored = (per.join(inner, "community", "left").crossJoin(m)
+    m_lit = F.lit(float(max(m, 1)))
+    scored = (per.join(inner, "community", "left")
               .select("community", "n_vertices",
                       F.coalesce("inner_edges", F.lit(0)).cast("long").alias("inner_edges"),
                       F.col("degree_sum").cast("long").alias("degree_sum"),
-                      (F.coalesce("inner_edges", F.lit(0)) / F.col("m")
-                       - F.pow(F.col("degree_sum") / (F.lit(2.0) * F.col("m")), 2))
+                      (F.coalesce("inner_edges", F.lit(0)) / m_lit
+                       - F.pow(F.col("degree_sum") / (F.lit(2.0) * m_lit), 2))
                       .alias("contribution")))
     scored = cut_lineage(scored)
-    total = scored.agg(F.sum("contribution").alias("q"))
-    return scored.crossJoin(total)
+    q = scored.agg(F.sum("contribution")).first()[0] or 0.0
+    return scored.withColumn("q", F.lit(float(q)))
 
 
 def label_propagation(edges: DataFrame, rounds: int = 5) -> DataFrame:

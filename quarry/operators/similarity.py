@@ -23,6 +23,7 @@ bucket, which finds every pair in the bucket that reaches the threshold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -198,14 +199,33 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD) -> Dat
     return jaccard(cands, members, sizes).where(F.col("similarity") >= F.lit(threshold))
 
 
+@dataclass
+class Search:
+    """Result of a MinHash search: verified pairs, scored candidates, hot buckets."""
+
+    found: DataFrame      # id_1, id_2, similarity
+    scored: DataFrame     # every candidate with its exact Jaccard
+    hot: DataFrame        # band, band_key, set_id of buckets above the bound
+    threshold: float
+
+    def counts(self) -> dict:
+        """Numbers of candidates, results and hot buckets (runs small jobs)."""
+        row = self.scored.agg(
+            F.count(F.lit(1)).alias("n_candidates"),
+            F.count_if(F.col("similarity") >= F.lit(self.threshold)).alias("n_pairs")).first()
+        n_hot = self.hot.select("band", "band_key").distinct().count()
+        return {"n_candidates": row["n_candidates"], "n_pairs": row["n_pairs"],
+                "n_hot_buckets": n_hot}
+
+
 def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: int = N_HASHES,
                   rows: int = ROWS_PER_BAND, seed: int = HASH_SEED,
-                  max_bucket: int = MAX_BUCKET) -> tuple[DataFrame, DataFrame]:
+                  max_bucket: int = MAX_BUCKET) -> Search:
     """Banded MinHash search, verified exactly.
 
-    Returns (pairs, counts): pairs (id_1 < id_2, similarity) that agree on a
-    band and reach ``threshold``; counts is one row with the number of
-    candidates, hot buckets and results.
+    ``found`` holds the pairs (id_1 < id_2, similarity) that agree on a band
+    and reach ``threshold``; ``counts()`` reports candidates, results and
+    hot buckets.
     """
     members = cut_lineage(members.select("set_id", "member"))
     sizes = set_sizes(members)
@@ -219,12 +239,7 @@ def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: in
     cands = cut_lineage(small_pairs.unionByName(hot_pairs).distinct())
     scored = cut_lineage(jaccard(cands, members, sizes))
     found = scored.where(F.col("similarity") >= F.lit(threshold))
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("n_candidates"),
-        F.count_if(F.col("similarity") >= F.lit(threshold)).alias("n_pairs"))
-    counts = counts.crossJoin(hot.select("band", "band_key").distinct()
-                              .agg(F.count(F.lit(1)).alias("n_hot_buckets")))
-    return found.select("id_1", "id_2", "similarity"), counts
+    return Search(found.select("id_1", "id_2", "similarity"), scored, hot, threshold)
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

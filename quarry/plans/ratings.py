@@ -141,12 +141,11 @@ def run_item_cf_predictions(spark: SparkSession, data_dir: str, out_dir: str) ->
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the business mean (else the global mean) on labelled requests."""
     inp = _inputs(spark, data_dir)
-    global_mean = inp.train.agg(F.avg("rating").alias("g"))
+    global_mean = inp.train.agg(F.avg("rating")).first()[0]
     bs = rc.business_stats(inp.train).select("business_id", F.col("mean").alias("b_mean"))
     pred = (rc.distinct_requests(inp.requests).join(bs, "business_id", "left")
-            .crossJoin(global_mean)
             .select("user_id", "business_id",
-                    F.coalesce("b_mean", "g").alias("prediction")))
+                    F.coalesce("b_mean", F.lit(global_mean)).alias("prediction")))
     return rc.rmse(pred, request_truth(inp.requests))
 
 
@@ -180,12 +179,13 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     gbt = model.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
     scored = rc.model_predict(model, rc.rating_features(inp.train, users, businesses))
-    train_rmse = scored.agg(
+    fit = scored.agg(
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("train_rmse"),
-        F.count(F.lit(1)).alias("n_train"))
-    rows = [(name, float(v)) for name, v in zip(rc.FEATURES, importances)]
-    imp = spark.createDataFrame(rows, "feature string, importance double")
-    return imp.crossJoin(train_rmse.withColumn("n_trees", F.lit(gbt.getNumTrees)))
+        F.count(F.lit(1)).alias("n_train")).first()
+    rows = [(name, float(v), float(fit["train_rmse"]), int(fit["n_train"]), int(gbt.getNumTrees))
+            for name, v in zip(rc.FEATURES, importances)]
+    return spark.createDataFrame(
+        rows, "feature string, importance double, train_rmse double, n_train long, n_trees int")
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, inp: Inputs) -> DataFrame:

@@ -142,16 +142,16 @@ def _similar_businesses(spark: SparkSession, data_dir: str):
 
 def similar_business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business pairs found by banded min-hashing with exact Jaccard >= 0.5."""
-    found, _ = _similar_businesses(spark, data_dir)
+    found = _similar_businesses(spark, data_dir).found
     return found.select(*_business_pair_cols(found), "similarity")
 
 
 def run_similar_business_pairs(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the similar business pairs as sorted CSV; return the counts."""
-    found, counts = _similar_businesses(spark, data_dir)
-    found = cut_lineage(found.select(*_business_pair_cols(found), "similarity"))
+    search = _similar_businesses(spark, data_dir)
+    found = cut_lineage(search.found.select(*_business_pair_cols(search.found), "similarity"))
     sinks.write_similar_pairs(found, out_dir)
-    return counts.first().asDict()
+    return search.counts()
 
 
 def signature_similarity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def signature_similarity_estimates(spark: SparkSession, data_dir: str) -> DataFr
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active user pairs found by banded min-hashing with exact Jaccard >= 0.5."""
-    found, _ = sim.similar_pairs(user_members(spark, data_dir))
+    found = sim.similar_pairs(user_members(spark, data_dir)).found
     return found.select(F.col("id_1").alias("user_id_1"), F.col("id_2").alias("user_id_2"),
                         "similarity")
 
@@ -175,15 +175,12 @@ def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact similar business pairs, pairs found by min-hashing, and recall."""
     members = cut_lineage(business_members(spark, data_dir))
     exact = cut_lineage(sim.exact_similar_pairs(members).select("id_1", "id_2"))
-    found, _ = sim.similar_pairs(members)
-    found = found.select("id_1", "id_2")
-    n_exact = exact.agg(F.count(F.lit(1)).alias("n_exact"))
-    n_found = found.agg(F.count(F.lit(1)).alias("n_found"))
-    hit = found.join(exact, ["id_1", "id_2"], "left_semi").agg(F.count(F.lit(1)).alias("n_hit"))
-    return (n_exact.crossJoin(n_found).crossJoin(hit)
-            .select("n_exact", "n_found",
-                    F.when(F.col("n_exact") == 0, F.lit(1.0))
-                    .otherwise(F.col("n_hit") / F.col("n_exact")).alias("recall")))
+    found = cut_lineage(sim.similar_pairs(members).found.select("id_1", "id_2"))
+    n_exact, n_found = exact.count(), found.count()
+    n_hit = found.join(exact, ["id_1", "id_2"], "left_semi").count()
+    recall = 1.0 if n_exact == 0 else n_hit / n_exact
+    return spark.createDataFrame([(n_exact, n_found, recall)],
+                                 "n_exact long, n_found long, recall double")
 
 
 def _listing_key(col: str):

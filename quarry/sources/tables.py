@@ -255,10 +255,11 @@ def simple_edges(links: DataFrame) -> Loaded:
     pairs = lines.select(F.least("src", "dst").alias("src"),
                          F.greatest("src", "dst").alias("dst"))
     rows = pairs.where(F.col("src") != F.col("dst")).distinct()
+    distinct_pair = F.when(F.col("src") != F.col("dst"), F.struct("src", "dst"))
     report = (pairs.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("src") == F.col("dst")).alias("self_links"))
-        .crossJoin(rows.agg(F.count(F.lit(1)).alias("n_edges")))
+        F.count_if(F.col("src") == F.col("dst")).alias("self_links"),
+        F.count_distinct(distinct_pair).alias("n_edges"))
         .withColumn("collapsed_repeats",
                     F.col("n_lines") - F.col("self_links") - F.col("n_edges")))
     return Loaded(rows, report)

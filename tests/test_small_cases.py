@@ -80,16 +80,16 @@ def test_exact_similar_pairs(four_sets):
 
 
 def test_minhash_search_finds_planted_pairs(four_sets):
-    found, counts = sim.similar_pairs(four_sets, 0.5)
-    assert {(r["id_1"], r["id_2"]): r["similarity"] for r in found.collect()} == EXPECTED_PAIRS
-    assert counts.first()["n_pairs"] == 3
+    search = sim.similar_pairs(four_sets, 0.5)
+    assert {(r["id_1"], r["id_2"]): r["similarity"] for r in search.found.collect()} == EXPECTED_PAIRS
+    assert search.counts()["n_pairs"] == 3
 
 
 def test_hot_buckets_take_the_exact_path(four_sets):
     # With a bucket bound of one, every bucket is resolved by the prefix join.
-    found, counts = sim.similar_pairs(four_sets, 0.5, max_bucket=1)
-    assert {(r["id_1"], r["id_2"]) for r in found.collect()} == set(EXPECTED_PAIRS)
-    assert counts.first()["n_hot_buckets"] > 0
+    search = sim.similar_pairs(four_sets, 0.5, max_bucket=1)
+    assert {(r["id_1"], r["id_2"]) for r in search.found.collect()} == set(EXPECTED_PAIRS)
+    assert search.counts()["n_hot_buckets"] > 0
 
 
 def test_identical_sets_share_all_bands(four_sets):
