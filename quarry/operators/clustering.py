@@ -236,17 +236,24 @@ def _pair_distance(a: Summary, b: Summary, dims: int) -> float | None:
 
 
 def cluster_distances(summaries: DataFrame, dims: int, key: str = "cluster_id") -> DataFrame:
-    """(id_1 < id_2, distance): smaller one-sided distance between centroids."""
+    """(id_1 < id_2, distance): smaller one-sided distance between centroids.
+
+    Summaries are few: each row meets the others through a literal array of
+    all summaries, without a join.
+    """
     shaped = with_shape(summaries.select(key, "n", "sum", "sumsq"))
-    left = shaped.select(F.col(key).alias("id_1"), F.col("centroid").alias("c1"),
-                         F.col("sigma").alias("s1"))
-    right = shaped.select(F.col(key).alias("id_2"), F.col("centroid").alias("c2"),
-                          F.col("sigma").alias("s2"))
-    pairs = left.join(right, F.col("id_1") < F.col("id_2"))
-    d12 = mahalanobis(F.col("c1"), F.col("c2"), F.col("s2"), dims)
-    d21 = mahalanobis(F.col("c2"), F.col("c1"), F.col("s1"), dims)
+    others = _summary_literal(collect_summaries(summaries, key))
+    mine = F.col("centroid"), F.col("sigma")
+    pairs = F.transform(
+        F.filter(others, lambda o: o["cid"] > F.col(key)),
+        lambda o: F.struct(
+            o["cid"].alias("id_2"),
+            mahalanobis(mine[0], o["c"], o["s"], dims).alias("d12"),
+            mahalanobis(o["c"], mine[0], mine[1], dims).alias("d21")))
+    rows = shaped.select(F.col(key).cast("int").alias("id_1"), F.explode(pairs).alias("p"))
+    d12, d21 = F.col("p.d12"), F.col("p.d21")
     dist = F.when(d12.isNull(), d21).when(d21.isNull(), d12).otherwise(F.least(d12, d21))
-    return pairs.select("id_1", "id_2", dist.alias("distance"))
+    return rows.select("id_1", F.col("p.id_2").alias("id_2"), dist.alias("distance"))
 
 
 def merge_clusters(summaries: list[Summary], dims: int,
