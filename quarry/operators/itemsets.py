@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import dense_rank_index
-from quarry.session import cut_lineage
+from quarry.session import broadcast_if_small, cut_lineage
 
 
 def support_threshold(n_baskets: int, floor: int = 8, divisor: int = 100) -> int:
@@ -64,8 +64,8 @@ def _with_threshold(df: DataFrame, by: Sequence[str], min_support) -> DataFrame:
     thr = _thresholds(df, by, min_support)
     if thr is None:
         return df.withColumn("min_support", F.lit(int(min_support)).cast("long"))
-    # One row per group (months, shards): a handful of rows.
-    return df.join(F.broadcast(thr), list(by), "inner")
+    # One row per group (months, shards): broadcast once its size is checked.
+    return df.join(broadcast_if_small(thr), list(by), "inner")
 
 
 def frequent_items(baskets: DataFrame, min_support, by: Sequence[str] = ()) -> DataFrame:

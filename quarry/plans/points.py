@@ -154,7 +154,7 @@ def absorb_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     minis = cl.collect_summaries(
         cl.summarize(odd.withColumn("cluster_id", F.col("label")), DIMS))
     state = bfr.BfrState(K, DIMS, ds=main, cs=minis,
-                         members=spark.createDataFrame([], bfr.MEMBER_SCHEMA))
+                         members=bfr.MemberLog(spark))
     _, target = bfr.absorb(state)
     rows = [(m.cluster_id, m.n, target.get(m.cluster_id, -1)) for m in minis]
     return spark.createDataFrame(rows, "mini_label int, n long, cluster_id int")

@@ -3,11 +3,15 @@
 Each micro-batch of arriving points is one load of :mod:`quarry.operators.bfr`.
 Until more than ``overcluster * k`` points have arrived they are buffered;
 the first batch that passes that mark seeds the main clusters from the
-buffer. A point_id delivered again is ignored.
-
-State lives in ``state_dir`` as one folder per committed batch,
-``v=<batch_id>``, holding the summaries, memberships, retained points,
-buffer and round counters as Parquet, plus a ``commit`` marker written last.
+buffer. A point_id delivered again is ignored: the stream drops duplicate
+ids with Spark's streaming deduplication, whose state store looks up only
+the ids of each batch and is restored from the query checkpoint.
+
+State lives in ``state_dir``. Memberships are appended once per round
+under ``members/r=<round>`` and never rewritten. Each committed batch has a
+folder ``v=<batch_id>`` with the summaries, the maps of renamed
+mini-cluster ids, the retained points, the buffer and the round counters
+as Parquet, plus a ``commit`` marker written last.
 A batch whose marker exists is skipped, so a replay after a failure never
 counts a batch twice, and a restarted query resumes from the newest
 committed version. ``state_dir`` must be a shared folder on a cluster.
@@ -24,6 +28,7 @@ from quarry.operators import clustering as cl
 from quarry.session import cut_lineage
 
 SUMMARY_SCHEMA = "cluster_id int, n long, sum array<double>, sumsq array<double>"
+MAP_SCHEMA = "seq int, round int, old int, kind string, new int"
 ROUND_SCHEMA = "round int, ds_points long, cs_clusters long, cs_points long, rs_points long"
 
 
@@ -68,7 +73,16 @@ def save_state(spark: SparkSession, state: bfr.BfrState, buffer: DataFrame, stat
     base = f"{state_dir}/v={batch_id}"
     _save_summaries(spark, state.ds, f"{base}/ds")
     _save_summaries(spark, state.cs, f"{base}/cs")
-    state.members.write.mode("overwrite").parquet(f"{base}/members")
+    log = state.members
+    for round_no in sorted(log.parts):
+        if round_no not in log.saved:
+            log.parts[round_no].write.mode("overwrite").parquet(
+                f"{state_dir}/members/r={round_no}")
+            log.saved.add(round_no)
+    maps = [(i, r, old, kind, new) for i, (r, m) in enumerate(log.maps)
+            for old, (kind, new) in m.items()]
+    spark.createDataFrame(maps, MAP_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{base}/maps")
     state.rs.write.mode("overwrite").parquet(f"{base}/rs")
     buffer.write.mode("overwrite").parquet(f"{base}/buffer")
     spark.createDataFrame(state.rounds, ROUND_SCHEMA).coalesce(1).write.mode("overwrite") \
@@ -86,15 +100,24 @@ def load_state(spark: SparkSession, state_dir: str, k: int, dims: int,
         return state, spark.createDataFrame([], bfr.RS_SCHEMA)
     base = f"{state_dir}/v={versions[-1]}"
     rounds = [tuple(r) for r in spark.read.parquet(f"{base}/rounds").orderBy("round").collect()]
+    log = bfr.MemberLog(spark)
+    for round_no in range(1, len(rounds) + 1):
+        path = f"{state_dir}/members/r={round_no}"
+        if _exists(spark, path):
+            log.parts[round_no] = spark.read.parquet(path)
+            log.saved.add(round_no)
+    grouped: dict[int, tuple[int, dict]] = {}
+    for r in spark.read.parquet(f"{base}/maps").orderBy("seq").collect():
+        grouped.setdefault(r["seq"], (r["round"], {}))[1][r["old"]] = (r["kind"], r["new"])
+    log.maps = [grouped[i] for i in sorted(grouped)]
     state = bfr.BfrState(
         k, dims, ds=_load_summaries(spark, f"{base}/ds"), cs=_load_summaries(spark, f"{base}/cs"),
-        members=spark.read.parquet(f"{base}/members"), rs=spark.read.parquet(f"{base}/rs"),
-        rounds=rounds, round_no=len(rounds))
+        members=log, rs=spark.read.parquet(f"{base}/rs"), rounds=rounds, round_no=len(rounds))
     return state, spark.read.parquet(f"{base}/buffer")
 
 
 def _seen(state: bfr.BfrState, buffer: DataFrame) -> DataFrame:
-    return (state.members.select("point_id").unionByName(state.rs.select("point_id"))
+    return (state.members.frame().select("point_id").unionByName(state.rs.select("point_id"))
             .unionByName(buffer.select("point_id")))
 
 
@@ -104,9 +127,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     if _exists(spark, f"{state_dir}/v={batch_id}/commit"):
         return
     state, buffer = load_state(spark, state_dir, k, dims, before=batch_id)
-    arrived = (batch.select("point_id", "features").where(F.size("features") == dims)
-               .dropDuplicates(["point_id"]))
-    fresh = cut_lineage(arrived.join(_seen(state, buffer), "point_id", "left_anti"))
+    fresh = cut_lineage(batch.select("point_id", "features")
+                        .where(F.size("features") == dims).dropDuplicates(["point_id"]))
     if not state.seeded:
         buffer = cut_lineage(buffer.unionByName(fresh))
         if buffer.count() > cl.OVERCLUSTER * k:
@@ -125,7 +147,7 @@ def start(stream: DataFrame, state_dir: str, checkpoint_dir: str, k: int = 10, d
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, state_dir, k, dims)
 
-    writer = (stream.writeStream.foreachBatch(run)
+    writer = (stream.dropDuplicates(["point_id"]).writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

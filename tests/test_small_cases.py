@@ -279,16 +279,28 @@ def test_absorb_folds_close_minis(spark):
     main = _square_summaries()
     near = cl.Summary(7, 2, [1.0, 2.0], [0.5, 2.5])  # centroid (0.5, 1)
     far = cl.Summary(8, 2, [60.0, 60.0], [1800.5, 1800.5])
-    state = bfr.BfrState(2, 2, ds=main, cs=[near, far],
-                         members=spark.createDataFrame([(5, "CS", 7), (6, "CS", 8)], bfr.MEMBER_SCHEMA))
+    log = bfr.MemberLog(spark)
+    log.add(1, spark.createDataFrame([(5, "CS", 7), (6, "CS", 8)], bfr.MEMBER_SCHEMA))
+    state = bfr.BfrState(2, 2, ds=main, cs=[near, far], members=log, round_no=1)
     state, target = bfr.absorb(state)
     assert target == {7: 0}
     assert [c.cluster_id for c in state.cs] == [8]
     assert state.ds[0].n == 6
-    assert {r["point_id"]: (r["kind"], r["cluster_id"]) for r in state.members.collect()} == {
+    assert {r["point_id"]: (r["kind"], r["cluster_id"]) for r in state.members.frame().collect()} == {
         5: ("DS", 0), 6: ("CS", 8)}
 
 
+def test_member_log_applies_later_renames(spark):
+    log = bfr.MemberLog(spark)
+    log.add(1, spark.createDataFrame([(1, "CS", 1000), (2, "DS", 3)], bfr.MEMBER_SCHEMA))
+    log.relabel(1, {1000: ("CS", 900)})
+    log.add(2, spark.createDataFrame([(3, "CS", 2000), (4, "CS", 900)], bfr.MEMBER_SCHEMA))
+    log.relabel(2, {2000: ("CS", 900)})
+    log.relabel(2, {900: ("DS", 5)})
+    got = {r["point_id"]: (r["kind"], r["cluster_id"]) for r in log.frame().collect()}
+    assert got == {1: ("DS", 5), 2: ("DS", 3), 3: ("DS", 5), 4: ("DS", 5)}
+
+
 def test_girvan_newman_cut_order(seven):
     cuts = cm.girvan_newman_cuts(seven).orderBy("step").collect()
     assert [(r["src"], r["dst"]) for r in cuts] == [
