@@ -300,3 +300,115 @@ def test_bfr_report(spark, tmp_path):
     lines = "".join(p.read_text() for p in sorted((tmp_path / "bfr").glob("part-*"))).splitlines()
     assert lines[0] == "The intermediate results:" and lines[1].startswith("Round 1: ")
     assert lines[7] == "The clustering results:" and len(lines) == 8 + n
+
+
+# ------------------------------------------------------ brute-force checks
+
+def _python_signatures(sets):
+    import xxhash
+
+    coeffs = sim.hash_coefficients()
+    out = {}
+    for key, members in sets.items():
+        xs = []
+        for m in members:
+            h = xxhash.xxh64_intdigest(m.encode("utf-8"), seed=42)
+            h = h - (1 << 64) if h >= 1 << 63 else h
+            xs.append(h % sim.PRIME)
+        out[key] = [min((a * x + b) % sim.PRIME for x in xs) for a, b in coeffs]
+    return out
+
+
+def test_signatures_and_band_pairs_by_brute_force(spark):
+    folder = data_dir("sf0.01")
+    sets: dict[str, set] = {}
+    for r in reviews.business_members(spark, folder).collect():
+        sets.setdefault(r["set_id"], set()).add(r["member"])
+    want = _python_signatures(sets)
+    got = {r["business_id"]: list(r["signature"])
+           for r in reviews.minhash_signatures(spark, folder).collect()}
+    assert got == want
+    bands = {}
+    for key, sig in want.items():
+        for b in range(len(sig) // 3):
+            bands.setdefault((b, tuple(sig[3 * b:3 * b + 3])), []).append(key)
+    assert max(len(v) for v in bands.values()) <= sim.MAX_BUCKET
+    pairs = {(a, c) for ids in bands.values() for a in ids for c in ids if a < c}
+    found = {(r["business_id_1"], r["business_id_2"])
+             for r in reviews.lsh_candidate_pairs(spark, folder).collect()}
+    assert found == pairs
+    est = {(r["business_id_1"], r["business_id_2"]): r["estimate"]
+           for r in reviews.signature_similarity_estimates(spark, folder).collect()}
+    for (a, c), e in est.items():
+        assert math.isclose(e, sum(x == y for x, y in zip(want[a], want[c])) / 210)
+
+
+def _root_credits(adj, root):
+    dist, sigma, order = {root: 0}, {root: 1.0}, []
+    todo = deque([root])
+    while todo:
+        v = todo.popleft()
+        order.append(v)
+        for w in adj[v]:
+            if w not in dist:
+                dist[w], sigma[w] = dist[v] + 1, 0.0
+                todo.append(w)
+            if dist[w] == dist[v] + 1:
+                sigma[w] += sigma[v]
+    delta, credit = {v: 0.0 for v in order}, {}
+    for w in reversed(order):
+        for v in adj[w]:
+            if dist.get(v) == dist[w] - 1:
+                c = sigma[v] / sigma[w] * (1 + delta[w])
+                credit[(min(v, w), max(v, w))] = c
+                delta[v] += c
+    return credit
+
+
+def test_hub_credits_by_brute_force(spark):
+    folder = data_dir("sf0.01")
+    _, adj = _graph(spark, folder)
+    hubs = sorted(adj, key=lambda v: (-len(adj[v]), v))[:3]
+    want = {(h, *e): c for h in hubs for e, c in _root_credits(adj, h).items()}
+    got = {(r["root"], r["src"], r["dst"]): r["credit"]
+           for r in friends.edge_credits_from_hubs(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_graph_without_top_edge_by_brute_force(spark):
+    folder = data_dir("sf0.001")
+    _, adj = _graph(spark, folder)
+    (u, v), _ = min(_brute_betweenness(adj).items(), key=lambda kv: (-round(kv[1], 9), kv[0]))
+    cut = {x: set(n) for x, n in adj.items()}
+    cut[u].discard(v)
+    cut[v].discard(u)
+    want = {}
+    for x in sorted(cut):
+        if x in want:
+            continue
+        comp, todo = {x}, [x]
+        while todo:
+            for y in cut[todo.pop()]:
+                if y not in comp:
+                    comp.add(y)
+                    todo.append(y)
+        want.update({y: min(comp) for y in comp})
+    got = {r["vertex"]: r["component"] for r in friends.graph_without_top_edge(spark, folder).collect()}
+    assert got == want
+
+
+def test_girvan_newman_cut_sequence_by_brute_force(spark):
+    folder = data_dir("sf0.001")
+    edges, adj = _graph(spark, folder)
+    current = {x: set(n) for x, n in adj.items()}
+    order = []
+    while any(current.values()):
+        (u, v), s = min(_brute_betweenness(current).items(),
+                        key=lambda kv: (-round(kv[1], 9), kv[0]))
+        order.append((u, v, s))
+        current[u].discard(v)
+        current[v].discard(u)
+    got = friends.girvan_newman_cuts(spark, folder).orderBy("step").collect()
+    assert [(r["src"], r["dst"]) for r in got] == [(u, v) for u, v, _ in order]
+    assert all(math.isclose(r["betweenness"], s, rel_tol=1e-9) for r, (_, _, s) in zip(got, order))
