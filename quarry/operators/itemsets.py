@@ -8,7 +8,9 @@ Every operator takes ``by``: extra key columns that split the mining into
 independent groups (months, shards). Thresholds may differ per group; pass
 them as a frame of ``by`` columns plus ``min_support``.
 
-Scale notes. Level-wise counting joins each basket to the candidates keyed by
+Scale notes. Pairs are counted directly: each basket emits its item pairs
+and the counts combine map-side. Larger sets join each basket to the
+candidates keyed by
 the candidate's rarest item, so a hot item (a carrier bag on a tenth of the
 lines) only meets the few candidates whose items are all at least as common.
 Candidate generation joins (k-1)-sets on a shared (k-2)-subset. Each level is
@@ -140,6 +142,25 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame, by: Sequence[str]
     return matched.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support"))
 
 
+def pair_support(baskets: DataFrame, min_support, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., items, support) for item pairs in at least ``min_support`` baskets.
+
+    Each sorted basket emits its own pairs with array functions, and the
+    counts combine map-side; no candidate list or join is needed. A pair can
+    only reach the support when both its items do, so the result equals
+    counting unions of frequent items.
+    """
+    by = list(by)
+    pairs = F.flatten(F.transform(
+        "items", lambda x, i: F.transform(F.slice("items", i + 2, F.size("items") - i - 1),
+                                          lambda y: F.array(x, y))))
+    counts = (baskets.select(*by, F.explode(pairs).alias("items"))
+              .groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support")))
+    return (_with_threshold(counts, by, min_support)
+            .where(F.col("support") >= F.col("min_support"))
+            .drop("min_support"))
+
+
 def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
             max_size: int | None = None) -> DataFrame:
     """All frequent itemsets inside each ``by`` group, level by level.
@@ -156,11 +177,14 @@ def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
     levels = [level]
     size = 1
     while max_size is None or size < max_size:
-        candidates = extend_itemsets(level.select(*by, "items"), by, prune=True)
-        counted = itemset_support(baskets, candidates, by, item_support=item_support)
-        level = cut_lineage(_with_threshold(counted, by, min_support)
-                            .where(F.col("support") >= F.col("min_support"))
-                            .drop("min_support"))
+        if size == 1:
+            level = cut_lineage(pair_support(baskets, min_support, by))
+        else:
+            candidates = extend_itemsets(level.select(*by, "items"), by, prune=True)
+            counted = itemset_support(baskets, candidates, by, item_support=item_support)
+            level = cut_lineage(_with_threshold(counted, by, min_support)
+                                .where(F.col("support") >= F.col("min_support"))
+                                .drop("min_support"))
         if level.isEmpty():
             break
         levels.append(level)
