@@ -179,6 +179,14 @@ def bfr_round_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return bfr.rounds_frame(spark, state)
 
 
+def bfr_label_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NMI of the five-load clustering's labels against the true labels."""
+    points, state = _bfr(spark, data_dir)
+    labelled = bfr.labels(state, points).join(points, "point_id")
+    return cl.nmi(labelled.select(F.col("label").alias("truth"),
+                                  F.col("cluster_id").alias("pred")))
+
+
 def run_bfr_cluster_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write round counters and point labels; return the NMI against labels."""
     points, state = _bfr(spark, data_dir)

@@ -242,3 +242,30 @@ def run_hybrid_rating_predictions(spark: SparkSession, data_dir: str, out_dir: s
     inp = _inputs(spark, data_dir)
     out = _hybrid(spark, data_dir, inp)
     return _write_and_score(out.select("user_id", "business_id", "prediction"), inp, out_dir)
+
+
+def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(method, n, rmse) of every predictor over the labelled requests.
+
+    Methods: the business-mean baseline, item-based filtering, boosted
+    trees and the hybrid blend, all scored on the same distinct pairs.
+    """
+    inp = _inputs(spark, data_dir)
+    truth = _truth(inp)
+    cf = cut_lineage(_cf(inp, rc.CF_BOTH_NEW, rc.CF_ZERO_WEIGHT))
+    model = cut_lineage(_model_predictions(spark, data_dir, inp))
+    hybrid_cf = cut_lineage(_cf(inp, rc.HYBRID_BOTH_NEW, rc.HYBRID_ZERO_WEIGHT))
+    hybrid = rc.hybrid_predict(hybrid_cf, model, rc.pair_support(inp.train, inp.requests))
+    global_mean = inp.train.agg(F.avg("rating")).first()[0]
+    bs = rc.business_stats(inp.train).select("business_id", F.col("mean").alias("b_mean"))
+    baseline = (rc.distinct_requests(inp.requests).join(bs, "business_id", "left")
+                .select("user_id", "business_id",
+                        F.coalesce("b_mean", F.lit(global_mean)).alias("prediction")))
+    scored = [rc.rmse(pred.select("user_id", "business_id", "prediction"), truth)
+              .select(F.lit(name).alias("method"), "n", "rmse")
+              for name, pred in (("business_mean", baseline), ("item_cf", cf),
+                                 ("boosted_trees", model), ("hybrid", hybrid))]
+    out = scored[0]
+    for part in scored[1:]:
+        out = out.unionByName(part)
+    return out

@@ -217,3 +217,17 @@ def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("user_id"), F.col("component").alias("group"), "group_size")
+
+
+def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of businesses linked by reviewer-set Jaccard >= 0.5.
+
+    Second listings of one business share most reviewers, so each group is
+    a candidate set of duplicate listings.
+    """
+    links = sim.exact_similar_pairs(business_members(spark, data_dir))
+    edges = cut_lineage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
+    comps = cut_lineage(gr.connected_components(edges))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comps.join(sizes, "component").select(
+        F.col("vertex").alias("business_id"), F.col("component").alias("group"), "group_size")

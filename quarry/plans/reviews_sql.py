@@ -99,3 +99,18 @@ reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON
 grp AS (SELECT a AS user_id, least(a, min(b)) AS g FROM reach GROUP BY a)
 SELECT user_id, g AS "group", count(*) OVER (PARTITION BY g) AS group_size FROM grp
 """
+
+SIMILAR_BUSINESS_GROUPS = """
+WITH RECURSIVE m AS (SELECT DISTINCT business_id AS b, user_id AS u FROM reviews),
+s AS (SELECT b, count(*) AS n FROM m GROUP BY b),
+common AS (
+  SELECT x.b AS b1, y.b AS b2, count(*) AS nc
+  FROM m x JOIN m y ON x.u = y.u AND x.b < y.b GROUP BY x.b, y.b),
+links AS (
+  SELECT b1, b2 FROM common JOIN s s1 ON s1.b = b1 JOIN s s2 ON s2.b = b2
+  WHERE nc / (s1.n + s2.n - nc) >= 0.5),
+e AS (SELECT b1 AS a, b2 AS b FROM links UNION SELECT b2, b1 FROM links),
+reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a),
+grp AS (SELECT a AS business_id, least(a, min(b)) AS g FROM reach GROUP BY a)
+SELECT business_id, g AS "group", count(*) OVER (PARTITION BY g) AS group_size FROM grp
+"""

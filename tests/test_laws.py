@@ -412,3 +412,19 @@ def test_girvan_newman_cut_sequence_by_brute_force(spark):
     got = friends.girvan_newman_cuts(spark, folder).orderBy("step").collect()
     assert [(r["src"], r["dst"]) for r in got] == [(u, v) for u, v, _ in order]
     assert all(math.isclose(r["betweenness"], s, rel_tol=1e-9) for r, (_, _, s) in zip(got, order))
+
+
+def test_prediction_accuracy_table(spark):
+    folder = data_dir("sf0.01")
+    acc = {r["method"]: (r["n"], r["rmse"]) for r in ratings.prediction_accuracy(spark, folder).collect()}
+    assert set(acc) == {"business_mean", "item_cf", "boosted_trees", "hybrid"}
+    assert len({n for n, _ in acc.values()}) == 1
+    base = ratings.baseline_rmse(spark, folder).first()
+    assert acc["business_mean"][0] == base["n"] and math.isclose(acc["business_mean"][1], base["rmse"])
+    mean_rmse = _global_mean_rmse(spark, folder)
+    assert acc["boosted_trees"][1] < mean_rmse and acc["hybrid"][1] < mean_rmse
+
+
+def test_bfr_label_nmi(spark):
+    got = points.bfr_label_nmi(spark, data_dir("sf0.01")).first()
+    assert got["nmi"] >= 0.85 and got["n"] == points.load_points(spark, data_dir("sf0.01")).count()

@@ -35,6 +35,7 @@ CASES = [
     (reviews.exact_similar_business_pairs, reviews_sql.EXACT_SIMILAR_BUSINESS_PAIRS),
     (reviews.same_name_listing_overlap, reviews_sql.SAME_NAME_LISTING_OVERLAP),
     (reviews.similar_user_groups, reviews_sql.SIMILAR_USER_GROUPS),
+    (reviews.similar_business_groups, reviews_sql.SIMILAR_BUSINESS_GROUPS),
     (ratings.user_rating_histories, ratings_sql.USER_RATING_HISTORIES),
     (ratings.business_rating_histories, ratings_sql.BUSINESS_RATING_HISTORIES),
     (ratings.business_rating_stats, ratings_sql.BUSINESS_RATING_STATS),
