@@ -66,6 +66,8 @@ def kmeans(points: DataFrame, k: int, seed: int = KMEANS_SEED,
         return points.sparkSession.createDataFrame([], "point_id long, cluster_id int")
     data = cut_lineage(_canonical(points.select("point_id", "features"))
                        .withColumn("vec", array_to_vector("features")))
+    # Left unpersisted on purpose: MLlib then caches its own vector copy of
+    # the input for the iterations.
     model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0,
                    featuresCol="vec", predictionCol="cluster_id").fit(data)
     return model.transform(data).select("point_id", F.col("cluster_id").cast("int"))
