@@ -67,19 +67,32 @@ def _directed(edges: DataFrame) -> DataFrame:
     return symmetrize(edges).select(F.col("src").alias("vertex"), F.col("dst").alias("next"))
 
 
-def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False) -> list[DataFrame]:
+def _directed_by_vertex(edges: DataFrame) -> DataFrame:
+    """Both edge directions, hash-partitioned by vertex and saved once.
+
+    Every level of a search joins its frontier to this table on the vertex;
+    with the table already partitioned that way, only the frontier moves.
+    """
+    return cut_lineage(_directed(edges).repartition("vertex"))
+
+
+def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False,
+               with_dag: bool = False):
     """Levels of a multi-source breadth-first search.
 
     Returns frames L_0, L_1, ... with (root, vertex, depth, n_paths[, parents]):
     the vertices first reached at that depth and their number of shortest
-    paths (a double; it can exceed a long).
+    paths (a double; it can exceed a long). With ``with_dag`` also returns,
+    per level d >= 1, the shortest-path edges into it:
+    (root, parent, vertex, sigma_parent).
     """
-    directed = cut_lineage(_directed(edges))
+    directed = _directed_by_vertex(edges)
     level = cut_lineage(roots.select(
         "root", F.col("root").alias("vertex"), F.lit(0).alias("depth"),
         F.lit(1.0).alias("n_paths"),
         *([F.array().cast("array<string>").alias("parents")] if with_parents else [])))
     levels = [level]
+    dags = [None]
     prev = None
     depth = 0
     while True:
@@ -90,6 +103,8 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False) -
         if prev is not None:
             seen = seen.unionByName(prev.select("root", "vertex"))
         step = step.join(seen, ["root", "vertex"], "left_anti")
+        if with_dag:
+            step = cut_lineage(step)
         aggs = [F.sum("n_paths").alias("n_paths")]
         if with_parents:
             aggs.append(F.array_sort(F.collect_list("parent")).alias("parents"))
@@ -99,9 +114,11 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False) -
             break
         nxt = nxt.select(*level.columns)
         levels.append(nxt)
+        dags.append(step.select("root", "parent", "vertex",
+                                F.col("n_paths").alias("sigma_parent")) if with_dag else None)
         prev, level = level, nxt
         depth += 1
-    return levels
+    return (levels, dags) if with_dag else levels
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -128,26 +145,21 @@ def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     Going from the deepest level up, a vertex w passes
     ``n_paths(v) / n_paths(w) * (1 + credit received by w)`` to every parent v.
+    The shortest-path edges saved by the forward search carry n_paths(v), so
+    each level needs one join with its own vertices and one aggregate.
     """
-    levels = bfs_levels(edges, roots)
-    directed = cut_lineage(_directed(edges))
+    levels, dags = bfs_levels(edges, roots, with_dag=True)
     credits = []
     received = None  # (root, vertex, delta) for the current level
     for d in range(len(levels) - 1, 0, -1):
-        child = levels[d].select("root", F.col("vertex").alias("child"),
-                                 F.col("n_paths").alias("sigma_child"))
+        child = levels[d].select("root", "vertex", F.col("n_paths").alias("sigma_child"))
         if received is not None:
-            child = (child.join(received.withColumnRenamed("vertex", "child"), ["root", "child"],
-                                "left")
+            child = (child.join(received, ["root", "vertex"], "left")
                      .withColumn("delta", F.coalesce("delta", F.lit(0.0))))
         else:
             child = child.withColumn("delta", F.lit(0.0))
-        parent = levels[d - 1].select("root", F.col("vertex").alias("parent"),
-                                      F.col("n_paths").alias("sigma_parent"))
-        flows = (child.join(directed.select(F.col("vertex").alias("child"),
-                                            F.col("next").alias("parent")), "child")
-                 .join(parent, ["root", "parent"])
-                 .select("root", "parent", "child",
+        flows = (dags[d].join(child, ["root", "vertex"])
+                 .select("root", "parent", F.col("vertex").alias("child"),
                          (F.col("sigma_parent") / F.col("sigma_child")
                           * (F.lit(1.0) + F.col("delta"))).alias("credit")))
         flows = cut_lineage(flows)
