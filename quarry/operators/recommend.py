@@ -32,6 +32,9 @@ HYBRID_ZERO_WEIGHT = 0.0
 MIN_SUPPORT = 250
 CF_SHARE = 0.05
 MODEL_SHARE = 0.95
+# Blend for businesses with at least ``heavy_min`` raters, when that tier is on.
+HEAVY_CF_SHARE = 0.1
+HEAVY_MODEL_SHARE = 0.9
 # Feature defaults for a missing profile or field.
 DEFAULT_STARS = 2.5
 DEFAULT_COUNT = 10.0
@@ -242,12 +245,14 @@ def pair_support(train: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def hybrid_predict(cf: DataFrame, model: DataFrame, support: DataFrame,
-                   min_support: int = MIN_SUPPORT) -> DataFrame:
+                   min_support: int = MIN_SUPPORT, heavy_min: int | None = None) -> DataFrame:
     """(user_id, business_id, cf, model, tier, prediction).
 
     ``cf`` and ``model`` carry (user_id, business_id, prediction). The blend
     ``0.05·cf + 0.95·model`` is used only when both sides have at least
-    ``min_support`` training ratings; otherwise the model alone.
+    ``min_support`` training ratings; otherwise the model alone. With
+    ``heavy_min``, trusted pairs whose business has at least that many
+    raters get ``0.1·cf + 0.9·model`` (tier 'heavy_blend'); off by default.
     """
     c = cf.select("user_id", "business_id", F.col("prediction").alias("cf"))
     m = model.select("user_id", "business_id", F.col("prediction").alias("model"))
@@ -255,9 +260,13 @@ def hybrid_predict(cf: DataFrame, model: DataFrame, support: DataFrame,
               .join(support, ["user_id", "business_id"], "left"))
     trusted = ((F.col("n_user") >= min_support) & (F.col("n_business") >= min_support))
     trusted = F.coalesce(trusted, F.lit(False))
-    tier = F.when(trusted, "blend").otherwise("model")
-    pred = F.when(trusted, F.lit(CF_SHARE) * F.col("cf") + F.lit(MODEL_SHARE) * F.col("model")) \
-        .otherwise(F.col("model"))
+    heavy = F.lit(False) if heavy_min is None else (
+        trusted & (F.col("n_business") >= F.lit(heavy_min)))
+    tier = F.when(heavy, "heavy_blend").when(trusted, "blend").otherwise("model")
+    pred = (F.when(heavy, F.lit(HEAVY_CF_SHARE) * F.col("cf")
+                   + F.lit(HEAVY_MODEL_SHARE) * F.col("model"))
+            .when(trusted, F.lit(CF_SHARE) * F.col("cf") + F.lit(MODEL_SHARE) * F.col("model"))
+            .otherwise(F.col("model")))
     return joined.select("user_id", "business_id", "cf", "model", tier.alias("tier"),
                          pred.alias("prediction"))
 

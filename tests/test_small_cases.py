@@ -146,15 +146,16 @@ def test_cf_cascade(spark, small_train, both_new, zero_weight, expected):
     assert got.count() == len(SMALL_REQUESTS)
 
 
-@pytest.mark.parametrize("n_user,n_business,expected", [(249, 250, 3.0), (250, 250, 3.1),
-                                                        (None, None, 3.0)])
-def test_hybrid_gate(spark, n_user, n_business, expected):
+@pytest.mark.parametrize("n_user,n_business,heavy_min,expected", [
+    (249, 250, None, 3.0), (250, 250, None, 3.1), (None, None, None, 3.0),
+    (250, 2500, None, 3.1), (250, 2500, 2500, 3.2), (250, 2499, 2500, 3.1)])
+def test_hybrid_gate(spark, n_user, n_business, heavy_min, expected):
     cf = spark.createDataFrame([("u", "b", 5.0)], "user_id string, business_id string, prediction double")
     model = spark.createDataFrame([("u", "b", 3.0)],
                                   "user_id string, business_id string, prediction double")
     rows = [] if n_user is None else [("u", "b", n_business, n_user)]
     support = spark.createDataFrame(rows, "user_id string, business_id string, n_business long, n_user long")
-    got = rc.hybrid_predict(cf, model, support).first()
+    got = rc.hybrid_predict(cf, model, support, heavy_min=heavy_min).first()
     assert math.isclose(got["prediction"], expected)
 
 
