@@ -32,6 +32,7 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ratings: valid stars, a review once, one mean rating per pair."""
     return load_requests(spark, _path(data_dir, "rating_requests"))
 
 

@@ -51,6 +51,7 @@ def load_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_business_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup of each user's site rating and review count, one row per user."""
     return _biz(spark, _path(data_dir, "business_profiles"))
 
 
