@@ -27,12 +27,13 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ratings: valid stars, a review once, one mean rating per pair."""
     return load_ratings(spark, _path(data_dir, "reviews")).rows.select(
         "user_id", "business_id", "rating")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training ratings: valid stars, a review once, one mean rating per pair."""
+    """Requested (user_id, business_id) pairs with held-out stars or null."""
     return load_requests(spark, _path(data_dir, "rating_requests"))
 
 

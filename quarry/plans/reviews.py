@@ -31,6 +31,7 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review lines with their declared schema."""
     return load_reviews(spark, _path(data_dir, "reviews"))
 
 
@@ -47,11 +48,12 @@ def load_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup of each user's site rating and review count, one row per user."""
     return _users(spark, _path(data_dir, "user_profiles"))
 
 
 def load_business_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup of each user's site rating and review count, one row per user."""
+    """Lookup of each business's site rating and review count."""
     return _biz(spark, _path(data_dir, "business_profiles"))
 
 

@@ -41,6 +41,7 @@ def baskets(spark: SparkSession, data_dir: str, item: str = "product_id") -> Dat
 
 
 def large_baskets(spark: SparkSession, data_dir: str, item: str = "product_id") -> DataFrame:
+    """Baskets with more than five lines (repeated lines count), the ones that are mined."""
     return it.filter_baskets(baskets(spark, data_dir, item), MORE_THAN)
 
 
