@@ -209,13 +209,18 @@ class Search:
     threshold: float
 
     def counts(self) -> dict:
-        """Numbers of candidates, results and hot buckets (runs small jobs)."""
+        """Numbers of candidates, results, hot buckets and hash collisions.
+
+        A collision is a candidate pair whose sets share no member: only
+        equal hash values, not shared members, put it in a bucket.
+        """
         row = self.scored.agg(
             F.count(F.lit(1)).alias("n_candidates"),
-            F.count_if(F.col("similarity") >= F.lit(self.threshold)).alias("n_pairs")).first()
+            F.count_if(F.col("similarity") >= F.lit(self.threshold)).alias("n_pairs"),
+            F.count_if(F.col("n_common") == 0).alias("n_collisions")).first()
         n_hot = self.hot.select("band", "band_key").distinct().count()
         return {"n_candidates": row["n_candidates"], "n_pairs": row["n_pairs"],
-                "n_hot_buckets": n_hot}
+                "n_hot_buckets": n_hot, "n_collisions": row["n_collisions"]}
 
 
 def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: int = N_HASHES,

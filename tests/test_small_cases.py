@@ -82,7 +82,8 @@ def test_exact_similar_pairs(four_sets):
 def test_minhash_search_finds_planted_pairs(four_sets):
     search = sim.similar_pairs(four_sets, 0.5)
     assert {(r["id_1"], r["id_2"]): r["similarity"] for r in search.found.collect()} == EXPECTED_PAIRS
-    assert search.counts()["n_pairs"] == 3
+    counts = search.counts()
+    assert counts["n_pairs"] == 3 and counts["n_collisions"] == 0
 
 
 def test_hot_buckets_take_the_exact_path(four_sets):
