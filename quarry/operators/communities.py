@@ -172,26 +172,40 @@ def distributed_cut_sequence(edges: DataFrame, m_total: int, max_removals: int,
                              component: str) -> tuple[DataFrame, bool]:
     """Cut sequence of one large component with distributed betweenness.
 
-    Returns (cuts, limited): at most ``max_removals`` cuts; ``limited`` is
-    True when edges were left when the limit was reached.
+    Scores are kept in a table; after a cut only the piece or pieces that
+    hold the cut edge's endpoints are rescored, since betweenness inside a
+    piece depends on that piece alone. Modularity is recomputed only when a
+    cut splits a piece. Returns (cuts, limited): at most ``max_removals``
+    cuts; ``limited`` is True when edges were left when the limit was reached.
     """
     spark = edges.sparkSession
     current = cut_lineage(edges)
     orig = current
-    degrees = gr.vertices(orig)
+    degrees = cut_lineage(gr.vertices(orig))
+    vertex_set = degrees.select("vertex")
+    scores = cut_lineage(gr.edge_betweenness(current))
+    labels = cut_lineage(gr.connected_components(current, vertex_set))
+    q_now = _q_of(orig, labels, degrees, m_total)
     rows = []
-    labels = cut_lineage(gr.connected_components(current))
     for step in range(max_removals):
         if current.isEmpty():
             return spark.createDataFrame(rows, CUTS_SCHEMA), False
-        top = gr.top_edges(gr.edge_betweenness(current), 1).first()
+        top = gr.top_edges(scores, 1).first()
         cut = spark.createDataFrame([(top["src"], top["dst"])], "src string, dst string")
         current = cut_lineage(gr.remove_edges(current, cut))
-        new_labels = cut_lineage(gr.connected_components(
-            current, degrees.select("vertex")))
-        dq = (_q_of(orig, new_labels, degrees, m_total)
-              - _q_of(orig, labels, degrees, m_total))
-        labels = new_labels
+        labels = cut_lineage(gr.connected_components(current, vertex_set))
+        ends = {r["vertex"]: r["component"] for r in
+                labels.where(F.col("vertex").isin(top["src"], top["dst"])).collect()}
+        dq = 0.0
+        if ends[top["src"]] != ends[top["dst"]]:
+            q_next = _q_of(orig, labels, degrees, m_total)
+            dq, q_now = q_next - q_now, q_next
+        touched = labels.where(F.col("component").isin(list(set(ends.values())))) \
+            .select(F.col("vertex").alias("src"))
+        piece_edges = current.join(touched, "src", "left_semi")
+        kept = (scores.join(cut, ["src", "dst"], "left_anti")
+                .join(piece_edges, ["src", "dst"], "left_anti"))
+        scores = cut_lineage(kept.unionByName(gr.edge_betweenness(piece_edges)))
         rows.append((component, step, top["src"], top["dst"], float(top["betweenness"]), dq))
     return spark.createDataFrame(rows, CUTS_SCHEMA), not current.isEmpty()
 
