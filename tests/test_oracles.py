@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, data_dir, duck
-from quarry.plans import (friends, friends_sql, points, points_sql, ratings, ratings_sql, reviews,
-                          reviews_sql, shop, shop_sql)
+from quarry.plans import (friends, friends_sql, points, points_sql, quality, quality_sql, ratings,
+                          ratings_sql, reviews, reviews_sql, shop, shop_sql)
 
 CASES = [
     (shop.purchases, shop_sql.LOAD_PURCHASES),
@@ -67,6 +67,7 @@ CASES = [
     (points.update_summaries, points_sql.UPDATE_SUMMARIES),
     (points.cluster_distances, points_sql.CLUSTER_DISTANCES),
     (points.absorb_clusters, points_sql.ABSORB_CLUSTERS),
+    (quality.input_quality_report, quality_sql.INPUT_QUALITY_REPORT),
 ]
 
 ODD_SKIPPED = {shop.itemset_support, shop.extend_itemsets, shop.monthly_itemsets,
