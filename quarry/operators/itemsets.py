@@ -9,10 +9,10 @@ independent groups (months, shards). Thresholds may differ per group; pass
 them as a frame of ``by`` columns plus ``min_support``.
 
 Scale notes. Pairs are counted directly: each basket emits its item pairs
-and the counts combine map-side. Larger sets join each basket to the
-candidates keyed by
-the candidate's rarest item, so a hot item (a carrier bag on a tenth of the
-lines) only meets the few candidates whose items are all at least as common.
+and the counts combine map-side. Larger sets are keyed by their two rarest
+items, and each basket meets only the candidates keyed by one of its own
+item pairs, so a hot item (a carrier bag on a tenth of the lines) meets
+only candidates whose other key item is at least as common.
 Candidate generation joins (k-1)-sets on a shared (k-2)-subset. Each level is
 checkpointed, so the loop neither grows the plan nor depends on old stages.
 """
@@ -118,26 +118,42 @@ def extend_itemsets(level: DataFrame, by: Sequence[str] = (), prune: bool = Fals
             .select(*by, "items"))
 
 
+def _basket_pairs(items: str = "items"):
+    """All pairs of a sorted item array, as two-element arrays."""
+    return F.flatten(F.transform(
+        items, lambda x, i: F.transform(F.slice(items, i + 2, F.size(items) - i - 1),
+                                        lambda y: F.array(x, y))))
+
+
 def itemset_support(baskets: DataFrame, candidates: DataFrame, by: Sequence[str] = (),
                     item_support: DataFrame | None = None) -> DataFrame:
     """(by..., items, support) for candidates found in at least one basket.
 
-    Each candidate is keyed by its rarest item (by ``item_support`` when given,
-    else by counts computed here), and each basket meets only the candidates
-    keyed by one of its items; a containment test finishes the count.
+    Each candidate is keyed by its two rarest items (by ``item_support`` when
+    given, else by counts computed here; a single item keys itself). Each
+    basket emits its items and its item pairs and meets only the candidates
+    keyed by one of them, so a common item pairs with few candidates; a
+    containment test finishes the count. Candidates may mix sizes.
     """
     by = list(by)
     if item_support is None:
         item_support = (baskets.select(*by, F.explode("items").alias("item"))
                         .groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support")))
     exploded = candidates.select(*by, "items", F.explode("items").alias("item"))
-    keyed = (exploded.join(item_support.select(*by, "item", "support"), [*by, "item"], "left")
-             .groupBy(*by, "items")
-             .agg(F.min_by("item", F.struct(F.coalesce("support", F.lit(0)), "item"))
-                  .alias("key_item")))
-    basket_items = baskets.select(*by, F.col("items").alias("basket"),
-                                  F.explode("items").alias("key_item"))
-    matched = (basket_items.join(keyed, [*by, "key_item"], "inner")
+    ranked = (exploded.join(item_support.select(*by, "item", "support"), [*by, "item"], "left")
+              .groupBy(*by, "items")
+              .agg(F.array_sort(F.collect_list(
+                  F.struct(F.coalesce("support", F.lit(0)).alias("s"), F.col("item")))).alias("r")))
+    keyed = cut_lineage(ranked.select(*by, "items", F.array_sort(F.transform(
+        F.slice("r", 1, 2), lambda e: e["item"])).alias("key")))
+    keys = broadcast_if_small(keyed.select(*by, "key").distinct())
+    singles = baskets.select(*by, F.col("items").alias("basket"),
+                             F.explode(F.transform("items", lambda x: F.array(x))).alias("key"))
+    pairs = baskets.select(*by, F.col("items").alias("basket"),
+                           F.explode(_basket_pairs()).alias("key"))
+    # Only basket items and pairs that key some candidate go on.
+    hits = singles.unionByName(pairs).join(keys, [*by, "key"], "left_semi")
+    matched = (hits.join(broadcast_if_small(keyed), [*by, "key"], "inner")
                .where(F.forall("items", lambda x: F.array_contains(F.col("basket"), x))))
     return matched.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support"))
 
@@ -151,10 +167,7 @@ def pair_support(baskets: DataFrame, min_support, by: Sequence[str] = ()) -> Dat
     counting unions of frequent items.
     """
     by = list(by)
-    pairs = F.flatten(F.transform(
-        "items", lambda x, i: F.transform(F.slice("items", i + 2, F.size("items") - i - 1),
-                                          lambda y: F.array(x, y))))
-    counts = (baskets.select(*by, F.explode(pairs).alias("items"))
+    counts = (baskets.select(*by, F.explode(_basket_pairs()).alias("items"))
               .groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support")))
     return (_with_threshold(counts, by, min_support)
             .where(F.col("support") >= F.col("min_support"))
