@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Session with adaptive execution on and the web UI off.
+
+    ``driver_memory`` sizes the driver JVM; in local mode that JVM also runs
+    every task, so it is the memory the jobs get. It only takes effect when
+    this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
