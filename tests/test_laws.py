@@ -428,3 +428,33 @@ def test_prediction_accuracy_table(spark):
 def test_bfr_label_nmi(spark):
     got = points.bfr_label_nmi(spark, data_dir("sf0.01")).first()
     assert got["nmi"] >= 0.85 and got["n"] == points.load_points(spark, data_dir("sf0.01")).count()
+
+
+def test_girvan_newman_merges_components_by_brute_force(spark):
+    from quarry.operators import communities as cm
+
+    # Three components whose cut scores interleave: two seven-vertex graphs
+    # of different sizes of tail, and a path.
+    edges = [("a0", "a1"), ("a0", "a2"), ("a1", "a2"), ("a2", "a3"), ("a3", "a4"), ("a3", "a5"),
+             ("a3", "a6"), ("a4", "a5"), ("a5", "a6"),
+             ("b0", "b1"), ("b0", "b2"), ("b1", "b2"), ("b2", "b3"), ("b3", "b4"), ("b4", "b5"),
+             ("c0", "c1"), ("c1", "c2"), ("c2", "c3"), ("c3", "c4")]
+    adj: dict[str, set] = {}
+    for u, v in edges:
+        adj.setdefault(u, set()).add(v)
+        adj.setdefault(v, set()).add(u)
+    current = {x: set(n) for x, n in adj.items()}
+    order = []
+    while any(current.values()):
+        (u, v), s = min(_brute_betweenness(current).items(),
+                        key=lambda kv: (-round(kv[1], 9), kv[0]))
+        order.append((u, v, s))
+        current[u].discard(v)
+        current[v].discard(u)
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = cm.girvan_newman_cuts(df).orderBy("step").collect()
+    assert [(r["src"], r["dst"]) for r in got] == [(u, v) for u, v, _ in order]
+    q, comps = _brute_girvan_newman(edges, adj)
+    members = cm.girvan_newman(df).members.collect()
+    assert math.isclose(members[0]["q"], q, abs_tol=1e-9)
+    assert {r["vertex"]: r["community"] for r in members} == {v: min(c) for c in comps for v in c}
