@@ -6,11 +6,12 @@ communities (betweenness, Girvan-Newman, label propagation, modularity)
 and incremental BFR clustering, as DataFrame-in, DataFrame-out operators.
 
 Layout:
-  sources/    readers with declared schemas and report writers
-  functions/  column expressions shared by several operators
+  sources/    readers with declared schemas (Parquet and text) and report writers
+  functions/  global ordering helpers shared by several operators
   operators/  table-level operators, one module per problem family
-  plans/      ready-made jobs over a folder of tables
+  plans/      ready-made jobs over a folder of tables, with reference SQL
   streaming/  the incremental clustering as a Structured Streaming job
+  session.py  session building, lineage cutting, checked broadcasts
 """
 
 __version__ = "0.1.0"
