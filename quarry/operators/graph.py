@@ -7,9 +7,11 @@ the plan does not grow with the number of rounds.
 - Breadth-first search from many roots at once: a frontier of
   (root, vertex, n_paths) rows is joined to the directed edges and
   anti-joined against the last two levels (enough in an undirected graph).
-- Edge credits and betweenness follow Brandes: credits flow from the
-  deepest level back to the root, one join per level. All-roots betweenness
-  runs the roots in batches so the (root, vertex) state stays bounded.
+- Edge credits and betweenness follow Brandes: the forward search keeps its
+  shortest-path edges with the parent's path count, and credits flow from
+  the deepest level back to the root with one join per level. All-roots
+  betweenness works on dense long ids (assigned in id order) and runs the
+  roots in batches sized so the (root, vertex) state stays under a budget.
 - Connected components use the alternating large-star / small-star rounds
   of Kiveris et al., which need O(log^2 n) rounds on any graph.
 - Label propagation is synchronous: each round counts neighbour labels with
