@@ -10,8 +10,6 @@ Every job takes the folder that holds the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,9 @@ from quarry.sources.tables import POINT_DIMENSIONS, load_points as _load, load_p
 K = 10
 DIMS = POINT_DIMENSIONS
 # Points measured before this day seed the summaries of update_summaries.
-SEED_BEFORE = dt.datetime(2017, 1, 1)
+# measured_at has no time zone, so the bound has none either: the split does
+# not move with the session's time zone.
+SEED_BEFORE = "2017-01-01 00:00:00"
 N_PIECES = 4
 
 
@@ -101,8 +101,9 @@ def label_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds from early points, later points folded in against frozen seeds."""
     timed = cut_lineage(load_points_timed(spark, _path(data_dir, "feature_points")).rows)
-    early = timed.where(F.col("measured_at") < F.lit(SEED_BEFORE))
-    later = timed.where(~(F.col("measured_at") < F.lit(SEED_BEFORE)))
+    bound = F.lit(SEED_BEFORE).cast("timestamp_ntz")
+    early = timed.where(F.col("measured_at") < bound)
+    later = timed.where(~(F.col("measured_at") < bound))
     seeds = cl.collect_summaries(_label_summaries(early))
     routed = cut_lineage(cl.route(later.select("point_id", "features"), seeds, [], DIMS))
     added = cl.summarize(routed.where(F.col("kind") == "DS"), DIMS)
