@@ -224,7 +224,12 @@ def rating_features(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -
 
 def fit_rating_model(features: DataFrame, label: str = "rating",
                      seed: int = MODEL_SEED) -> PipelineModel:
-    """Gradient-boosted regression trees with library defaults and a fixed seed."""
+    """Gradient-boosted regression trees with library defaults and a fixed seed.
+
+    Raises ValueError when there is no row to learn from.
+    """
+    if features.limit(1).count() == 0:
+        raise ValueError("no training rows: boosted trees cannot be fitted")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                        seed=seed)

@@ -168,8 +168,11 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, inp: Inputs):
+    """(model, users, businesses); the model is None when there is no training row."""
     users, businesses = _profiles(spark, data_dir)
     train_features = cut_lineage(rc.rating_features(inp.train, users, businesses))
+    if train_features.limit(1).count() == 0:
+        return None, users, businesses
     model = rc.fit_rating_model(train_features, label="rating")
     return model, users, businesses
 
@@ -178,6 +181,9 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted trees summarized: importance of each feature and training RMSE."""
     inp = _inputs(spark, data_dir)
     model, users, businesses = _fit(spark, data_dir, inp)
+    schema = "feature string, importance double, train_rmse double, n_train long, n_trees int"
+    if model is None:
+        return spark.createDataFrame([], schema)
     gbt = model.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
     scored = rc.model_predict(model, rc.rating_features(inp.train, users, businesses))
@@ -186,13 +192,16 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_train")).first()
     rows = [(name, float(v), float(fit["train_rmse"]), int(fit["n_train"]), int(gbt.getNumTrees))
             for name, v in zip(rc.FEATURES, importances)]
-    return spark.createDataFrame(
-        rows, "feature string, importance double, train_rmse double, n_train long, n_trees int")
+    return spark.createDataFrame(rows, schema)
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, inp: Inputs) -> DataFrame:
     model, users, businesses = _fit(spark, data_dir, inp)
     req = rc.distinct_requests(inp.requests)
+    if model is None:
+        # Nothing to learn from: every request is left without a model score.
+        return req.select("user_id", "business_id",
+                          F.lit(None).cast("double").alias("prediction"))
     return rc.model_predict(model, rc.rating_features(req, users, businesses)).select(
         "user_id", "business_id", "prediction")
 

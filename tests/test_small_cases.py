@@ -310,3 +310,11 @@ def test_girvan_newman_cut_order(seven):
         ("3", "6"), ("5", "6")]
     assert math.isclose(max(r["q"] for r in cuts), 59 / 162, rel_tol=1e-9)
     assert math.isclose(cuts[0]["betweenness"], 12.0)
+
+
+def test_boosted_trees_need_training_rows(spark):
+    empty = spark.createDataFrame([], "user_stars double, user_review_count double, "
+                                      "business_stars double, business_review_count double, "
+                                      "rating double")
+    with pytest.raises(ValueError):
+        rc.fit_rating_model(empty)
