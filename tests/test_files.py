@@ -91,3 +91,24 @@ def test_pairs_betweenness_and_communities_layout(spark, tmp_path):
     sinks.write_communities(members.coalesce(1), str(tmp_path / "c"))
     assert _text(tmp_path / "c") == ["'a'", "'x', 'y'"]
     assert gr.community_lists(members).orderBy("position").first()["members"] == ["a"]
+
+
+def test_transactions_set_aside_bad_lines(spark, tmp_path):
+    # Made-up shop lines: a padded customer, an all-zero customer, a bad date
+    # and a customer number with letters.
+    rows = [("1/2/2020", "0000012345", "A", "100", "123456", "p1"),
+            ("1/2/2020", "12345", "A", "100", "123456", "p2"),
+            ("1/3/2020", "000", "B", "200", "123456", "p1"),
+            ("13/45/2020", "7", "B", "200", "123456", "p1"),
+            ("1/4/2020", "12a45", "B", "200", "123456", "p3")]
+    cols = "txn_date string, customer_id string, age_band string, postcode string, " \
+           "subclass string, product_id string"
+    spark.createDataFrame(rows, cols).write.option("header", True).option("quoteAll", True) \
+        .csv(str(tmp_path / "tx"))
+    loaded = files.read_transactions_csv(spark, str(tmp_path / "tx"))
+    got = sorted((str(r["txn_date"]), r["customer_id"], r["product_id"]) for r in loaded.rows.collect())
+    assert got == [("2020-01-02", "12345", "p1"), ("2020-01-02", "12345", "p2"),
+                   ("2020-01-03", "0", "p1")]
+    report = loaded.report.first()
+    assert (report["n_lines"], report["bad_date"], report["bad_customer"], report["set_aside"]) == \
+        (5, 1, 1, 2)
