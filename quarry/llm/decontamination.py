@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.text import stage, words
+from quarry.llm.text import join_rows, stage, words
 from quarry.session import broadcast_if_small
 
 WINDOW = 10  # words that a document must share with an item
@@ -83,8 +83,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
                      .join(broadcast_if_small(item_prints), "print", "left_semi")
                      .select("doc_id", "text_key").distinct())
 
-    same = lambda a, b: a.doc_id.eqNullSafe(b.doc_id) & (a.text_key == b.text_key)
-    found = rows.join(broadcast_if_small(suspects), same(rows, suspects), "left_semi").select(
+    found = join_rows(rows, broadcast_if_small(suspects), "left_semi").select(
         "doc_id", "text_key", words(F.col("text")).alias("words"))
     runs = F.concat(*[_passages(F.lit(n)) for n in lengths or [window]])
     hits = (found.select("doc_id", "text_key", F.explode(runs).alias("p"))
@@ -95,8 +94,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
                  F.array_sort(F.collect_set("item_id")).alias("items"))
             .select("doc_id", "text_key", "items", F.size(F.array_distinct(F.flatten(F.transform(
                 "spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))).alias("n_hit")))
-    return scanned.join(hits, same(scanned, hits), "left").select(
-        scanned.doc_id, scanned.text_key, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return join_rows(scanned, hits, "left").select(
+        "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

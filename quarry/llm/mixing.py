@@ -162,9 +162,9 @@ def write_order(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame:
 
     Texts stay whole: a cut document is taken if the mix has at least half of it.
     """
-    taken = mix.select(F.col("doc_id").alias("mix_id"), "draw", F.explode(F.filter(
-        "copies", lambda c: c["words"] * 2 >= F.col("size"))).alias("copy")).distinct()
+    taken = mix.select(F.col("doc_id").alias("mix_id"), F.col("draw").alias("mix_draw"), F.explode(F.filter(
+        "copies", lambda c: c["words"] * 2 >= F.col("size"))).alias("mix_copy")).distinct()
     joined = docs.join(taken, docs.doc_id.eqNullSafe(taken.mix_id)
-                       & (F.xxhash64(F.lit(seed), docs.doc_id, docs.text) == taken.draw))
-    return (joined.repartitionByRange("copy.shard", "copy.place").sortWithinPartitions("copy.shard", "copy.place")
+                       & (F.xxhash64(F.lit(seed), docs.doc_id, docs.text) == taken.mix_draw))
+    return (joined.repartitionByRange("mix_copy.shard", "mix_copy.place").sortWithinPartitions("mix_copy.shard", "mix_copy.place")
             .select(docs["*"]))

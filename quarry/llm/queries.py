@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, exact_duplicates, line_duplicates, mixing, token_counts,
-                        token_files)
+from quarry.llm import (decontamination, exact_duplicates, licenses, line_duplicates, mixing, near_duplicates,
+                        personal_data, quality, token_counts, token_files)
 from quarry.session import ensure_checkpoint_dir, table
 
 CONTEXT_TOKENS = 512  # documents above this need cutting before training
@@ -68,3 +68,36 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mix_sources(docs, mixing.cycled_weights(docs))
     return mix.select("doc_id", "size", "source_size", "target", F.aggregate(
         "copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    found = licenses.scan_licenses(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels; the rest can test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    scores = quality.score_quality(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of similar texts."""
+    return near_duplicates.similar_documents(table(spark, data_dir, "documents")).drop("text_key")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: numbers by kind and all spans as text."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.filter(
+        "spans", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"), listed("spans").alias("spans"))

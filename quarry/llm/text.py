@@ -30,6 +30,13 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on ``doc_id``, where null meets null, and ``text_key``; the keys of ``left`` stay."""
+    right = right.withColumnsRenamed({"doc_id": "right_id", "text_key": "right_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("right_id")) & (F.col("text_key") == F.col("right_key"))
+    return left.join(right, same, how).drop("right_id", "right_key")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
