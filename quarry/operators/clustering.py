@@ -68,8 +68,13 @@ def kmeans(points: DataFrame, k: int, seed: int = KMEANS_SEED,
                        .withColumn("vec", array_to_vector("features")))
     # Left unpersisted on purpose: MLlib then caches its own vector copy of
     # the input for the iterations.
-    model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0,
-                   featuresCol="vec", predictionCol="cluster_id").fit(data)
+    while True:
+        model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0,
+                       featuresCol="vec", predictionCol="cluster_id").fit(data)
+        if model.summary.numIter < max_iter:
+            break
+        # Still moving: the same seed repeats the same path, so go further along it.
+        max_iter *= 4
     return model.transform(data).select("point_id", F.col("cluster_id").cast("int"))
 
 

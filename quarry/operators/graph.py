@@ -232,7 +232,8 @@ def remove_edges(edges: DataFrame, cut: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = symmetrize(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # With stored minima the join reads two plain tables, so Spark can split the edges of a centre.
+    mins = cut_lineage(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = sym.join(mins, "u").where(F.col("v") > F.col("u")).select("v", "m")
     return canonical_edges(out.select(F.col("v").alias("src"), F.col("m").alias("dst")))
 
@@ -240,29 +241,26 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     sym = symmetrize(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     lower = sym.where(F.col("v") < F.col("u"))
-    mins = lower.groupBy("u").agg(F.min("v").alias("m"))
+    mins = cut_lineage(lower.groupBy("u").agg(F.min("v").alias("m")))
     moved = lower.join(mins, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     own = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return canonical_edges(moved.unionByName(own))
 
 
-def connected_components(edges: DataFrame, vertex_set: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertex_set: DataFrame | None = None) -> DataFrame:
     """(vertex, component): component = smallest vertex id connected to it.
 
     ``vertex_set`` (one column ``vertex``) adds vertices that may have no
     edge left; each such vertex is its own component.
     """
     current = cut_lineage(canonical_edges(edges))
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(current)))
         changed = (nxt.join(current, ["src", "dst"], "left_anti").limit(1).count()
                    + current.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = (symmetrize(current).groupBy(F.col("src").alias("vertex"))
               .agg(F.least(F.min("dst"), F.col("vertex")).alias("component")))
     if vertex_set is not None:

@@ -174,6 +174,15 @@ def pair_support(baskets: DataFrame, min_support, by: Sequence[str] = ()) -> Dat
             .drop("min_support"))
 
 
+def _trim(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Baskets reduced to the given (by..., item) rows; those with under two items go."""
+    numbered = cut_lineage(baskets.select(*by, "items").withColumn("basket", F.monotonically_increasing_id()))
+    return (numbered.select(*by, "basket", F.explode("items").alias("item"))
+            .join(broadcast_if_small(items.select(*by, "item")), [*by, "item"], "left_semi")
+            .groupBy(*by, "basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
+            .where(F.size("items") > 1).select(*by, "items"))
+
+
 def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
             max_size: int | None = None) -> DataFrame:
     """All frequent itemsets inside each ``by`` group, level by level.
@@ -186,6 +195,7 @@ def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
     singles = frequent_items(baskets, min_support, by)
     singles = cut_lineage(singles)
     item_support = singles
+    baskets = cut_lineage(_trim(baskets, singles, by))
     level = singles.select(*by, F.array("item").alias("items"), "support")
     levels = [level]
     size = 1

@@ -138,6 +138,9 @@ def item_weights(correlations: DataFrame, stats: DataFrame) -> DataFrame:
             .select("business_1", "business_2",
                     F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw)).alias("weight")))
 
+# Weight sums up to this are rounding noise and count as zero.
+NO_WEIGHT = 1e-12
+
 
 def neighbour_predict(neigh: DataFrame, weights: DataFrame) -> DataFrame:
     """(user_id, business_id, prediction, weight_sum, n_neighbours).
@@ -153,7 +156,7 @@ def neighbour_predict(neigh: DataFrame, weights: DataFrame) -> DataFrame:
                 F.sum("weight").alias("weight_sum"),
                 F.count(F.lit(1)).alias("n_neighbours")))
     return agg.select("user_id", "business_id",
-                      F.when(F.col("weight_sum") > 0, F.col("num") / F.col("weight_sum"))
+                      F.when(F.col("weight_sum") > NO_WEIGHT, F.col("num") / F.col("weight_sum"))
                       .alias("prediction"), "weight_sum", "n_neighbours")
 
 
@@ -191,7 +194,7 @@ def cf_predict(train: DataFrame, requests: DataFrame, both_new: float = CF_BOTH_
               .when(no_user, "new_user")
               .when(no_biz, "new_business")
               .when(F.col("known").isNotNull(), "rated")
-              .when(F.coalesce(F.col("weight_sum"), F.lit(0.0)) <= 0, "zero_weight")
+              .when(F.coalesce(F.col("weight_sum"), F.lit(0.0)) <= NO_WEIGHT, "zero_weight")
               .otherwise("neighbours"))
     pred = (F.when(F.col("branch") == "both_new", F.lit(both_new))
             .when(F.col("branch") == "new_user", F.col("b_mean"))
@@ -253,7 +256,8 @@ def hybrid_predict(cf: DataFrame, model: DataFrame, support: DataFrame,
                    min_support: int = MIN_SUPPORT, heavy_min: int | None = None) -> DataFrame:
     """(user_id, business_id, cf, model, tier, prediction).
 
-    ``cf`` and ``model`` carry (user_id, business_id, prediction). The blend
+    ``cf`` and ``model`` carry (user_id, business_id, prediction); ``cf`` may
+    leave out pairs that are not blended. The blend
     ``0.05·cf + 0.95·model`` is used only when both sides have at least
     ``min_support`` training ratings; otherwise the model alone. With
     ``heavy_min``, trusted pairs whose business has at least that many
@@ -261,7 +265,7 @@ def hybrid_predict(cf: DataFrame, model: DataFrame, support: DataFrame,
     """
     c = cf.select("user_id", "business_id", F.col("prediction").alias("cf"))
     m = model.select("user_id", "business_id", F.col("prediction").alias("model"))
-    joined = (c.join(m, ["user_id", "business_id"])
+    joined = (m.join(c, ["user_id", "business_id"], "left")
               .join(support, ["user_id", "business_id"], "left"))
     trusted = ((F.col("n_user") >= min_support) & (F.col("n_business") >= min_support))
     trusted = F.coalesce(trusted, F.lit(False))

@@ -38,8 +38,8 @@ N_HASHES = 210
 ROWS_PER_BAND = 3
 THRESHOLD = 0.5
 HASH_SEED = 553
-# Buckets with more members than this are resolved by the exact join.
-MAX_BUCKET = 1000
+# Larger buckets are joined in parts of about this many sets.
+BUCKET_PART = 500
 
 
 def memberships(df: DataFrame, set_col: str, member_col: str) -> DataFrame:
@@ -100,22 +100,21 @@ def _bucket_sizes(bands: DataFrame) -> DataFrame:
     return bands.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("bucket_size"))
 
 
-def lsh_candidates(bands: DataFrame, max_bucket: int = MAX_BUCKET) -> tuple[DataFrame, DataFrame]:
-    """Split banded sets into small-bucket pairs and hot-bucket members.
+def lsh_candidates(bands: DataFrame) -> DataFrame:
+    """Distinct (id_1 < id_2) of all sets that agree on a band.
 
-    Returns (pairs, hot): ``pairs`` are distinct (id_1 < id_2) agreeing on a
-    band whose bucket holds at most ``max_bucket`` sets; ``hot`` lists
-    (band, band_key, set_id) of larger buckets, to be resolved exactly.
+    A bucket above ``BUCKET_PART`` sets is joined in parts, each of which
+    meets the whole bucket in a task of its own.
     """
-    sized = bands.join(_bucket_sizes(bands), ["band", "band_key"])
-    small = sized.where(F.col("bucket_size") <= max_bucket).select("band", "band_key", "set_id")
-    left, right = small.alias("l"), small.alias("r")
-    pairs = (left.join(right, ["band", "band_key"])
-             .where(F.col("l.set_id") < F.col("r.set_id"))
-             .select(F.col("l.set_id").alias("id_1"), F.col("r.set_id").alias("id_2"))
-             .distinct())
-    hot = sized.where(F.col("bucket_size") > max_bucket).select("band", "band_key", "set_id")
-    return pairs, hot
+    sized = bands.join(_bucket_sizes(bands), ["band", "band_key"]).withColumn(
+        "parts", F.ceil(F.col("bucket_size") / BUCKET_PART))
+    left = sized.withColumn("part", F.expr("pmod(xxhash64(set_id), parts)")).alias("l")
+    right = sized.withColumn("part", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("r")
+    return (left.join(right, ["band", "band_key", "part"])
+            .where(F.col("l.set_id") < F.col("r.set_id"))
+            .select(F.col("l.set_id").alias("id_1"), F.col("r.set_id").alias("id_2"))
+            .distinct())
 
 
 def intersection_sizes(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -201,15 +200,14 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 @dataclass
 class Search:
-    """Result of a MinHash search: verified pairs, scored candidates, hot buckets."""
+    """Result of a MinHash search: verified pairs and scored candidates."""
 
     found: DataFrame      # id_1, id_2, similarity
     scored: DataFrame     # every candidate with its exact Jaccard
-    hot: DataFrame        # band, band_key, set_id of buckets above the bound
     threshold: float
 
     def counts(self) -> dict:
-        """Numbers of candidates, results, hot buckets and hash collisions.
+        """Numbers of candidates, results and hash collisions.
 
         A collision is a candidate pair whose sets share no member: only
         equal hash values, not shared members, put it in a bucket.
@@ -218,33 +216,24 @@ class Search:
             F.count(F.lit(1)).alias("n_candidates"),
             F.count_if(F.col("similarity") >= F.lit(self.threshold)).alias("n_pairs"),
             F.count_if(F.col("n_common") == 0).alias("n_collisions")).first()
-        n_hot = self.hot.select("band", "band_key").distinct().count()
         return {"n_candidates": row["n_candidates"], "n_pairs": row["n_pairs"],
-                "n_hot_buckets": n_hot, "n_collisions": row["n_collisions"]}
+                "n_collisions": row["n_collisions"]}
 
 
 def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: int = N_HASHES,
-                  rows: int = ROWS_PER_BAND, seed: int = HASH_SEED,
-                  max_bucket: int = MAX_BUCKET) -> Search:
+                  rows: int = ROWS_PER_BAND, seed: int = HASH_SEED) -> Search:
     """Banded MinHash search, verified exactly.
 
     ``found`` holds the pairs (id_1 < id_2, similarity) that agree on a band
-    and reach ``threshold``; ``counts()`` reports candidates, results and
-    hot buckets.
+    and reach ``threshold``; ``counts()`` reports candidates and results.
     """
     members = cut_lineage(members.select("set_id", "member"))
     sizes = set_sizes(members)
     bands = cut_lineage(lsh_bands(minhash_signatures(members, n_hashes, seed), rows))
-    small_pairs, hot = lsh_candidates(bands, max_bucket)
-    # Hot buckets: exact join of their members, keyed by the bucket.
-    hot_members = (hot.join(members, "set_id")
-                   .select(F.col("band"), F.col("band_key"), "set_id", "member"))
-    hot_pairs = (prefix_candidates(hot_members, threshold, block=["band", "band_key"])
-                 .select("id_1", "id_2"))
-    cands = cut_lineage(small_pairs.unionByName(hot_pairs).distinct())
+    cands = cut_lineage(lsh_candidates(bands))
     scored = cut_lineage(jaccard(cands, members, sizes))
     found = scored.where(F.col("similarity") >= F.lit(threshold))
-    return Search(found.select("id_1", "id_2", "similarity"), scored, hot, threshold)
+    return Search(found.select("id_1", "id_2", "similarity"), scored, threshold)
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

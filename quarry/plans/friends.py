@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import communities as cm
 from quarry.operators import graph as gr
 from quarry.session import cut_lineage
 from quarry.sources import sinks
@@ -138,27 +137,3 @@ def community_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components as sorted member lists in report order."""
     comps = gr.connected_components(_edges(spark, data_dir))
     return gr.community_lists(comps, "component")
-
-
-def girvan_newman_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best-modularity partition of divisive edge-betweenness clustering."""
-    return cm.girvan_newman(_edges(spark, data_dir)).members
-
-
-def girvan_newman_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Girvan-Newman cut in order, its betweenness and the modularity after it."""
-    return cm.girvan_newman_cuts(_edges(spark, data_dir))
-
-
-def run_girvan_newman_communities(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the uncut betweenness and the best communities; return a summary.
-
-    The summary says whether a removal limit ended the search early.
-    """
-    edges = _edges(spark, data_dir)
-    sinks.write_betweenness(cut_lineage(gr.edge_betweenness(edges)), f"{out_dir}/betweenness")
-    result = cm.girvan_newman(edges)
-    members = cut_lineage(result.members)
-    sinks.write_communities(members, f"{out_dir}/communities")
-    return {"q": members.first()["q"], "limited": result.limited,
-            "removals": result.removals}

@@ -236,22 +236,27 @@ def hybrid_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.hybrid_predict(cf, stand_in, rc.pair_support(inp.train, inp.requests))
 
 
-def _hybrid(spark: SparkSession, data_dir: str, inp: Inputs) -> DataFrame:
-    cf = cut_lineage(_cf(inp, rc.HYBRID_BOTH_NEW, rc.HYBRID_ZERO_WEIGHT))
-    model = cut_lineage(_model_predictions(spark, data_dir, inp))
-    return rc.hybrid_predict(cf, model, rc.pair_support(inp.train, inp.requests))
+def _hybrid(inp: Inputs, model: DataFrame) -> DataFrame:
+    support = cut_lineage(rc.pair_support(inp.train, inp.requests))
+    # Filtering is costly and counts only where both sides have enough ratings.
+    blended = inp.requests.join(
+        support.where((F.col("n_user") >= rc.MIN_SUPPORT) & (F.col("n_business") >= rc.MIN_SUPPORT)),
+        ["user_id", "business_id"], "left_semi")
+    cf = cut_lineage(_cf(Inputs(inp.train, blended), rc.HYBRID_BOTH_NEW, rc.HYBRID_ZERO_WEIGHT))
+    return rc.hybrid_predict(cf, model, support)
 
 
 def hybrid_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend of filtering and boosted trees for every distinct request."""
-    out = _hybrid(spark, data_dir, _inputs(spark, data_dir))
+    inp = _inputs(spark, data_dir)
+    out = _hybrid(inp, cut_lineage(_model_predictions(spark, data_dir, inp)))
     return out.select("user_id", "business_id", "prediction", "tier")
 
 
 def run_hybrid_rating_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write hybrid predictions as CSV; return (n, rmse) over labelled pairs."""
     inp = _inputs(spark, data_dir)
-    out = _hybrid(spark, data_dir, inp)
+    out = _hybrid(inp, cut_lineage(_model_predictions(spark, data_dir, inp)))
     return _write_and_score(out.select("user_id", "business_id", "prediction"), inp, out_dir)
 
 
@@ -265,8 +270,7 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = _truth(inp)
     cf = cut_lineage(_cf(inp, rc.CF_BOTH_NEW, rc.CF_ZERO_WEIGHT))
     model = cut_lineage(_model_predictions(spark, data_dir, inp))
-    hybrid_cf = cut_lineage(_cf(inp, rc.HYBRID_BOTH_NEW, rc.HYBRID_ZERO_WEIGHT))
-    hybrid = rc.hybrid_predict(hybrid_cf, model, rc.pair_support(inp.train, inp.requests))
+    hybrid = _hybrid(inp, model)
     global_mean = inp.train.agg(F.avg("rating")).first()[0]
     bs = rc.business_stats(inp.train).select("business_id", F.col("mean").alias("b_mean"))
     baseline = (rc.distinct_requests(inp.requests).join(bs, "business_id", "left")

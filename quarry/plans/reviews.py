@@ -121,16 +121,12 @@ def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business pairs agreeing on at least one whole band.
 
-    Buckets above the size bound contribute the pairs of the exact prefix
-    join instead of all their pairs.
+    Pairs that only agree because different reviewers hash alike are left out.
     """
     members = cut_lineage(business_members(spark, data_dir))
-    bands = cut_lineage(sim.lsh_bands(sim.minhash_signatures(members)))
-    small, hot = sim.lsh_candidates(bands)
-    hot_members = hot.join(members, "set_id").select("band", "band_key", "set_id", "member")
-    hot_pairs = sim.prefix_candidates(hot_members, sim.THRESHOLD, block=["band", "band_key"])
-    pairs = small.unionByName(hot_pairs.select("id_1", "id_2")).distinct()
-    return pairs.select(*_business_pair_cols(pairs))
+    pairs = cut_lineage(sim.lsh_candidates(cut_lineage(sim.lsh_bands(sim.minhash_signatures(members)))))
+    shared = sim.jaccard(pairs, members).where("n_common > 0")
+    return shared.select(*_business_pair_cols(shared))
 
 
 def exact_similar_business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,8 +92,13 @@ def save_state(spark: SparkSession, state: bfr.BfrState, buffer: DataFrame, stat
 
 
 def load_state(spark: SparkSession, state_dir: str, k: int, dims: int,
-               before: int | None = None) -> tuple[bfr.BfrState, DataFrame]:
-    """Newest committed state (below ``before`` if given) and its buffer."""
+               before: int | None = None,
+               with_members: bool = True) -> tuple[bfr.BfrState, DataFrame]:
+    """Newest committed state (below ``before`` if given) and its buffer.
+
+    Folding in a batch only adds memberships; ``with_members`` opens the
+    earlier ones, which only labels need.
+    """
     versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
     if not versions:
         state = bfr.empty_state(spark, k, dims)
@@ -101,7 +106,7 @@ def load_state(spark: SparkSession, state_dir: str, k: int, dims: int,
     base = f"{state_dir}/v={versions[-1]}"
     rounds = [tuple(r) for r in spark.read.parquet(f"{base}/rounds").orderBy("round").collect()]
     log = bfr.MemberLog(spark)
-    for round_no in range(1, len(rounds) + 1):
+    for round_no in range(1, len(rounds) + 1 if with_members else 1):
         path = f"{state_dir}/members/r={round_no}"
         if _exists(spark, path):
             log.parts[round_no] = spark.read.parquet(path)
@@ -126,7 +131,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     """Fold one micro-batch into the saved state (skipped if already committed)."""
     if _exists(spark, f"{state_dir}/v={batch_id}/commit"):
         return
-    state, buffer = load_state(spark, state_dir, k, dims, before=batch_id)
+    state, buffer = load_state(spark, state_dir, k, dims, before=batch_id, with_members=False)
     fresh = cut_lineage(batch.select("point_id", "features")
                         .where(F.size("features") == dims).dropDuplicates(["point_id"]))
     if not state.seeded:

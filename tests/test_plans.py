@@ -22,7 +22,6 @@ JOBS = [shop.purchases, shop.large_baskets, shop.frequent_products, shop.extend_
         ratings.rating_features, ratings.hybrid_blend, ratings.prediction_accuracy,
         friends.shortest_path_dag, friends.edge_credits_from_hubs, friends.top_betweenness_edges,
         friends.graph_without_top_edge, friends.community_modularity, friends.community_lists,
-        friends.girvan_newman_communities,
         points.mahalanobis_to_clusters, points.route_points, points.label_nmi,
         points.update_summaries, points.cluster_distances, points.absorb_clusters,
         points.bfr_cluster_report, quality.input_quality_report]

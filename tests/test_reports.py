@@ -40,10 +40,6 @@ def test_graph_reports(spark, tmp_path):
     assert scores == sorted(scores, reverse=True)
     n_comm = friends.run_label_propagation_communities(spark, folder, str(tmp_path / "lp"))
     assert len(_lines(tmp_path / "lp")) == n_comm
-    summary = friends.run_girvan_newman_communities(spark, folder, str(tmp_path / "gn"))
-    assert not summary["limited"] and len(_lines(tmp_path / "gn" / "betweenness")) == n_edges
-    members = [line.split(", ") for line in _lines(tmp_path / "gn" / "communities")]
-    assert [len(m) for m in members] == sorted(len(m) for m in members)
 
 
 def test_prediction_reports(spark, tmp_path):

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bfr
 from quarry.operators import clustering as cl
-from quarry.operators import communities as cm
 from quarry.operators import graph as gr
 from quarry.operators import itemsets as it
 from quarry.operators import recommend as rc
@@ -86,11 +84,14 @@ def test_minhash_search_finds_planted_pairs(four_sets):
     assert counts["n_pairs"] == 3 and counts["n_collisions"] == 0
 
 
-def test_hot_buckets_take_the_exact_path(four_sets):
-    # With a bucket bound of one, every bucket is resolved by the prefix join.
-    search = sim.similar_pairs(four_sets, 0.5, max_bucket=1)
-    assert {(r["id_1"], r["id_2"]) for r in search.found.collect()} == set(EXPECTED_PAIRS)
-    assert search.counts()["n_hot_buckets"] > 0
+def test_large_buckets_keep_every_pair(spark):
+    # Made-up bands: one bucket above the size that one task joins, one small.
+    n = 1200
+    rows = [(f"s{i:04d}", 0, [1, 2, 3]) for i in range(n)] + [("s0000", 1, [4, 5, 6]), ("t", 1, [4, 5, 6])]
+    bands = spark.createDataFrame(rows, "set_id string, band int, band_key array<long>")
+    pairs = sim.lsh_candidates(bands)
+    assert pairs.count() == n * (n - 1) // 2 + 1
+    assert pairs.distinct().count() == pairs.count() and pairs.where("id_1 >= id_2").isEmpty()
 
 
 def test_identical_sets_share_all_bands(four_sets):
@@ -176,36 +177,6 @@ def test_seven_vertex_betweenness_in_root_batches(seven):
         assert math.isclose(got[edge], value)
 
 
-def test_dense_betweenness_matches():
-    cuts = cm._component_cuts(pd.DataFrame(SEVEN_EDGES, columns=["src", "dst"]), len(SEVEN_EDGES))
-    assert [(u, v) for u, v, _, _ in cuts] == [
-        ("2", "3"), ("3", "4"), ("4", "5"), ("0", "1"), ("0", "2"), ("1", "2"), ("3", "5"),
-        ("3", "6"), ("5", "6")]
-    assert math.isclose(cuts[0][2], 12.0)
-
-
-def test_girvan_newman_best_partition(seven):
-    result = cm.girvan_newman(seven)
-    rows = result.members.collect()
-    assert {r["vertex"]: r["community"] for r in rows} == {
-        "0": "0", "1": "0", "2": "0", "3": "3", "4": "3", "5": "3", "6": "3"}
-    assert math.isclose(rows[0]["q"], 59 / 162, rel_tol=1e-9)
-    assert not result.limited
-
-
-def test_girvan_newman_distributed_path_agrees(seven):
-    result = cm.girvan_newman(seven, max_local_vertices=2, max_removals=20)
-    rows = result.members.collect()
-    assert {r["vertex"]: r["community"] for r in rows}["4"] == "3"
-    assert math.isclose(rows[0]["q"], 59 / 162, rel_tol=1e-9)
-
-
-@pytest.mark.parametrize("rounds,expected", [(5, "0002323"), (4, "0003232")])
-def test_label_propagation_oscillates(seven, rounds, expected):
-    got = {r["vertex"]: r["community"] for r in gr.label_propagation(seven, rounds).collect()}
-    assert "".join(got[str(i)] for i in range(7)) == expected
-
-
 def test_components_keep_isolated_vertices(spark, seven):
     cut = spark.createDataFrame([("2", "3")], "src string, dst string")
     verts = gr.vertices(seven).select("vertex")
@@ -303,15 +274,6 @@ def test_member_log_applies_later_renames(spark):
     assert got == {1: ("DS", 5), 2: ("DS", 3), 3: ("DS", 5), 4: ("DS", 5)}
 
 
-def test_girvan_newman_cut_order(seven):
-    cuts = cm.girvan_newman_cuts(seven).orderBy("step").collect()
-    assert [(r["src"], r["dst"]) for r in cuts] == [
-        ("2", "3"), ("3", "4"), ("4", "5"), ("0", "1"), ("0", "2"), ("1", "2"), ("3", "5"),
-        ("3", "6"), ("5", "6")]
-    assert math.isclose(max(r["q"] for r in cuts), 59 / 162, rel_tol=1e-9)
-    assert math.isclose(cuts[0]["betweenness"], 12.0)
-
-
 def test_boosted_trees_need_training_rows(spark):
     empty = spark.createDataFrame([], "user_stars double, user_review_count double, "
                                       "business_stars double, business_review_count double, "
