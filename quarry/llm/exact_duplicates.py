@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text import NO_ID, id_or_lowest, stage
 
-HELD_BYTES = 128_000_000  # text that one trie may hold before it gives subtrees away
+HELD_BYTES = 128_000_000  # text that one trie may hold before it passes new subtrees on
 
 def _shared(a: bytes, b: bytes) -> int:
     """Length of the common prefix."""
@@ -45,26 +45,30 @@ class Trie:
     def __init__(self):
         self.root, self.held = Node(b""), 0
 
-    def insert(self, text: bytes, owner: int, copies: int) -> None:
+    def insert(self, text: bytes, owner: int, copies: int, grow: bool = True) -> bool:
+        """Count copies of a text. Without ``grow``, a text that needs a new branch is refused."""
         node, at = self.root, 0
         while at < len(text):
             child = node.children.get(text[at])
-            if child is None:
-                child = node.children[text[at]] = Node(text[at:])
-                self.held += len(child.label)
-                node = child
-                break
-            if not text.startswith(child.label, at):
-                # The edge splits where the texts part.
-                k = _shared(child.label, text[at:at + len(child.label)])
-                upper = node.children[text[at]] = Node(child.label[:k])
-                child.label = child.label[k:]
-                upper.children[child.label[0]] = child
-                child = upper
+            if child is None or not text.startswith(child.label, at):
+                if not grow:
+                    return False
+                if child is None:
+                    child = Node(text[at:])
+                    self.held += len(child.label)
+                else:
+                    # The edge splits where the texts part.
+                    k = _shared(child.label, text[at:at + len(child.label)])
+                    upper = Node(child.label[:k])
+                    child.label = child.label[k:]
+                    upper.children[child.label[0]] = child
+                    child = upper
+                node.children[text[at]] = child
             at += len(child.label)
             node = child
         node.copies += copies
         node.owner = max(node.owner, owner)
+        return True
 
     @staticmethod
     def terminals(node: Node, before: bytes = b""):
@@ -77,21 +81,6 @@ class Trie:
                 yield text, node.owner, node.copies
             todo += [(child, text) for child in node.children.values()]
 
-    def give_largest(self):
-        """Take out the root's largest subtree; returns its first byte and terminals."""
-        def weight(node):
-            todo, total = [node], 0
-            while todo:
-                node = todo.pop()
-                total += len(node.label)
-                todo += node.children.values()
-            return total
-
-        sizes = {first: weight(child) for first, child in self.root.children.items()}
-        first = max(sizes, key=sizes.get)
-        self.held -= sizes[first]
-        return first, self.terminals(self.root.children.pop(first))
-
 
 def _frames(rows, columns, most_bytes: int = 8_000_000):
     """Rows whose first value is bytes or None, as frames of bounded size."""
@@ -111,8 +100,8 @@ def text_owners(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
 
     Texts are equal when they match after lower-casing A-Z; null counts as
     empty. ``keep_id`` is the largest ``doc_id``, null only if all are null.
-    A trie that outgrows ``held_bytes`` hands its largest subtree, and all
-    later texts of it, to the next pass, which deals them out anew.
+    A trie that holds ``held_bytes`` grows no further: subtrees it lacks go to
+    the next pass, which deals their texts out anew.
     """
     def merge(frames):
         trie = Trie()
@@ -126,19 +115,11 @@ def text_owners(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
 
     def own(frames):
         columns = ["text", "owner", "copies", "text_sha256"]
-        trie, given = Trie(), set()
+        trie = Trie()
         for frame in frames:
-            passed = []
-            for text, owner, copies in zip(frame["text"], frame["owner"].tolist(), frame["copies"].tolist()):
-                text = bytes(text)
-                if text[:1] in given:
-                    passed.append((text, owner, copies, None))
-                    continue
-                trie.insert(text, owner, copies)
-                if trie.held > held_bytes:
-                    first, rows = trie.give_largest()
-                    given.add(bytes([first]))
-                    yield from _frames(((*row, None) for row in rows), columns)
+            passed = [(bytes(text), owner, copies, None)
+                      for text, owner, copies in zip(frame["text"], frame["owner"].tolist(), frame["copies"].tolist())
+                      if not trie.insert(bytes(text), owner, copies, trie.held < held_bytes)]
             yield from _frames(passed, columns)
         yield from _frames(((None, owner, copies, hashlib.sha256(text).hexdigest())
                             for text, owner, copies in trie.terminals(trie.root)), columns)

@@ -68,6 +68,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str) -> DataFrame:
                 yield part[["digest"]].assign(n_tokens=[len(i) // 4 for i in ids])
 
     (texts.mapInPandas(encode, "digest binary, n_tokens long")
+     .dropDuplicates(["digest"])  # rows that repeat both id and text
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens")
      .write.mode("append").parquet(cache))
     counts = (_read_cache(docs.sparkSession, cache).where(F.col("tokenizer") == version)
