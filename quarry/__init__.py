@@ -2,7 +2,7 @@
 
 Frequent itemsets, set similarity by banded MinHash, rating prediction
 (item-based collaborative filtering, boosted trees and a blend), graph
-communities (betweenness, Girvan-Newman, label propagation, modularity)
+communities (betweenness, label propagation, modularity)
 and incremental BFR clustering, as DataFrame-in, DataFrame-out operators.
 
 Layout:

@@ -15,9 +15,8 @@ shared members with an equi-join, never by collecting sets.
 MinHash search (:func:`similar_pairs`) hashes each member with ``n_hashes``
 seeded linear functions ``(a * x + b) mod p`` over a 64-bit member hash,
 keeps the minimum of each per set, cuts the signature into bands and pairs
-sets that agree on a whole band. Buckets above ``max_bucket`` members are not
-expanded pair by pair: their members go through the exact join, keyed by the
-bucket, which finds every pair in the bucket that reaches the threshold.
+sets that agree on a whole band. Large buckets are joined in parts, so
+that several tasks share one.
 """
 
 from __future__ import annotations
