@@ -4,25 +4,36 @@ from __future__ import annotations
 
 import functools
 import json
-import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Characters that are white space in no version of Unicode.
-SOLID = "!-~¡-ᙿ、-퟿"
-# Byte-level BPE splits a text before every blank that follows a solid
-# character, so the parts can be encoded one by one.
-CUT = re.compile(f"(?<=[{SOLID}])(?=[ \n])")
-# Texts whose words all stand one blank or line feed apart need no search for cuts.
-UNEVEN = re.compile(f"[^{SOLID} \n]|[ \n](?![{SOLID}])")
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+BATCH_CHARS = 8_000_000
+
+
+def _part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without a change to their tokens, as places in their UTF-8 bytes.
+
+    Byte-level BPE splits a text before every blank or line feed that follows
+    a visible character, so the parts can be encoded one by one. Only ASCII and
+    two-byte characters from U+00C0 on are looked at; other texts have longer parts.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    visible = (data > 32) & (data < 127)
+    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & visible[:-1]
+    cut[text_starts] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class Encoder:
     """Encodes texts with one tokenizer file and remembers the parts it has seen.
 
-    Words repeat, so most parts are looked up instead of encoded. At most
+    Words repeat, so most parts are looked up instead of encoded. About
     ``REMEMBERED`` parts are kept. Tokenizers of another kind than plain
     byte-level BPE get whole texts.
     """
@@ -39,31 +50,46 @@ class Encoder:
             and not spec.get("truncation") and not spec.get("padding")
             and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"]
                         or t["single_word"] for t in spec.get("added_tokens", [])))
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _parts(self, text: str) -> list[str]:
-        if text[:1] in (" ", "\n") or UNEVEN.search(text):
-            # A NUL marks parts kept with their blank, so they never meet the words below.
-            return ["\0" + part for part in CUT.split(text)]
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return ["\0" + first, *rest]
+    def _forget(self):
+        self.parts = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ends = np.cumsum([0, *map(len, found)])
+        return np.fromiter(chain.from_iterable(e.ids for e in found), "<u4", ends[-1]), ends
+
+    def _learn(self, parts: pa.Array) -> np.ndarray:
+        """Places of distinct parts among the remembered ones; encodes those that are new."""
+        if len(self.parts) > REMEMBERED:
+            self._forget()
+        at = pc.index_in(parts, self.parts)
+        new = parts.filter(at.is_null())
+        ids, ends = self._encode(new.to_pylist())
+        places = at.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self.parts) + np.arange(len(new))
+        self.parts = pa.concat_arrays([self.parts, new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+        return places
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's ids begin and end: ``ends[i]`` to ``ends[i + 1]``."""
         if not self.in_parts:
             return self._encode(texts)
-        parts = [self._parts(t) for t in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*parts))
-        self.known.update(zip(new, self._encode(
-            [p[1:] if p[0:1] == "\0" else p if p[0] == "\n" else " " + p for p in new])))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        encoded = [t.encode() for t in texts]
+        data = b"".join(encoded)
+        text_ends = np.cumsum([0, *map(len, encoded)])
+        starts = _part_starts(np.frombuffer(data, np.uint8), text_ends)
+        parts = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        part = self._learn(parts.dictionary)[parts.indices.to_numpy()]
+        lengths = self.ends[part + 1] - self.ends[part]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(self.ends[part] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(starts, text_ends)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -72,7 +98,7 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def batches(texts: pd.Series, most_chars: int = 2_000_000):
+def batches(texts: pd.Series, most_chars: int = BATCH_CHARS):
     """Cut a column into runs of at most about ``most_chars`` characters."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +65,8 @@ def count_tokens(docs: DataFrame, definition: str, cache: str) -> DataFrame:
         for frame in frames:
             for a, b in batches(frame["text"]):
                 part = frame.iloc[a:b]
-                ids = tokenizer.encode(part["text"].tolist())
-                yield part[["digest"]].assign(n_tokens=[len(i) // 4 for i in ids])
+                _, ends = tokenizer.encode(part["text"].tolist())
+                yield part[["digest"]].assign(n_tokens=np.diff(ends))
 
     (texts.mapInPandas(encode, "digest binary, n_tokens long")
      .dropDuplicates(["digest"])  # rows that repeat both id and text

@@ -29,7 +29,7 @@ from quarry.llm.text import NO_ID, id_or_lowest
 
 MAGIC = b"QTI1"
 BLOCK = 2048          # ids in a block
-SEGMENT = 4_000_000   # ids after which a segment is closed, at the end of a document
+SEGMENT = 4_000_000   # ids after which a segment is closed, at the end of a batch of documents
 SLOTS = 10            # bits of a block's prediction tables
 TOTAL = 24            # bits of an id's interval
 SHARE = 22            # bits of the most that each of orders 2 and 1 may get
@@ -43,38 +43,52 @@ class _Model:
     def __init__(self, blocks: int, frequencies: np.ndarray):
         self.rows = np.arange(blocks)
         self.last = np.zeros((2, blocks), np.int64)
-        self.tables = np.full((2, blocks, 1 << SLOTS), -1, np.int32)
+        self.tables = np.full((2, blocks << SLOTS), -1, np.int32)
         self.trust = np.full((2, blocks), 1 << (SHARE - 3), np.int64)
         self.starts = np.concatenate([[0], np.cumsum(frequencies)]).astype(np.int64)
 
     def predict(self):
         one, two = self.last
         mask = (1 << SLOTS) - 1
-        self.slots = ((two * 40503 + one * 2654435761) >> 7 & mask, (one * 2654435761) >> 9 & mask)
-        self.guess = [t[self.rows, s] for t, s in zip(self.tables, self.slots)]
+        mixed, table = one * 2654435761, self.rows << SLOTS
+        self.slots = ((two * 40503 + mixed) >> 7 & mask | table, mixed >> 9 & mask | table)
+        self.guess = [t.take(s) for t, s in zip(self.tables, self.slots)]
         # A context not yet seen gets nothing, nor does order 1 when it repeats order 2.
         self.known = [self.guess[0] >= 0, (self.guess[1] >= 0) & (self.guess[1] != self.guess[0])]
-        first = np.where(self.known[0], self.trust[0], 0)
-        second = first + np.where(self.known[1], self.trust[1], 0)
+        first = self.known[0] * self.trust[0]
+        second = first + self.known[1] * self.trust[1]
         return first, second, ((1 << TOTAL) - second) >> 16
 
     def learn(self, ids):
         for order in (0, 1):
             right, t = self.guess[order] == ids, self.trust[order]
-            moved = t + np.where(right, ((1 << SHARE) - t) >> 4, -(t >> 4))
-            self.trust[order] = np.where(self.known[order], np.maximum(moved, 64), t)
-            self.tables[order][self.rows, self.slots[order]] = ids
+            t += (((right.astype(np.int64) << SHARE) - t) >> 4) * self.known[order]
+            np.maximum(t, 64, out=t)
+            self.tables[order][self.slots[order]] = ids
         self.last[1] = self.last[0]
         self.last[0] = ids
 
 
-def _narrow(low, span):
-    """Blocks whose leading 16 bits are settled, or whose span ran short; the latter are cut to fit."""
-    settled = (low ^ (low + span)) < U(1 << 48)
-    short = ~settled & (span < U(1 << 32))
-    if short.any():
-        span[short] = (~low[short] + U(1)) & U((1 << 32) - 1)
-    return settled | short
+def _settled(low, span):
+    """Move blocks on by 16 bits until all have room for another id.
+
+    A block moves when its leading 16 bits are settled, or when its span ran
+    short, which is then cut to fit. Yields the blocks of each move with their
+    ``low`` before it.
+    """
+    rows, lows, spans = np.arange(len(low)), low, span
+    while True:
+        settled = (lows ^ (lows + spans)) < U(1 << 48)
+        short = ~settled & (spans < U(1 << 32))
+        if short.any():
+            spans[short] = (~lows[short] + U(1)) & U((1 << 32) - 1)
+        moving = np.flatnonzero(settled | short)
+        if not len(moving):
+            return
+        rows, lows, spans = rows[moving], lows[moving], spans[moving]
+        yield rows, lows
+        lows, spans = lows << U(16), spans << U(16)
+        low[rows], span[rows] = lows, spans
 
 
 def _frequencies(ids: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -110,12 +124,9 @@ def pack(ids: np.ndarray) -> bytes:
         span >>= U(TOTAL)
         low += begin.astype(U) * span
         span *= width.astype(U)
-        while (moving := _narrow(low, span)).any():
-            rows = np.flatnonzero(moving)
-            out[rows, at[rows]] = low[rows] >> U(48)
+        for rows, lows in _settled(low, span):
+            out[rows, at[rows]] = lows >> U(48)
             at[rows] += 1
-            low[rows] <<= U(16)
-            span[rows] <<= U(16)
         model.learn(now)
     for _ in range(4):
         out[model.rows, at] = low >> U(48)
@@ -156,7 +167,7 @@ def unpack(data: bytes) -> np.ndarray:
         first, second, unit = model.predict()
         span >>= U(TOTAL)
         value = np.minimum((code - low) // span, U((1 << TOTAL) - 1)).astype(np.int64)
-        now = owner[np.clip((value - second) // unit, 0, (1 << 16) - 1)]
+        now = owner[np.clip((value - second) / unit, 0, (1 << 16) - 1).astype(np.int64)]
         by_two, by_one = value < first, (value >= first) & (value < second)
         now = np.where(by_two, model.guess[0], np.where(by_one, model.guess[1], now))
         # A damaged block may point beyond the ids; its checksum tells in the end.
@@ -165,12 +176,9 @@ def unpack(data: bytes) -> np.ndarray:
         width = np.where(by_two, first, np.where(by_one, second - first, frequencies[now] * unit))
         low += begin.astype(U) * span
         span *= np.maximum(width, 1).astype(U)
-        while (moving := _narrow(low, span)).any():
-            rows = np.flatnonzero(moving)
+        for rows, _ in _settled(low, span):
             code[rows] = code[rows] << U(16) | coded[np.minimum(read[rows], len(coded) - 1)]
             read[rows] += 1
-            low[rows] <<= U(16)
-            span[rows] <<= U(16)
         span = np.maximum(span, U(1 << TOTAL))
         step[:] = now
         model.learn(now)
@@ -192,28 +200,25 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = 0) -
                            F.coalesce("text", F.lit("")).alias("text"))
                .withColumn("tie", F.xxhash64("text"))
                .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(frames):
         tokenizer, part = encoder(definition), TaskContext.get().partitionId()
-        keys, found, size, number = [], [], 0, 0
+        keys, found, lengths, number = [], [], [], 0
 
         def close():
-            stream = np.frombuffer(b"".join(found), "<u4")
-            return pd.DataFrame({"part": [part], "segment": [number], "doc_ids": [keys],
-                                 "lengths": [[len(f) // 4 for f in found]], "n_ids": [len(stream)],
-                                 "ids": [pack(stream)]})
+            stream = np.concatenate(found)
+            return pd.DataFrame({"part": [part], "segment": [number], "doc_ids": [np.concatenate(keys)],
+                                 "lengths": [np.concatenate(lengths)], "n_ids": [len(stream)], "ids": [pack(stream)]})
 
         for frame in frames:
-            doc_ids = frame["doc_id"].tolist()
-            for a, b in batches(frame["text"]):
-                for key, ids in zip(doc_ids[a:b], tokenizer.encode(frame["text"].iloc[a:b].tolist())):
-                    keys.append(key)
-                    found.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT:
-                        yield close()
-                        keys, found, size, number = [], [], 0, number + 1
+            for a, b in batches(frame["text"], SEGMENT):
+                ids, ends = tokenizer.encode(frame["text"].iloc[a:b].tolist())
+                keys.append(frame["doc_id"].to_numpy()[a:b])
+                found.append(np.insert(ids, ends[1:], end_id))
+                lengths.append(np.diff(ends) + 1)
+                if sum(map(len, found)) >= SEGMENT:
+                    yield close()
+                    keys, found, lengths, number = [], [], [], number + 1
         if found:
             yield close()
 
