@@ -8,6 +8,7 @@ import pytest
 
 from oracle import data_dir, differences, rows_of_spark
 from quarry.plans import friends, points, quality, ratings, reviews, shop
+from quarry.session import cut_lineage
 
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -27,10 +28,35 @@ JOBS = [shop.purchases, shop.large_baskets, shop.frequent_products, shop.extend_
         points.bfr_cluster_report, quality.input_quality_report]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def earlier_plans(spark, monkeypatch):
+    """Plans of all frames that a job checkpoints; its last plan no longer shows them."""
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(plan_of(df))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return plans
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_all_pairs_join_or_row_python(spark, job):
-    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
+def test_no_all_pairs_join_or_row_python(spark, earlier_plans, job):
+    last = plan_of(job(spark, data_dir("sf0.001")))
+    for plan in [*earlier_plans, last]:
+        assert not FORBIDDEN.search(plan), FORBIDDEN.search(plan).group(0)
+
+
+def test_an_all_pairs_join_before_a_checkpoint_is_seen(spark, earlier_plans):
+    crossed = cut_lineage(spark.range(3).crossJoin(spark.range(3).withColumnRenamed("id", "other")))
+    assert not FORBIDDEN.search(plan_of(crossed))
+    assert any(FORBIDDEN.search(plan) for plan in earlier_plans)
 
 
 LAYOUT_JOBS = [shop.basket_itemsets_report, reviews.exact_similar_business_pairs,
