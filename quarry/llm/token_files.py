@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.encoding import batches, encoder
 from quarry.llm.text import NO_ID, id_or_lowest
 
-MAGIC = b"QTI1"
+MAGIC = b"QTI2"
 BLOCK = 2048          # ids in a block
 SEGMENT = 4_000_000   # ids after which a segment is closed, at the end of a batch of documents
 SLOTS = 10            # bits of a block's prediction tables
@@ -35,6 +35,8 @@ TOTAL = 24            # bits of an id's interval
 SHARE = 22            # bits of the most that each of orders 2 and 1 may get
 
 U = np.uint64
+WORD = U(1 << 32)
+UNKNOWN = 65535       # marks empty table entries, so this id is never predicted by its context
 
 
 class _Model:
@@ -42,53 +44,63 @@ class _Model:
 
     def __init__(self, blocks: int, frequencies: np.ndarray):
         self.rows = np.arange(blocks)
-        self.last = np.zeros((2, blocks), np.int64)
-        self.tables = np.full((2, blocks << SLOTS), -1, np.int32)
+        self.before = self.last = np.zeros(blocks, np.int64)
+        # Two tables for each block, of order 2 and of order 1.
+        self.table = np.full(2 * blocks << SLOTS, UNKNOWN, np.uint16)
+        self.offsets = np.arange(2 * blocks).reshape(2, blocks) << SLOTS
         self.trust = np.full((2, blocks), 1 << (SHARE - 3), np.int64)
-        self.starts = np.concatenate([[0], np.cumsum(frequencies)]).astype(np.int64)
+        self.frequencies = frequencies.astype(np.int32)
+        self.starts = (np.cumsum(frequencies) - frequencies).astype(np.int32)
 
     def predict(self):
-        one, two = self.last
-        mask = (1 << SLOTS) - 1
-        mixed, table = one * 2654435761, self.rows << SLOTS
-        self.slots = ((two * 40503 + mixed) >> 7 & mask | table, mixed >> 9 & mask | table)
-        self.guess = [t.take(s) for t, s in zip(self.tables, self.slots)]
+        """Where each block's interval turns from order 2 to 1 and to 0, and the width of one count of order 0."""
+        mixed = self.last * 2654435761
+        self.slots = np.stack([(self.before * 40503 + mixed) >> 7, mixed >> 9])
+        self.slots &= (1 << SLOTS) - 1
+        self.slots |= self.offsets
+        self.guess = self.table.take(self.slots)
         # A context not yet seen gets nothing, nor does order 1 when it repeats order 2.
-        self.known = [self.guess[0] >= 0, (self.guess[1] >= 0) & (self.guess[1] != self.guess[0])]
-        first = self.known[0] * self.trust[0]
-        second = first + self.known[1] * self.trust[1]
-        return first, second, ((1 << TOTAL) - second) >> 16
+        self.known = self.guess != UNKNOWN
+        self.known[1] &= self.guess[1] != self.guess[0]
+        self.first, self.second = self.known * self.trust
+        self.second += self.first
+        self.unit = ((1 << TOTAL) - self.second) >> 16
+        return self.first, self.second, self.unit
 
     def learn(self, ids):
-        for order in (0, 1):
-            right, t = self.guess[order] == ids, self.trust[order]
-            t += (((right.astype(np.int64) << SHARE) - t) >> 4) * self.known[order]
-            np.maximum(t, 64, out=t)
-            self.tables[order][self.slots[order]] = ids
-        self.last[1] = self.last[0]
-        self.last[0] = ids
-
-
-def _settled(low, span):
-    """Move blocks on by 16 bits until all have room for another id.
-
-    A block moves when its leading 16 bits are settled, or when its span ran
-    short, which is then cut to fit. Yields the blocks of each move with their
-    ``low`` before it.
+        """Begin and width of the ids' parts of the interval; the next prediction builds on these ids."""
+        right = self.guess == ids
+        right &= self.known
+        begin = self.starts.take(ids) * self.unit
+        begin += self.second
+        width = self.frequencies.take(ids) * self.unit
+        np.copyto(begin, self.first, where=right[1])
+        np.copyto(width, self.second - self.first, where=right[1])
+        np.copyto(begin, 0, where=right[0])
+        np.copyto(width, self.first, where=right[0])
+        change = right.astype(np.int64) << SHARE
+        change -= self.trust
+        change >>= 4
+        change *= self.known
+        self.trust += change
+        np.maximum(self.trust, 64, out=self.trust)
+        self.table[self.slots] = ids
+        self.before, self.last = self.last, ids
+        return begin.view(U), width.view(U)
+
+
+def _move_on(low, span):
+    """Shift blocks whose span ran short by 32 bits, which leaves room for at least one more id.
+
+    A span that reaches over the next multiple of 2**32 is cut there, so the
+    leading 32 bits are settled. Returns these blocks and their leading bits.
     """
-    rows, lows, spans = np.arange(len(low)), low, span
-    while True:
-        settled = (lows ^ (lows + spans)) < U(1 << 48)
-        short = ~settled & (spans < U(1 << 32))
-        if short.any():
-            spans[short] = (~lows[short] + U(1)) & U((1 << 32) - 1)
-        moving = np.flatnonzero(settled | short)
-        if not len(moving):
-            return
-        rows, lows, spans = rows[moving], lows[moving], spans[moving]
-        yield rows, lows
-        lows, spans = lows << U(16), spans << U(16)
-        low[rows], span[rows] = lows, spans
+    rows = np.flatnonzero(span < WORD)
+    lows = low[rows]
+    rest = lows & (WORD - U(1))
+    low[rows] = rest << U(32)
+    span[rows] = np.minimum(span[rows], WORD - rest) << U(32)
+    return rows, lows >> U(32)
 
 
 def _frequencies(ids: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -114,24 +126,20 @@ def pack(ids: np.ndarray) -> bytes:
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     model = _Model(blocks, frequencies)
     low, span = np.zeros(blocks, U), np.full(blocks, (1 << 64) - 1, U)
-    out, at = np.zeros((blocks, BLOCK * 3 + 8), "<u2"), np.zeros(blocks, np.int64)
+    out, at = np.zeros((blocks, BLOCK + 2), "<u4"), np.zeros(blocks, np.int64)
     for now in steps:
-        first, second, unit = model.predict()
-        by_two = model.known[0] & (model.guess[0] == now)
-        by_one = model.known[1] & (model.guess[1] == now)
-        begin = np.where(by_two, 0, np.where(by_one, first, second + model.starts[now] * unit))
-        width = np.where(by_two, first, np.where(by_one, second - first, frequencies[now] * unit))
+        model.predict()
+        begin, width = model.learn(now)
         span >>= U(TOTAL)
-        low += begin.astype(U) * span
-        span *= width.astype(U)
-        for rows, lows in _settled(low, span):
-            out[rows, at[rows]] = lows >> U(48)
-            at[rows] += 1
-        model.learn(now)
-    for _ in range(4):
-        out[model.rows, at] = low >> U(48)
+        low += begin * span
+        span *= width
+        rows, settled = _move_on(low, span)
+        out[rows, at[rows]] = settled
+        at[rows] += 1
+    for _ in range(2):
+        out[model.rows, at] = low >> U(32)
         at += 1
-        low <<= U(16)
+        low <<= U(32)
     sums = np.array([zlib.crc32(row.astype("<u4").tobytes()) for row in padded.reshape(blocks, BLOCK)], "<u4")
     used = np.flatnonzero(frequencies)
     head = zlib.compress(used.astype("<u2").tobytes() + frequencies[used].astype("<u4").tobytes())
@@ -154,34 +162,31 @@ def unpack(data: bytes) -> np.ndarray:
     owner = np.repeat(np.arange(len(frequencies)), frequencies)
     lengths = np.frombuffer(data, "<u4", blocks, at).astype(np.int64)
     sums = np.frombuffer(data, "<u4", blocks, at + 4 * blocks)
-    coded = np.frombuffer(data, "<u2", int(lengths.sum()), at + 8 * blocks).astype(U)
+    coded = np.frombuffer(data, "<u4", int(lengths.sum()), at + 8 * blocks).astype(U)
     ends = np.cumsum(lengths)
     read = ends - lengths
     model = _Model(blocks, frequencies)
     low, span, code = np.zeros(blocks, U), np.full(blocks, (1 << 64) - 1, U), np.zeros(blocks, U)
-    for _ in range(4):
-        code = code << U(16) | coded[read]
+    for _ in range(2):
+        code = code << U(32) | coded[read]
         read += 1
     steps = np.empty((BLOCK, blocks), np.int64)
     for step in steps:
         first, second, unit = model.predict()
         span >>= U(TOTAL)
-        value = np.minimum((code - low) // span, U((1 << TOTAL) - 1)).astype(np.int64)
-        now = owner[np.clip((value - second) / unit, 0, (1 << 16) - 1).astype(np.int64)]
-        by_two, by_one = value < first, (value >= first) & (value < second)
-        now = np.where(by_two, model.guess[0], np.where(by_one, model.guess[1], now))
-        # A damaged block may point beyond the ids; its checksum tells in the end.
-        now = np.clip(now, 0, len(frequencies) - 1)
-        begin = np.where(by_two, 0, np.where(by_one, first, second + model.starts[now] * unit))
-        width = np.where(by_two, first, np.where(by_one, second - first, frequencies[now] * unit))
-        low += begin.astype(U) * span
-        span *= np.maximum(width, 1).astype(U)
-        for rows, _ in _settled(low, span):
-            code[rows] = code[rows] << U(16) | coded[np.minimum(read[rows], len(coded) - 1)]
-            read[rows] += 1
-        span = np.maximum(span, U(1 << TOTAL))
+        value = np.minimum((code - low) // span, U((1 << TOTAL) - 1)).view(np.int64)
+        # A damaged block may point beyond the counts; its checksum tells in the end.
+        now = owner.take(((value - second) / unit).astype(np.int64), mode="clip")
+        np.copyto(now, model.guess[1], where=value < second)
+        np.copyto(now, model.guess[0], where=value < first)
+        np.minimum(now, len(frequencies) - 1, out=now)
+        begin, width = model.learn(now)
+        low += begin * span
+        span *= np.maximum(width, U(1))
+        rows, _ = _move_on(low, span)
+        code[rows] = code[rows] << U(32) | coded[np.minimum(read[rows], len(coded) - 1)]
+        read[rows] += 1
         step[:] = now
-        model.learn(now)
     ids = np.ascontiguousarray(steps.T)
     for k, row in enumerate(ids):
         if zlib.crc32(row.astype("<u4").tobytes()) != sums[k]:
