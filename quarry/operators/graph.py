@@ -2,7 +2,8 @@
 
 Every algorithm is a loop of joins and aggregations over edge and vertex
 frames; the driver holds only loop counters. Each round is checkpointed so
-the plan does not grow with the number of rounds.
+the plan does not grow with the number of rounds; betweenness caches the
+edges of a batch of roots and checkpoints only its vertices and sums.
 
 - Breadth-first search from many roots at once: a frontier of
   (root, vertex, n_paths) rows is joined to the directed edges and
@@ -70,13 +71,13 @@ def _directed(edges: DataFrame) -> DataFrame:
 
 
 def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False,
-               with_dag: bool = False):
+               with_dag: bool = False, keep=cut_lineage):
     """Levels of a multi-source breadth-first search.
 
     Returns frames L_0, L_1, ... with (root, vertex, depth, n_paths[, parents]):
     the vertices first reached at that depth and their number of shortest
     paths (a double; it can exceed a long). With ``with_dag`` also returns,
-    per level d >= 1, the shortest-path edges into it:
+    per level d >= 1, the shortest-path edges into it, stored by ``keep``:
     (root, parent, vertex, sigma_parent).
     """
     directed = cut_lineage(_directed(edges))
@@ -97,7 +98,7 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, with_parents: bool = False,
             seen = seen.unionByName(prev.select("root", "vertex"))
         step = step.join(seen, ["root", "vertex"], "left_anti")
         if with_dag:
-            step = cut_lineage(step)
+            step = keep(step)
         aggs = [F.sum("n_paths").alias("n_paths")]
         if with_parents:
             aggs.append(F.array_sort(F.collect_list("parent")).alias("parents"))
@@ -133,15 +134,17 @@ def shortest_paths(edges: DataFrame, roots: DataFrame) -> DataFrame:
                                      "n_paths", "parents")
 
 
-def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def edge_credits(edges: DataFrame, roots: DataFrame, keep=cut_lineage) -> DataFrame:
     """(root, src, dst, credit): Brandes credit of each edge from each root.
 
     Going from the deepest level up, a vertex w passes
     ``n_paths(v) / n_paths(w) * (1 + credit received by w)`` to every parent v.
     The shortest-path edges saved by the forward search carry n_paths(v), so
     each level needs one join with its own vertices and one aggregate.
+    ``keep`` stores rows that later levels read; every eighth level is
+    checkpointed in any case, so plans stay short on deep graphs.
     """
-    levels, dags = bfs_levels(edges, roots, with_dag=True)
+    levels, dags = bfs_levels(edges, roots, with_dag=True, keep=keep)
     credits = []
     received = None  # (root, vertex, delta) for the current level
     for d in range(len(levels) - 1, 0, -1):
@@ -155,7 +158,7 @@ def edge_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
                  .select("root", "parent", F.col("vertex").alias("child"),
                          (F.col("sigma_parent") / F.col("sigma_child")
                           * (F.lit(1.0) + F.col("delta"))).alias("credit")))
-        flows = cut_lineage(flows)
+        flows = keep(flows) if d % 8 else cut_lineage(flows)
         credits.append(flows.select("root", F.least("parent", "child").alias("src"),
                                     F.greatest("parent", "child").alias("dst"), "credit"))
         received = flows.groupBy("root", F.col("parent").alias("vertex")).agg(
@@ -185,14 +188,23 @@ def edge_betweenness(edges: DataFrame, root_batch: int | None = None) -> DataFra
     n = verts.count()
     if root_batch is None:
         root_batch = max(1, STATE_ROW_BUDGET // max(n, 1))
+    held = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return df
+
     partial = None
     for start in range(0, n, root_batch):
         roots = verts.where((F.col("vidx") >= start) & (F.col("vidx") < start + root_batch)) \
             .select(F.col("vidx").alias("root"))
-        part = (edge_credits(encoded, roots).groupBy("src", "dst")
+        # A batch's edges are cached, not written: only its sums outlive it.
+        part = (edge_credits(encoded, roots, hold).groupBy("src", "dst")
                 .agg(F.sum("credit").alias("credit")))
         partial = part if partial is None else partial.unionByName(part)
         partial = cut_lineage(partial.groupBy("src", "dst").agg(F.sum("credit").alias("credit")))
+        while held:
+            held.pop().unpersist()
     if partial is None:
         return edges.select("src", "dst", F.lit(0.0).alias("betweenness"))
     scored = (encoded.join(partial, ["src", "dst"], "left")
