@@ -115,13 +115,12 @@ def _frequencies(ids: np.ndarray, vocabulary: int) -> np.ndarray:
 
 def pack(ids: np.ndarray) -> bytes:
     """One segment of ids below 2**16; :func:`unpack` is its inverse."""
-    ids = np.asarray(ids, np.int64)
     n, blocks = len(ids), -(-len(ids) // BLOCK)
     if not n:
         return MAGIC + struct.pack("<QII", 0, 0, 0)
     frequencies = _frequencies(ids, int(ids.max()) + 1)
     # The last block is filled up with the commonest id; the length tells them apart.
-    padded = np.full(blocks * BLOCK, frequencies.argmax())
+    padded = np.full(blocks * BLOCK, frequencies.argmax(), np.uint16)
     padded[:n] = ids
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     model = _Model(blocks, frequencies)
@@ -129,7 +128,7 @@ def pack(ids: np.ndarray) -> bytes:
     out, at = np.zeros((blocks, BLOCK + 2), "<u4"), np.zeros(blocks, np.int64)
     for now in steps:
         model.predict()
-        begin, width = model.learn(now)
+        begin, width = model.learn(now.astype(np.int64))
         span >>= U(TOTAL)
         low += begin * span
         span *= width
@@ -170,7 +169,7 @@ def unpack(data: bytes) -> np.ndarray:
     for _ in range(2):
         code = code << U(32) | coded[read]
         read += 1
-    steps = np.empty((BLOCK, blocks), np.int64)
+    steps = np.empty((BLOCK, blocks), np.uint16)
     for step in steps:
         first, second, unit = model.predict()
         span >>= U(TOTAL)
