@@ -110,11 +110,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
                       recall: float = RECALL) -> DataFrame:
     """Every row with its class of similar documents.
 
-    Returns ``doc_id``, ``text_key`` (hash of the text), ``class_id`` (smallest
-    ``doc_id`` of all that links connect), ``n_links`` (how many other n-gram
-    sets are at least ``similarity`` alike; copies count once) and ``n_copies``
-    (rows with the row's own n-gram set, itself included). Words ignore the case
-    of A-Z and separators. A text shorter than ``words`` words is one n-gram;
+    Returns ``doc_id``, ``text_key`` (hash of the text), ``class_key`` (the same
+    for all that links connect, and for no others), ``class_id`` (their smallest
+    ``doc_id``; classes share it where ids are null or repeat), ``n_links`` (how
+    many other n-gram sets are at least ``similarity`` alike; copies count once)
+    and ``n_copies`` (rows with the row's own n-gram set, itself included).
+    Words ignore the case of A-Z and separators. A text shorter than ``words`` words is one n-gram;
     null, empty and wordless texts are copies of one another. A pair at the
     threshold is found with probability ``recall``, closer ones more surely.
     """
@@ -161,7 +162,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
                           F.coalesce("component", "key").alias("component")))
     smallest = found.groupBy("component").agg(F.min("first").alias("class_id"))
     return rows.select("owner", "text_key", "key").join(found.join(smallest, "component"), "key").select(
-        F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), "text_key",
+        F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), "text_key", F.hex("component").alias("class_key"),
         F.nullif("class_id", F.lit(NO_ID)).alias("class_id"), "n_links", "n_copies")
 
 
@@ -171,7 +172,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that repeat this id within the class leave one, too.
     """
     classes = similar_documents(docs)
-    kept = classes.groupBy("class_id").agg(F.min(F.struct(id_or_lowest().alias("owner"), "text_key")).alias("one"))
+    kept = classes.groupBy("class_key").agg(F.min(F.struct(id_or_lowest().alias("owner"), "text_key")).alias("one"))
     kept = kept.select("one.owner", F.col("one.text_key").alias("kept_key"))
     only = docs.join(kept, (id_or_lowest() == kept.owner) & (F.xxhash64(docs.text) == kept.kept_key)).select(docs["*"])
     return only.dropDuplicates(["doc_id", "text"])

@@ -218,6 +218,18 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 44)}
 
 
+def test_different_texts_stay_apart_under_null_or_repeated_ids(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 40) for _ in range(4)]
+    near = spark.createDataFrame(list(zip([None, None, 7, 7, 9], texts + [texts[0] + "!"])), "doc_id long, text string")
+    got = near_duplicates.similar_documents(near).collect()
+    classes = collections.Counter(r.class_key for r in got)
+    assert sorted(classes.values()) == [1, 1, 1, 2]
+    assert {r.doc_id for r in got if classes[r.class_key] == 2} == {None, 9}
+    kept = near_duplicates.keep_one_of_each(near).collect()
+    assert collections.Counter(r.text for r in kept) == collections.Counter(texts)
+
+
 def test_known_personal_data():
     # Made-up addresses and numbers.
     text = "a@b@c.d.e_f@g.h 1.2.3.4.5.6.7.8 999.1.1.1 x 4111 1111 1111 1111 x 4111111111111112 x +1 (555) 010-4567 x +12"
