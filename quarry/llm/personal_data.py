@@ -26,9 +26,12 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Anything else with three digits in a row may be an identifier.
-IDENTIFIER = re.compile(r"(?<![\w./-])[\w./-]*[0-9]{3}[\w./-]*(?<![./-])")
-SHORTEST = 6  # characters of an unknown identifier
+# Anything else with some digits may be an identifier. It can be written in groups that
+# each hold a digit; only the bank code of an account number (GB00 BANK 0000) holds none.
+IDENTIFIER = re.compile(r"""(?<![\w./-]) (?:[A-Z]{2}[0-9]{2}\x20[A-Z]{4}\x20)? [\w./-]*[0-9][\w./-]*
+                            (?:(?<![./-]) (?:\x20?[()]\x20?|\x20) [\w./-]*[0-9][\w./-]*)* (?<![./-])""", re.X)
+SHORTEST, DIGITS = 6, 3  # characters of an unknown identifier, and digits among them
+DIGIT, IN_WORD = re.compile(r"[0-9]"), re.compile(r"[\w./-]")
 CONTEXT = re.compile(r"[^\W\d_]+")
 
 TRUST, SUPPORT, ROUNDS = 0.8, 3, 3
@@ -76,15 +79,19 @@ def _context(text: str, start: int) -> str | None:
 
 def mentions(text: str, spans: list[tuple[str, int, int]]):
     """(pattern, value, start, end, seed) of known spans and of identifiers outside of them."""
-    taken = sorted((a, b) for _, a, b in spans)
-    found = [(a, b, True) for a, b in dict.fromkeys(taken)]
-    i = reach = 0
-    for m in IDENTIFIER.finditer(text):
-        a, b = m.span()
-        while i < len(taken) and taken[i][0] < b:
-            reach, i = max(reach, taken[i][1]), i + 1
-        if b - a >= SHORTEST and reach <= a:
-            found.append((a, b, False))
+    taken = sorted({(a, b) for _, a, b in spans})
+    found = [(a, b, True) for a, b in taken]
+    reach = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        # Identifiers lie between known spans; a word that runs into one is no part of them.
+        stop = start
+        while reach < stop < len(text) and IN_WORD.match(text, start) and IN_WORD.match(text, stop - 1):
+            stop -= 1
+        for m in IDENTIFIER.finditer(text, reach, max(reach, stop)):
+            a, b = m.span()
+            if b - a >= SHORTEST and len(DIGIT.findall(m[0])) >= DIGITS:
+                found.append((a - (")" in m[0] and text[a - 1:a] == "("), b, False))
+        reach = max(reach, end)
     for a, b, seed in found:
         if pattern := _context(text, a):
             value = hashlib.blake2b(text[a:b].lower().encode(), digest_size=16).digest()

@@ -238,6 +238,20 @@ def test_known_personal_data():
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-4567")]
 
 
+def test_identifiers_written_in_groups_are_candidates():
+    # Made-up numbers and keys.
+    for value in ("555 010 4567", "(555) 010-4567", "01 23 45 67 89", "DE89 3704 0044 0532 0130 00", "AB12CD34EF56",
+                  "GB00 BANK 0000 1111 2222 33", "555-0199-77", "abc123"):
+        for text in (f"call me at {value} or not", f"1.2.3.4 call me at {value} 5.6.7.8", f"call me at {value}. 5 more"):
+            found = list(personal_data.mentions(text, personal_data.known_spans(text)))
+            assert [text[a:b] for _, _, a, b, seed in found if not seed] == [value]
+    assert not list(personal_data.mentions("see page 12 or 3 of 45 and item 7b", []))
+    # Words that run into a known address belong to it.
+    text = "call me at 1.2.3.4.567890 or at x-555555/+1 555 010 4567 or 555 666 y77-1.2.3.4"
+    found = personal_data.mentions(text, personal_data.known_spans(text))
+    assert [text[a:b] for _, _, a, b, seed in found if not seed] == ["x-555555", "555 666"]
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Made-up numbers: five known ones teach the context, one has no known form.
     texts = [f"please call me at +1 555 010 00{i}{i} today" for i in range(5)] + [
