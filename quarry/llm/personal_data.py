@@ -4,8 +4,8 @@ E-mail and IP addresses, card and phone numbers have patterns of their own.
 They are also the seeds for everything else that looks like an identifier: the
 words in front of a seed form a lexical pattern, and a pattern that mostly
 stands before known personal data vouches for the unknown values behind it.
-Patterns and values vouch for each other over a few rounds, as joins over
-their graph, and values behind trusted patterns are reported as ``learned``.
+Values behind trusted patterns are reported as ``learned``. Over a few rounds,
+as joins over the graph of patterns and values, they lead to further patterns.
 """
 
 from __future__ import annotations
@@ -101,22 +101,31 @@ def mentions(text: str, spans: list[tuple[str, int, int]]):
 def trusted_patterns(found: DataFrame, trust: float = TRUST, support: int = SUPPORT, rounds: int = ROUNDS) -> DataFrame:
     """Patterns (``pattern``, ``trust``) whose values are mostly personal data.
 
-    ``found`` has ``pattern``, ``value`` and ``seed``. Seeds count fully. An
-    unknown value counts as much as the best pattern that stands before it,
-    and a pattern as much as the mean of its distinct values. Only patterns
-    with at least ``support`` distinct seeds can be trusted.
+    ``found`` has ``pattern``, ``value`` and ``seed``. A pattern's trust is the
+    mean over its distinct values: a seed counts fully, an unknown value as much
+    as the best pattern before it that an earlier round trusted, others nothing.
+    At least ``support`` values have to count. A trusted pattern keeps its first
+    trust, so no pattern vouches for itself, not even by way of others.
     """
     edges = stage(found.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("int")).alias("seed")))
-    values = edges.select("pattern", "value", "seed", F.col("seed").cast("double").alias("weight"))
-    for turn in range(rounds):
-        patterns = stage(values.groupBy("pattern").agg(F.avg("weight").alias("trust"), F.sum("seed").alias("seeds"))
-                         .where(F.col("seeds") >= support))
-        if turn < rounds - 1:
-            best = (edges.where("seed = 0").join(patterns, "pattern").groupBy("value")
-                    .agg(F.max("trust").alias("best")))
-            values = edges.join(best, "value", "left").select("pattern", "value", "seed", F.when(
-                F.col("seed") == 1, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("weight"))
-    return patterns.where(F.col("trust") >= trust).select("pattern", "trust")
+    trusted = None
+    for _ in range(rounds):
+        values = edges.withColumn("weight", F.col("seed").cast("double"))
+        if trusted is not None:
+            best = edges.where("seed = 0").join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
+            values = edges.join(best, "value", "left").withColumn("weight", F.when(
+                F.col("seed") == 1, 1.0).otherwise(F.coalesce("best", F.lit(0.0))))
+        # Rounded, as the mean of equal weights can fall just below them.
+        passed = values.groupBy("pattern").agg(F.round(F.avg("weight"), 9).alias("trust"), F.count_if(
+            F.col("weight") > 0).alias("known")).where((F.col("known") >= support) & (F.col("trust") >= trust))
+        passed = passed.select("pattern", "trust")
+        if trusted is not None:
+            passed = passed.join(trusted, "pattern", "left_anti")
+        passed = stage(passed)
+        trusted = passed if trusted is None else trusted.union(passed)
+        if passed.isEmpty():
+            break
+    return trusted
 
 
 def find_personal_data(docs: DataFrame, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:

@@ -263,6 +263,19 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert all(got[i][0][0] == "phone" for i in range(5))
 
 
+def test_patterns_do_not_vouch_for_themselves(spark):
+    def edges(pattern, seeds, unknown):
+        return [(pattern, v, True) for v in seeds] + [(pattern, v, False) for v in unknown]
+    # Half of what stands behind "order" and "build" is unknown, and the same for both.
+    found = edges("order", "abcde", "12345") + edges("build", "fghij", "12345")
+    # "call" is known by its seeds, "dial" by values of "call", "ring" by values of "dial".
+    found += edges("call", [f"s{i}" for i in range(36)], ["u1", "u2", "u3", "u4"])
+    found += edges("dial", [f"t{i}" for i in range(5)], ["u1", "u2", "u3", "w1"]) + edges("ring", [], ["u2", "u3", "w1"])
+    found += edges("few", "xy", [])
+    got = personal_data.trusted_patterns(spark.createDataFrame(found, "pattern string, value string, seed boolean"))
+    assert {r.pattern: round(r.trust, 3) for r in got.collect()} == {"call": 0.9, "dial": 0.856, "ring": 0.885}
+
+
 def test_license_phrases_and_notices(spark):
     notice = licenses.NOTICES["mit"].replace("sublicense", "subleash")
     texts = ["Under the MIT-License, or the GNU General Public License; MIT license", prose(random.Random(2), 300)
