@@ -1,9 +1,8 @@
-"""Documents that share most of their word n-grams, joined by a MinHash LSH forest.
+"""Documents that share most of their word n-grams, found by MinHash banding.
 
-Each tree of the forest is a prefix trie of min-hash signatures. Documents
-whose signatures share a long enough prefix in some tree are candidates; the
-prefix is shortened from its full length until a pair at the threshold meets
-in some tree with the target probability. Candidate groups are then compared
+Documents whose min-hash signatures agree in a whole band are candidates. All
+bands have the same length, the longest with which a pair at the threshold
+agrees in some band with the target probability. Candidate groups are then compared
 exactly, text by text. Documents with the same n-grams are compared once, and
 large groups are compared in blocks that spread over tasks and report counts,
 never a row per pair.
@@ -22,17 +21,17 @@ from quarry.llm.text import NO_ID, SEPARATORS, id_or_lowest, stage
 from quarry.operators.graph import connected_components
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
-TREES, FULL_PREFIX = 16, 8
+BANDS, LONGEST_BAND = 16, 8
 BLOCK_DOCS, BLOCK_CHARS = 400, 4_000_000  # texts of a group that are compared in one step
 
 TO_BLANKS = bytes(32 if chr(c) in SEPARATORS else c for c in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_length(similarity: float, recall: float) -> int:
-    """Longest prefix with which a pair of this similarity meets in some tree with probability ``recall``."""
-    length = FULL_PREFIX
-    while length > 1 and 1 - (1 - similarity ** length) ** TREES < recall:
+def band_length(similarity: float, recall: float) -> int:
+    """Longest band with which a pair of this similarity agrees in one of them with probability ``recall``."""
+    length = LONGEST_BAND
+    while length > 1 and 1 - (1 - similarity ** length) ** BANDS < recall:
         length -= 1
     return length
 
@@ -51,15 +50,15 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def prefixes(runs: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the first ``length`` min-hashes in each tree."""
-    factors = np.random.default_rng(5).integers(1, 1 << 63, TREES * length, np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.full(TREES * length, (1 << 64) - 1, np.uint64)
+def bands(runs: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` min-hashes in each band."""
+    factors = np.random.default_rng(5).integers(1, 1 << 63, BANDS * length, np.uint64) * np.uint64(2) + np.uint64(1)
+    least = np.full(BANDS * length, (1 << 64) - 1, np.uint64)
     for start in range(0, len(runs), 1024):
         part = runs[start:start + 1024, None] * factors
         least = np.minimum(least, (part ^ part >> np.uint64(32)).min(0))
-    folded = np.zeros(TREES, np.uint64)
-    for column in least.reshape(TREES, length).T:
+    folded = np.zeros(BANDS, np.uint64)
+    for column in least.reshape(BANDS, length).T:
         folded = (folded ^ column) * MIX
         folded ^= folded >> np.uint64(31)
     return folded.view(np.int64)
@@ -119,27 +118,27 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
     null, empty and wordless texts are copies of one another. A pair at the
     threshold is found with probability ``recall``, closer ones more surely.
     """
-    length = prefix_length(similarity, recall)
+    length = band_length(similarity, recall)
 
     def sketch(frames):
         for frame in frames:
             runs = [shingles(t, words) for t in frame["text"]]
             yield frame[["owner", "text_key", "chars"]].assign(
                 key=[hashlib.blake2b(r.tobytes(), digest_size=16).digest() for r in runs],
-                prefixes=[prefixes(r, length) if len(r) else None for r in runs])
+                bands=[bands(r, length) if len(r) else None for r in runs])
 
     texts = docs.select(id_or_lowest().alias("owner"), F.xxhash64("text").alias("text_key"),
                         F.coalesce("text", F.lit("")).alias("text"))
     rows = stage(texts.withColumn("chars", F.length("text")).mapInPandas(
-        sketch, "owner long, text_key long, chars long, key binary, prefixes array<long>"))
+        sketch, "owner long, text_key long, chars long, key binary, bands array<long>"))
     classes = stage(rows.groupBy("key").agg(
         F.min(F.struct("owner", "text_key", "chars")).alias("one"), F.count("*").alias("n_copies"),
-        F.min("prefixes").alias("prefixes")))
+        F.min("bands").alias("bands")))
 
-    # Every member of a trie node is tied to the node's smallest key.
-    members = classes.select("key", F.posexplode("prefixes").alias("tree", "prefix"))
-    nodes = members.groupBy("tree", "prefix").agg(F.min("key").alias("root"), F.max("key").alias("last"))
-    ties = members.join(nodes.where("root < last"), ["tree", "prefix"]).where("key > root").select(
+    # Every member of a bucket is tied to the bucket's smallest key.
+    members = classes.select("key", F.posexplode("bands").alias("band", "bucket"))
+    buckets = members.groupBy("band", "bucket").agg(F.min("key").alias("root"), F.max("key").alias("last"))
+    ties = members.join(buckets.where("root < last"), ["band", "bucket"]).where("key > root").select(
         F.col("root").alias("src"), F.col("key").alias("dst"))
     groups = stage(connected_components(ties).select(F.col("vertex").alias("key"), F.col("component").alias("grp")))
 
