@@ -142,7 +142,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, shards: int = 16, block_wor
 
     placed = sized.join(starts, sized.source.eqNullSafe(starts.source) & (sized.bucket == starts.bucket)).select(
         sized["*"], "bucket_start", "source_size", "target", "ends")
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(
+    # Unsigned as for the buckets, so that the order is the same for any number of them.
+    inside = Window.partitionBy("source", "bucket").orderBy(
+        F.shiftrightunsigned("draw", 11), "draw", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("start", F.col("bucket_start") + F.sum("size").over(inside) - F.col("size"))
 

@@ -189,6 +189,18 @@ def test_quotas_are_exact(spark):
     assert per_shard.sum() == 104 and per_shard.max() - per_shard.min() <= 1
 
 
+def test_mix_takes_the_same_documents_for_any_number_of_buckets(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "one two three", "ab"[i % 2]) for i in range(400)],
+                                 "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    taken = []
+    for rows_each in (1000, 200, 30):
+        monkeypatch.setattr(mixing, "BUCKET_ROWS", rows_each)
+        taken.append({(r.doc_id, tuple(r.copies)) for r in mixing.mix_sources(docs, weights, block_words=10).collect()})
+    assert taken[0] == taken[1] == taken[2]
+    assert 0 < sum(not copies for _, copies in taken[0]) < 200
+
+
 def test_similar_documents(docs, rows):
     def runs(text):
         w = word_list(text)
