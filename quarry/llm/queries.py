@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, exact_duplicates, licenses, line_duplicates, mixing, near_duplicates,
+from quarry.llm import (decontamination, exact_duplicates, licenses, line_duplicates, main_text, mixing, near_duplicates,
                         personal_data, quality, token_counts, token_files)
 from quarry.session import ensure_checkpoint_dir, table
 
@@ -101,3 +101,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.filter(
         "spans", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    return main_text.main_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
