@@ -30,6 +30,7 @@ LEAST_LETTERS, LEAST_COUNT = 7, 2
 COMMON = 10  # a form occurs at least this many times as often as its variant
 CELL_WORDS, BLOCK_WORDS = 2_000, 8_000
 STEP_WORDS = 512  # words that are looked up at once
+STEP_CHARS = 2_000_000  # characters whose words are counted at once
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
@@ -43,7 +44,7 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
 
     def count(frames):
         for frame in frames:
-            for a, b in batches(frame["text"]):
+            for a, b in batches(frame["text"], STEP_CHARS):
                 # In Latin-1 every character is one byte; those that it lacks are no letters here.
                 text = "\n".join(frame["text"].iloc[a:b]).encode("latin-1", "replace").translate(LOWER)
                 found = Counter(letters.findall(text))
