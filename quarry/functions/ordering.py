@@ -55,3 +55,33 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(out_col, F.sum(value_col).over(within) + F.col("_offset"))
             .drop("_range", "_offset"))
+
+
+def earlier_totals(df: DataFrame, key: str, moment: str, value: str,
+                   n_ranges: int | None = None) -> DataFrame:
+    """(key, moment, total, n): sum and number of ``value`` over the key's rows before each moment.
+
+    Rows of the same moment do not count for each other. One row per distinct
+    (key, moment); total is null and n is 0 where nothing came before. A busy key is
+    spread over tasks: each range of the (key, moment) order sums its own rows, and only the first
+    key of a range can have rows in earlier ones.
+    """
+    if n_ranges is None:
+        n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    moments = df.groupBy(key, moment).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
+    ranged = cut_lineage(moments.repartitionByRange(n_ranges, key, moment)
+                         .withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_range", key).agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n"))
+               .select("_range", key, F.sum("_total").over(before).alias("_carried"),
+                       F.sum("_n").over(before).alias("_n_carried"))
+               .where(F.col("_n_carried").isNotNull()))  # at most one row per range
+    within = Window.partitionBy("_range", key).orderBy(moment).rowsBetween(Window.unboundedPreceding, -1)
+    own, own_n = F.sum("_total").over(within), F.sum("_n").over(within)
+    zero = F.lit(0).cast("long")
+    return (ranged.withColumns({"_own": own, "_own_n": own_n})
+            .join(F.broadcast(carried), ["_range", key], "left")
+            .select(key, moment,
+                    F.when(F.coalesce("_own", "_carried").isNotNull(),
+                           F.coalesce("_own", F.lit(0.0)) + F.coalesce("_carried", F.lit(0.0))).alias("total"),
+                    (F.coalesce("_own_n", zero) + F.coalesce("_n_carried", zero)).alias("n")))

@@ -13,8 +13,9 @@ edges of a batch of roots and checkpoints only its vertices and sums.
   the deepest level back to the root with one join per level. All-roots
   betweenness works on dense long ids (assigned in id order) and runs the
   roots in batches sized so the (root, vertex) state stays under a budget.
-- Connected components use the alternating large-star / small-star rounds
-  of Kiveris et al., which need O(log^2 n) rounds on any graph.
+- Connected components contract the graph: every vertex joins the neighbour
+  that ranks first in a random order, new in each round, so even a long path is gone after
+  O(log n) rounds, and every round has fewer edges than the one before.
 - Label propagation is synchronous: each round counts neighbour labels with
   one aggregate and keeps the most common, ties to the smallest label.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import dense_rank_index
-from quarry.session import cut_lineage
+from quarry.session import Scratch, cut_lineage
 
 # Betweenness scores are compared after rounding to this many places.
 SCORE_PLACES = 9
@@ -233,39 +234,34 @@ def remove_edges(edges: DataFrame, cut: DataFrame) -> DataFrame:
     return edges.join(cut.select("src", "dst"), ["src", "dst"], "left_anti")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = symmetrize(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    # With stored minima the join reads two plain tables, so Spark can split the edges of a centre.
-    mins = cut_lineage(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
-    out = sym.join(mins, "u").where(F.col("v") > F.col("u")).select("v", "m")
-    return canonical_edges(out.select(F.col("v").alias("src"), F.col("m").alias("dst")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    sym = symmetrize(edges).select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    lower = sym.where(F.col("v") < F.col("u"))
-    mins = cut_lineage(lower.groupBy("u").agg(F.min("v").alias("m")))
-    moved = lower.join(mins, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    own = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return canonical_edges(moved.unionByName(own))
-
-
 def connected_components(edges: DataFrame, vertex_set: DataFrame | None = None) -> DataFrame:
     """(vertex, component): component = smallest vertex id connected to it.
 
     ``vertex_set`` (one column ``vertex``) adds vertices that may have no
     edge left; each such vertex is its own component.
     """
-    current = cut_lineage(canonical_edges(edges))
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = (nxt.join(current, ["src", "dst"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
-        current = nxt
-        if changed == 0:
-            break
-    labels = (symmetrize(current).groupBy(F.col("src").alias("vertex"))
-              .agg(F.least(F.min("dst"), F.col("vertex")).alias("component")))
+    with Scratch(edges.sparkSession) as scratch:
+        current = scratch.store(canonical_edges(edges))
+        steps = []
+        while True:
+            rank = lambda v: F.struct(F.xxhash64(F.lit(len(steps)), v).alias("rank"), F.col(v).alias("to"))
+            # Stored steps join as plain tables, so Spark can split the edges of a hub.
+            step, seen = scratch.measure(
+                symmetrize(current).groupBy("src").agg(F.least(F.min(rank("dst")), rank("src")).alias("least"))
+                .select(F.col("src").alias("vertex"), "least.to"), F.count("*").alias("n"))
+            steps.append(step)
+            if not seen["n"]:
+                break
+            src, dst = (step.withColumnsRenamed({"vertex": end, "to": f"{end}_to"}) for end in ("src", "dst"))
+            current = scratch.store(canonical_edges(current.join(src, "src").join(dst, "dst").select(
+                F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))))
+        roots = steps.pop()
+        while steps:
+            further = roots.select(F.col("vertex").alias("to"), F.col("to").alias("root"))
+            roots = scratch.store(steps.pop().join(further, "to", "left").select(
+                "vertex", F.coalesce("root", "to").alias("to")))
+        names = scratch.store(roots.groupBy("to").agg(F.min("vertex").alias("component")))
+        labels = cut_lineage(roots.join(names, "to").select("vertex", "component"))
     if vertex_set is not None:
         labels = (vertex_set.select("vertex").distinct()
                   .join(labels, "vertex", "left")

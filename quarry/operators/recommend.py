@@ -21,9 +21,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.ordering import earlier_totals
+
 # Cold-start answers and blend constants of the two recommenders.
 CF_BOTH_NEW = 3.0
 CF_ZERO_WEIGHT = 0.5
@@ -40,6 +42,12 @@ DEFAULT_STARS = 2.5
 DEFAULT_COUNT = 10.0
 FEATURES = ["user_stars", "user_review_count", "business_stars", "business_review_count"]
 MODEL_SEED = 42
+# Recommendations: co-raters of two neighbours, rated neighbours of a candidate, list length.
+MIN_CO_RATERS = 5
+MIN_NEIGHBOURS = 3
+N_RECOMMENDED = 10
+NOISE = 1e-9  # squares and weights up to this count as zero there
+USER_BLOCK = 500  # a user's ratings are paired in blocks of about this many
 # Co-rating sums smaller than this count as zero (rounding noise of centring).
 ZERO_TOLERANCE = 1e-12
 
@@ -285,3 +293,71 @@ def rmse(pred: DataFrame, truth: DataFrame) -> DataFrame:
     joined = pred.join(truth.where(F.col("truth").isNotNull()), ["user_id", "business_id"])
     return joined.agg(F.count(F.lit(1)).alias("n"),
                       F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("truth"), 2))).alias("rmse"))
+
+
+def co_rated_weights(train: DataFrame, min_common: int = MIN_CO_RATERS) -> DataFrame:
+    """(business_1, business_2, weight) for businesses that at least ``min_common`` users rated both.
+
+    Both orders of a pair are listed; weights up to ``NOISE`` are left out. The
+    pairs come from the users' own ratings, so businesses without common raters never
+    meet. The ratings of a very active user are paired block by block in different tasks.
+    """
+    stats = business_stats(train).where(F.col("n") >= min_common)
+    blocks = train.groupBy("user_id").agg(F.ceil(F.count("*") / USER_BLOCK).alias("blocks"))
+    rated = (train.join(stats, "business_id").join(blocks, "user_id")
+             .select("user_id", "business_id", "mean", (F.col("rating") - F.col("mean")).alias("c"), "blocks"))
+    one = rated.select("user_id", F.pmod(F.xxhash64("business_id"), "blocks").alias("block"),
+                       F.col("business_id").alias("business_1"), F.col("c").alias("c_1"), F.col("mean").alias("mean_1"))
+    two = rated.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                       F.col("business_id").alias("business_2"), F.col("c").alias("c_2"), F.col("mean").alias("mean_2"))
+    sums = (one.join(two, ["user_id", "block"]).where("business_1 < business_2")
+            .groupBy("business_1", "business_2").agg(
+                F.count("*").alias("n_common"), F.sum(F.col("c_1") * F.col("c_2")).alias("num"),
+                F.sum(F.col("c_1") * F.col("c_1")).alias("den_1"), F.sum(F.col("c_2") * F.col("c_2")).alias("den_2"),
+                F.max("mean_1").alias("mean_1"), F.max("mean_2").alias("mean_2"))
+            .where(F.col("n_common") >= min_common))
+    pearson = F.when((F.col("den_1") > NOISE) & (F.col("den_2") > NOISE),
+                     F.col("num") / F.sqrt(F.col("den_1") * F.col("den_2")))
+    weight = F.least(F.lit(1.0), F.coalesce(pearson, F.lit(1.0) - F.abs(F.col("mean_1") - F.col("mean_2")) / 2))
+    found = sums.select("business_1", "business_2", weight.alias("weight")).where(F.col("weight") > NOISE)
+    both = F.array(F.struct("business_1", "business_2"), F.struct(
+        F.col("business_2").alias("business_1"), F.col("business_1").alias("business_2")))
+    return found.select(F.explode(both).alias("pair"), "weight").select("pair.*", "weight")
+
+
+def recommend_businesses(train: DataFrame, seen: DataFrame, weights: DataFrame, k: int = N_RECOMMENDED,
+                         min_neighbours: int = MIN_NEIGHBOURS) -> DataFrame:
+    """(user_id, rank, business_id, prediction, n_neighbours): each user's ``k`` best new businesses.
+
+    ``seen`` lists (user_id, business_id) pairs that are not new; ``weights`` is that
+    of :func:`co_rated_weights`. A candidate needs ``min_neighbours`` neighbours that the user rated.
+    """
+    w = weights.select(F.col("business_1").alias("neighbour"), F.col("business_2").alias("business_id"), "weight")
+    scored = (train.select("user_id", F.col("business_id").alias("neighbour"), "rating").join(w, "neighbour")
+              .groupBy("user_id", "business_id").agg(
+                  (F.sum(F.col("rating") * F.col("weight")) / F.sum("weight")).alias("prediction"),
+                  F.count("*").alias("n_neighbours"))
+              .where(F.col("n_neighbours") >= min_neighbours)
+              .join(seen.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti"))
+    best = Window.partitionBy("user_id").orderBy(
+        F.desc(F.round("prediction", 9)), F.desc("n_neighbours"), "business_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "business_id", "prediction", "n_neighbours"))
+
+
+def history_features(reviews: DataFrame) -> DataFrame:
+    """Each review's four features as they stood just before it was written, and its stars as ``label``.
+
+    ``reviews`` has distinct (review_id, user_id, business_id, review_date, stars). Means
+    and numbers run over strictly earlier reviews of the same user and of the same business; without any, the
+    defaults of an unknown profile stand in.
+    """
+    out = reviews
+    for side in ("user", "business"):
+        before = earlier_totals(reviews, f"{side}_id", "review_date", "stars")
+        out = out.join(before.select(
+            f"{side}_id", "review_date",
+            F.when(F.col("n") > 0, F.col("total") / F.col("n")).otherwise(DEFAULT_STARS).alias(f"{side}_stars"),
+            F.when(F.col("n") > 0, F.col("n")).otherwise(int(DEFAULT_COUNT)).alias(f"{side}_review_count")),
+            [f"{side}_id", "review_date"])
+    return out.select("review_id", "review_date", *FEATURES, F.col("stars").alias("label"))

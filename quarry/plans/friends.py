@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import communities
 from quarry.operators import graph as gr
 from quarry.session import cut_lineage
 from quarry.sources import sinks
@@ -137,3 +138,15 @@ def community_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components as sorted member lists in report order."""
     comps = gr.connected_components(_edges(spark, data_dir))
     return gr.community_lists(comps, "component")
+
+
+def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of high modularity, and the modularity of the whole partition."""
+    return communities.modularity_communities(load_friend_edges(spark, data_dir))
+
+
+def run_modularity_communities(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write one line of quoted ids per community; return their number and the modularity."""
+    members = cut_lineage(modularity_communities(spark, data_dir))
+    sinks.write_communities(members.drop("q"), out_dir)
+    return members.agg(F.count_distinct("community").alias("communities"), F.max("q").alias("q")).first().asDict()

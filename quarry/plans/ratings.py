@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from quarry.operators import recommend as rc
 from quarry.session import cut_lineage
 from quarry.sources import sinks
-from quarry.sources.tables import (load_business_profiles, load_ratings, load_requests,
-                                   load_user_profiles, request_truth)
+from quarry.sources.tables import (distinct_reviews, load_business_profiles, load_ratings, load_requests,
+                                   load_reviews, load_user_profiles, request_truth, valid_stars)
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -284,3 +284,46 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in scored[1:]:
         out = out.unionByName(part)
     return out
+
+
+# -------------------------------------------------- recommendations, history
+
+def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten businesses new to each user, by predicted rating."""
+    train = cut_lineage(training(spark, data_dir))
+    seen = load_reviews(spark, _path(data_dir, "reviews")).select("user_id", "business_id").distinct()
+    return rc.recommend_businesses(train, seen, cut_lineage(rc.co_rated_weights(train)))
+
+
+def _reviews_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = load_reviews(spark, _path(data_dir, "reviews")).where(valid_stars(F.col("stars")))
+    return rc.history_features(cut_lineage(distinct_reviews(
+        reviews.select("review_id", "user_id", "business_id", "review_date", "stars"))))
+
+
+def point_in_time_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating history of every review's user and business as it stood just before the review."""
+    return _reviews_with_history(spark, data_dir).drop("review_date")
+
+
+def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars and prediction of the latest year's reviews, by trees trained on all earlier ones."""
+    reviews = cut_lineage(_reviews_with_history(spark, data_dir))
+    cutoff = F.lit(reviews.agg(F.date_trunc("year", F.max("review_date"))).first()[0]).cast("timestamp_ntz")
+    # The trees sample rows for their split points: a fixed layout keeps them the same from run to run.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    past = reviews.where(F.col("review_date") < cutoff).repartition(parts, "review_id").sortWithinPartitions("review_id")
+    latest = reviews.where(F.col("review_date") >= cutoff)
+    if past.isEmpty():
+        return latest.limit(0).select("review_id", F.col("label").alias("stars"), F.col("label").alias("prediction"))
+    model = rc.fit_rating_model(past, label="label")
+    return rc.model_predict(model, latest).select("review_id", F.col("label").alias("stars"), "prediction")
+
+
+def run_rating_backtest(spark: SparkSession, data_dir: str) -> dict:
+    """Number of predicted reviews, their RMSE, and the RMSE of the mean stars of the earlier reviews."""
+    scored = cut_lineage(rating_backtest(spark, data_dir))
+    past = _reviews_with_history(spark, data_dir).join(scored, "review_id", "left_anti").agg(F.avg("label")).first()[0]
+    error = lambda p: F.sqrt(F.avg(F.pow(p - F.col("stars"), 2)))
+    return scored.agg(F.count("*").alias("n"), error(F.col("prediction")).alias("rmse"),
+                      error(F.lit(past)).alias("mean_rmse")).first().asDict()

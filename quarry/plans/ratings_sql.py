@@ -153,3 +153,40 @@ SELECT cf.user_id, cf.business_id, CAST(cf.prediction AS DOUBLE) AS cf,
 FROM cf LEFT JOIN business_profiles bp USING (business_id)
 LEFT JOIN ustats u USING (user_id) LEFT JOIN bstats b USING (business_id)
 """
+
+_HISTORY = """
+WITH r AS (SELECT DISTINCT review_id, user_id, business_id, review_date, stars FROM reviews WHERE stars BETWEEN 1 AND 5)
+"""
+
+POINT_IN_TIME_RATING_FEATURES = _HISTORY + """
+SELECT review_id, coalesce(avg(stars) OVER u, 2.5) AS user_stars,
+       CASE WHEN count(*) OVER u = 0 THEN 10 ELSE count(*) OVER u END AS user_review_count,
+       coalesce(avg(stars) OVER b, 2.5) AS business_stars,
+       CASE WHEN count(*) OVER b = 0 THEN 10 ELSE count(*) OVER b END AS business_review_count, stars AS label
+FROM r
+WINDOW u AS (PARTITION BY user_id ORDER BY review_date
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       b AS (PARTITION BY business_id ORDER BY review_date
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+BUSINESS_RECOMMENDATIONS = "WITH " + _BASE + """,
+c AS (SELECT t.user_id, t.business_id, t.rating, t.rating - b.mean AS c, b.mean
+      FROM train t JOIN bstats b USING (business_id)),
+sums AS (
+  SELECT x.business_id AS b1, y.business_id AS b2, sum(x.c * y.c) AS num, sum(x.c * x.c) AS d1, sum(y.c * y.c) AS d2,
+         any_value(x.mean) AS m1, any_value(y.mean) AS m2
+  FROM c x JOIN c y ON x.user_id = y.user_id AND x.business_id <> y.business_id
+  GROUP BY ALL HAVING count(*) >= 5),
+w AS (SELECT b1, b2, least(1.0, CASE WHEN d1 > 1e-9 AND d2 > 1e-9 THEN num / sqrt(d1 * d2)
+                                     ELSE 1 - abs(m1 - m2) / 2 END) AS w FROM sums),
+found AS (
+  SELECT c.user_id, w.b2 AS business_id, sum(c.rating * w.w) / sum(w.w) AS prediction, count(*) AS n_neighbours
+  FROM c JOIN w ON w.b1 = c.business_id AND w.w > 1e-9
+  WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.user_id = c.user_id AND r.business_id = w.b2)
+  GROUP BY ALL HAVING count(*) >= 3)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
+         ORDER BY round(prediction, 9) DESC, n_neighbours DESC, business_id) AS INTEGER) AS rank,
+       business_id, prediction, n_neighbours
+FROM found QUALIFY rank <= 10
+"""

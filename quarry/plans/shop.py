@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as it
+from quarry.operators import rules
 from quarry.session import cut_lineage
 from quarry.sources import sinks
-from quarry.sources.tables import load_purchases, load_reviews
+from quarry.sources.tables import PURCHASES_SCHEMA, customer_number, load_purchases, load_reviews, read_table
 
 MORE_THAN = 5
 N_SHARDS = 4
@@ -158,3 +159,25 @@ def run_basket_itemsets_report(spark: SparkSession, data_dir: str, out_dir: str)
     sinks.write_itemsets(candidates, frequent, out_dir)
     return {"baskets": m.n_baskets, "min_support": m.min_support,
             "candidates": candidates.count(), "frequent": frequent.count()}
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product tends to join a basket that holds certain others, with confidence and lift."""
+    m = _kept(spark, data_dir)
+    frequent = cut_lineage(it.frequent_itemsets(m.baskets, m.min_support))
+    return rules.association_rules(frequent, m.n_baskets)
+
+
+def run_product_association_rules(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Write the rules as JSON lines, surest first, then by antecedent and consequent; return their number."""
+    found = cut_lineage(product_association_rules(spark, data_dir))
+    found.orderBy(F.desc("confidence"), "antecedent", "consequent").write.json(out_dir)
+    return found.count()
+
+
+def customer_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products that a customer never bought, by the rules that their purchases satisfy."""
+    lines = read_table(spark, _path(data_dir, "purchases"), PURCHASES_SCHEMA)
+    histories = cut_lineage(lines.select(customer_number(F.col("customer_id")).alias("customer_id"), "product_id")
+                            .dropna().distinct())
+    return rules.suggest(histories, cut_lineage(product_association_rules(spark, data_dir)))

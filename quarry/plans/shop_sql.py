@@ -127,3 +127,33 @@ kept AS (
   FROM reviews GROUP BY user_id HAVING count(DISTINCT business_id) >= 3),
 thr AS (SELECT greatest(8, CAST(ceil(count(*) / 100.0) AS BIGINT)) AS s FROM kept)
 """ + _ALL_FREQUENT + "SELECT items, CAST(len(items) AS INTEGER) AS size, support FROM fi"
+
+_RULES = """,
+sets AS (SELECT items, support FROM fi),
+rules AS (
+  SELECT list_filter(s.items, lambda x: x <> t.c) AS antecedent, t.c AS consequent, s.support
+  FROM sets s, unnest(s.items) AS t(c) WHERE len(s.items) > 1),
+kept_rules AS (
+  SELECT r.antecedent, r.consequent, r.support, r.support / a.support AS confidence,
+         r.support / a.support * (SELECT count(*) FROM kept) / o.support AS lift
+  FROM rules r JOIN sets a ON a.items = r.antecedent JOIN sets o ON o.items = [r.consequent]
+  WHERE 2 * r.support >= a.support)
+"""
+
+PRODUCT_ASSOCIATION_RULES = "WITH RECURSIVE " + _BASKETS + _ALL_FREQUENT + _RULES + """
+SELECT antecedent, consequent, support, confidence, lift FROM kept_rules
+"""
+
+CUSTOMER_PRODUCT_SUGGESTIONS = "WITH RECURSIVE " + _BASKETS + _ALL_FREQUENT + _RULES + """,
+histories AS (
+  SELECT regexp_replace(trim(customer_id), '^0+([0-9])', '\\1') AS customer_id, list_distinct(list(product_id)) AS products
+  FROM purchases WHERE regexp_full_match(trim(customer_id), '[0-9]+') AND product_id IS NOT NULL GROUP BY 1),
+found AS (
+  SELECT h.customer_id, r.consequent AS product_id, max(r.confidence) AS confidence
+  FROM histories h JOIN kept_rules r ON list_has_all(h.products, r.antecedent)
+  WHERE NOT list_contains(h.products, r.consequent) GROUP BY ALL)
+SELECT customer_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, product_id) AS INTEGER) AS rank,
+       product_id, confidence
+FROM found QUALIFY rank <= 5
+"""

@@ -11,8 +11,9 @@ the whole cluster.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(app_name: str = "quarry", master: str | None = None,
@@ -78,6 +79,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Scratch:
+    """Tables of a loop, written under the checkpoint folder and deleted when the ``with`` block ends.
+
+    A table read back has the size of its files. A checkpointed frame keeps the estimate of
+    the plan behind it, and over many rounds of joins these estimates multiply
+    until planning takes longer than the work. What outlives the block goes through :func:`cut_lineage`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+        self.written = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{self.written}"
+        self.written += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def measure(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+        """As ``store``, with aggregates of the rows taken in the same job."""
+        seen = Observation()
+        return self.store(df.observe(seen, *metrics)), seen.get
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
