@@ -13,6 +13,14 @@ import pyarrow.compute as pc
 
 REMEMBERED = 1_000_000
 BATCH_CHARS = 8_000_000
+JOINED, AT_ONCE = 500, 20_000  # parts that are encoded as one text, and in one call
+
+
+def _visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a visible character, of ASCII or of two-byte characters from U+00C0 on."""
+    visible = (data > 32) & (data < 127)
+    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return visible
 
 
 def _part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -23,9 +31,7 @@ def _part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     two-byte characters from U+00C0 on are looked at; other texts have longer parts.
     """
     cut = np.zeros(len(data) + 1, bool)
-    visible = (data > 32) & (data < 127)
-    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & visible[:-1]
+    cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & _visible(data)[:-1]
     cut[text_starts] = True
     return np.flatnonzero(cut[:-1])
 
@@ -50,6 +56,11 @@ class Encoder:
             and not spec.get("truncation") and not spec.get("padding")
             and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"]
                         or t["single_word"] for t in spec.get("added_tokens", [])))
+        # Byte-level tokens have one character for each byte.
+        added = {t["id"]: len(t["content"].encode()) for t in spec.get("added_tokens", [])}
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
+        self.token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self.token_bytes[list(sizes)] = list(sizes.values())
         self._forget()
 
     def _forget(self):
@@ -61,13 +72,45 @@ class Encoder:
         ends = np.cumsum([0, *map(len, found)])
         return np.fromiter(chain.from_iterable(e.ids for e in found), "<u4", ends[-1]), ends
 
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for parts of texts; many are encoded as one text, since each call has its price.
+
+        A part that begins with a blank or line feed may follow any that ends visibly. The
+        lengths of the tokens tell where the parts' ids end.
+        """
+        data = np.frombuffer(parts.buffers()[2] or b"", np.uint8)
+        edges = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset:parts.offset + len(parts) + 1]
+        first, last = data[edges[:-1]], _visible(data)[edges[1:] - 1]
+        follows = ((first == 32) | (first == 10)) & last
+        order = np.argsort(~follows, kind="stable")
+        texts, joined = parts.take(pa.array(order)), int(follows.sum())
+        ids, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for start in range(0, len(parts), AT_ONCE):
+            some = texts[start:start + AT_ONCE].to_pylist()
+            own = max(joined - start, 0)  # the first ones are joined
+            found, ends = self._encode(["".join(some[i:min(i + JOINED, own)]) for i in range(0, min(own, len(some)), JOINED)])
+            reach = np.cumsum(self.token_bytes[found])
+            wanted = np.cumsum((edges[1:] - edges[:-1])[order[start:start + min(own, len(some))]])
+            ids.append(found)
+            counts.append(np.diff(np.searchsorted(reach, wanted, side="right"), prepend=0))
+            found, ends = self._encode(some[own:])
+            ids.append(found)
+            counts.append(np.diff(ends))
+        counts = np.concatenate(counts)
+        ends = np.cumsum(np.append(0, counts))
+        # Back to the order in which the parts came.
+        place = np.argsort(order)
+        lengths = counts[place]
+        new_ends = np.cumsum(np.append(0, lengths))
+        return np.concatenate(ids)[np.repeat(ends[place] - new_ends[:-1], lengths) + np.arange(new_ends[-1])], new_ends
+
     def _learn(self, parts: pa.Array) -> np.ndarray:
         """Places of distinct parts among the remembered ones; encodes those that are new."""
         if len(self.parts) > REMEMBERED:
             self._forget()
         at = pc.index_in(parts, self.parts)
         new = parts.filter(at.is_null())
-        ids, ends = self._encode(new.to_pylist())
+        ids, ends = self._encode_parts(new)
         places = at.fill_null(-1).to_numpy().astype(np.int64)
         places[places < 0] = len(self.parts) + np.arange(len(new))
         self.parts = pa.concat_arrays([self.parts, new])

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from quarry.llm.encoding import batches, encoder
 from quarry.llm.text import NO_ID, id_or_lowest
 
-MAGIC = b"QTI2"
-BLOCK = 2048          # ids in a block
+MAGIC = b"QTI3"
+BLOCK = 512           # ids in a block
 SEGMENT = 4_000_000   # ids after which a segment is closed, at the end of a batch of documents
-SLOTS = 10            # bits of a block's prediction tables
+SLOTS = 9             # bits of a block's prediction tables
 TOTAL = 24            # bits of an id's interval
 SHARE = 22            # bits of the most that each of orders 2 and 1 may get
 
@@ -198,8 +198,10 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = 0) -
 
     Documents go in ascending ``doc_id`` order, null first; rows of one id are
     ordered by their text's hash. A null or empty text leaves only ``end_id``.
-    Needs a tokenizer of at most 65,536 ids.
+    A tokenizer of more than 65,536 ids raises ``ValueError`` before anything is written.
     """
+    if max(encoder(definition).tokenizer.get_vocab().values(), default=0) >= 1 << 16:
+        raise ValueError("token files hold ids below 65,536; this tokenizer has more")
     ordered = (docs.select(id_or_lowest().alias("doc_id"),
                            F.coalesce("text", F.lit("")).alias("text"))
                .withColumn("tie", F.xxhash64("text"))
