@@ -48,7 +48,8 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
                 # In Latin-1 every character is one byte; those that it lacks are no letters here.
                 text = "\n".join(frame["text"].iloc[a:b]).encode("latin-1", "replace").translate(LOWER)
                 found = Counter(letters.findall(text))
-                yield pd.DataFrame({"word": [w.decode("latin-1") for w in found], "n": list(found.values())})
+                if found:
+                    yield pd.DataFrame({"word": [w.decode("latin-1") for w in found], "n": list(found.values())})
 
     return (docs.where("text is not null").select("text").mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
