@@ -35,6 +35,9 @@ LOAD_SEED = 553
 OVERCLUSTER = 5
 KMEANS_SEED = 7
 KMEANS_MAX_ITER = 300
+# Centres that move no further than this have settled: sums that arrive in another order differ
+# in their last digits, so a tolerance of zero might never be met.
+SETTLED = 1e-9
 
 
 def threshold(dims: int) -> float:
@@ -69,7 +72,7 @@ def kmeans(points: DataFrame, k: int, seed: int = KMEANS_SEED,
     # Left unpersisted on purpose: MLlib then caches its own vector copy of
     # the input for the iterations.
     while True:
-        model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0,
+        model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=SETTLED,
                        featuresCol="vec", predictionCol="cluster_id").fit(data)
         if model.summary.numIter < max_iter:
             break

@@ -30,9 +30,9 @@ from quarry.session import Scratch, cut_lineage
 
 # Betweenness scores are compared after rounding to this many places.
 SCORE_PLACES = 9
-# All-roots betweenness runs as many roots per batch as keep the BFS state,
-# one row per (root, reached vertex), under this many rows.
-STATE_ROW_BUDGET = 25_000_000
+# All-roots betweenness runs as many roots per batch as keep its rows under this number: a search
+# holds one for each vertex and, at most, one for each edge that it reaches.
+STATE_ROW_BUDGET = 100_000_000
 
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def edge_betweenness(edges: DataFrame, root_batch: int | None = None) -> DataFra
 
     Credits of all roots are summed per edge and halved, since every pair
     is counted from both ends. Roots run in batches of ``root_batch``, by
-    default as many as keep (root, vertex) rows within STATE_ROW_BUDGET.
+    default as many as keep the vertices and edges of their searches within STATE_ROW_BUDGET.
     """
     edges = cut_lineage(canonical_edges(edges))
     # Dense long ids in id order: every shuffled (root, vertex) row gets
@@ -188,7 +188,7 @@ def edge_betweenness(edges: DataFrame, root_batch: int | None = None) -> DataFra
         .select(F.col("s").alias("src"), F.col("d").alias("dst")))
     n = verts.count()
     if root_batch is None:
-        root_batch = max(1, STATE_ROW_BUDGET // max(n, 1))
+        root_batch = max(1, STATE_ROW_BUDGET // max(n + encoded.count(), 1))
     held = []
 
     def hold(df: DataFrame) -> DataFrame:

@@ -8,25 +8,28 @@ Every operator takes ``by``: extra key columns that split the mining into
 independent groups (months, shards). Thresholds may differ per group; pass
 them as a frame of ``by`` columns plus ``min_support``.
 
-Scale notes. Pairs are counted directly: each basket emits its item pairs
-and the counts combine map-side. Larger sets are keyed by their two rarest
-items, and each basket meets only the candidates keyed by one of its own
-item pairs, so a hot item (a carrier bag on a tenth of the lines) meets
-only candidates whose other key item is at least as common.
-Candidate generation joins (k-1)-sets on a shared (k-2)-subset. Each level is
-checkpointed, so the loop neither grows the plan nor depends on old stages.
+Scale notes. Sets are counted on bitmaps: baskets are numbered in blocks of
+``BLOCK``, every item has one bit per basket of a block, and the support of a set is the number
+of bits that its items share. A hot item (a carrier bag on a tenth of the
+lines) has as many bitmaps as any other, and work grows with the blocks, not with
+the pairs of items in every basket. The tables of a level are written, so the loop neither
+grows the plan nor depends on old stages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import dense_rank_index
-from quarry.session import broadcast_if_small, cut_lineage
+from quarry.session import Scratch, broadcast_if_small, cut_lineage
+
+BLOCK = 1024  # baskets in a block
+WORDS = [f"w{i}" for i in range(BLOCK // 64)]
 
 
 def support_threshold(n_baskets: int, floor: int = 8, divisor: int = 100) -> int:
@@ -118,69 +121,45 @@ def extend_itemsets(level: DataFrame, by: Sequence[str] = (), prune: bool = Fals
             .select(*by, "items"))
 
 
-def _basket_pairs(items: str = "items"):
-    """All pairs of a sorted item array, as two-element arrays."""
-    return F.flatten(F.transform(
-        items, lambda x, i: F.transform(F.slice(items, i + 2, F.size(items) - i - 1),
-                                        lambda y: F.array(x, y))))
+def basket_bitmaps(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., block, item, w0, w1, ...): which baskets of a block hold the item, one bit each.
+
+    Baskets of one group stand together, so a block is filled by few groups.
+    """
+    by = list(by)
+    spread = baskets.select(*by, "items")
+    if by:
+        spread = spread.repartitionByRange(*by, F.xxhash64("items")).sortWithinPartitions(*by)
+    place = F.monotonically_increasing_id()
+    lines = spread.select(*by, place.alias("place"), "items").select(
+        *by, F.floor(F.col("place") / BLOCK).alias("block"), (F.col("place") % BLOCK).cast("int").alias("bit"),
+        F.explode("items").alias("item"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
+    return lines.groupBy(*by, "block", "item").agg(*[
+        F.coalesce(F.bit_or(F.when(F.floor(F.col("bit") / 64) == i, mask)), F.lit(0).cast("long")).alias(word)
+        for i, word in enumerate(WORDS)])
 
 
-def itemset_support(baskets: DataFrame, candidates: DataFrame, by: Sequence[str] = (),
-                    item_support: DataFrame | None = None) -> DataFrame:
+def _n_baskets() -> Column:
+    """Number of baskets in a row of bitmaps."""
+    return reduce(lambda a, b: a + b, [F.bit_count(word) for word in WORDS]).cast("long")
+
+
+def itemset_support(baskets: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., items, support) for candidates found in at least one basket.
 
-    Each candidate is keyed by its two rarest items (by ``item_support`` when
-    given, else by counts computed here; a single item keys itself). Each
-    basket emits its items and its item pairs and meets only the candidates
-    keyed by one of them, so a common item pairs with few candidates; a
-    containment test finishes the count. Candidates may mix sizes.
+    The bitmaps of a candidate's items are intersected block by block and the bits
+    counted, so no basket is copied. Candidates may mix sizes.
     """
     by = list(by)
-    if item_support is None:
-        item_support = (baskets.select(*by, F.explode("items").alias("item"))
-                        .groupBy(*by, "item").agg(F.count(F.lit(1)).alias("support")))
-    exploded = candidates.select(*by, "items", F.explode("items").alias("item"))
-    ranked = (exploded.join(item_support.select(*by, "item", "support"), [*by, "item"], "left")
-              .groupBy(*by, "items")
-              .agg(F.array_sort(F.collect_list(
-                  F.struct(F.coalesce("support", F.lit(0)).alias("s"), F.col("item")))).alias("r")))
-    keyed = cut_lineage(ranked.select(*by, "items", F.array_sort(F.transform(
-        F.slice("r", 1, 2), lambda e: e["item"])).alias("key")))
-    keys = broadcast_if_small(keyed.select(*by, "key").distinct())
-    singles = baskets.select(*by, F.col("items").alias("basket"),
-                             F.explode(F.transform("items", lambda x: F.array(x))).alias("key"))
-    pairs = baskets.select(*by, F.col("items").alias("basket"),
-                           F.explode(_basket_pairs()).alias("key"))
-    # Only basket items and pairs that key some candidate go on.
-    hits = singles.unionByName(pairs).join(keys, [*by, "key"], "left_semi")
-    matched = (hits.join(broadcast_if_small(keyed), [*by, "key"], "inner")
-               .where(F.forall("items", lambda x: F.array_contains(F.col("basket"), x))))
-    return matched.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support"))
-
-
-def pair_support(baskets: DataFrame, min_support, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., items, support) for item pairs in at least ``min_support`` baskets.
-
-    Each sorted basket emits its own pairs with array functions, and the
-    counts combine map-side; no candidate list or join is needed. A pair can
-    only reach the support when both its items do, so the result equals
-    counting unions of frequent items.
-    """
-    by = list(by)
-    counts = (baskets.select(*by, F.explode(_basket_pairs()).alias("items"))
-              .groupBy(*by, "items").agg(F.count(F.lit(1)).alias("support")))
-    return (_with_threshold(counts, by, min_support)
-            .where(F.col("support") >= F.col("min_support"))
-            .drop("min_support"))
-
-
-def _trim(baskets: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Baskets reduced to the given (by..., item) rows; those with under two items go."""
-    numbered = cut_lineage(baskets.select(*by, "items").withColumn("basket", F.monotonically_increasing_id()))
-    return (numbered.select(*by, "basket", F.explode("items").alias("item"))
-            .join(broadcast_if_small(items.select(*by, "item")), [*by, "item"], "left_semi")
-            .groupBy(*by, "basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
-            .where(F.size("items") > 1).select(*by, "items"))
+    wanted = candidates.select(*by, "items").distinct()
+    parts = wanted.select(*by, "items", F.explode("items").alias("item"))
+    return (parts.join(basket_bitmaps(baskets, by), [*by, "item"])
+            .groupBy(*by, "items", "block")
+            .agg(F.count("*").alias("n"), *[F.bit_and(word).alias(word) for word in WORDS])
+            .where(F.col("n") == F.size("items"))
+            .groupBy(*by, "items").agg(F.sum(_n_baskets()).alias("support"))
+            .where(F.col("support") > 0))
 
 
 def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
@@ -188,34 +167,35 @@ def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
     """All frequent itemsets inside each ``by`` group, level by level.
 
     Returns (by..., items, size, support). Stops when a level is empty or at
-    ``max_size``. Exact: candidates of level k are unions of frequent
-    (k-1)-sets whose (k-1)-subsets are all frequent.
+    ``max_size``. Two frequent sets that differ in their last item only make a
+    candidate; its bitmap is the intersection of theirs, so a level costs one join within
+    the blocks, whatever the number of baskets in a block.
     """
     by = list(by)
-    singles = frequent_items(baskets, min_support, by)
-    singles = cut_lineage(singles)
-    item_support = singles
-    baskets = cut_lineage(_trim(baskets, singles, by))
-    level = singles.select(*by, F.array("item").alias("items"), "support")
-    levels = [level]
-    size = 1
-    while max_size is None or size < max_size:
-        if size == 1:
-            level = cut_lineage(pair_support(baskets, min_support, by))
-        else:
-            candidates = extend_itemsets(level.select(*by, "items"), by, prune=True)
-            counted = itemset_support(baskets, candidates, by, item_support=item_support)
-            level = cut_lineage(_with_threshold(counted, by, min_support)
-                                .where(F.col("support") >= F.col("min_support"))
-                                .drop("min_support"))
-        if level.isEmpty():
-            break
-        levels.append(level)
-        size += 1
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select(*by, "items", F.size("items").alias("size"), "support")
+    with Scratch(baskets.sparkSession) as scratch:
+        level = scratch.store(frequent_items(baskets, min_support, by).select(*by, F.array("item").alias("items"), "support"))
+        levels = [level]
+        singles = basket_bitmaps(baskets, by).withColumn("items", F.array("item")).drop("item")
+        sets = scratch.store(singles.join(broadcast_if_small(level.select(*by, "items")), [*by, "items"], "left_semi"))
+        while max_size is None or len(levels) < max_size:
+            size = F.size("items")
+            keyed = sets.withColumns({"prefix": F.slice("items", 1, size - 1), "last": F.element_at("items", -1)})
+            other = keyed.drop("items").withColumnsRenamed({"last": "next"} | {word: f"_{word}" for word in WORDS})
+            sets = scratch.store(
+                keyed.join(other, [*by, "block", "prefix"]).where("last < next")
+                .select(*by, "block", F.concat("items", F.array("next")).alias("items"),
+                        *[F.col(word).bitwiseAND(F.col(f"_{word}")).alias(word) for word in WORDS])
+                .where(" or ".join(f"{word} <> 0" for word in WORDS)))
+            counts = sets.groupBy(*by, "items").agg(F.sum(_n_baskets()).alias("support"))
+            level, seen = scratch.measure(
+                _with_threshold(counts, by, min_support).where(F.col("support") >= F.col("min_support"))
+                .drop("min_support"), F.count("*").alias("n"))
+            if not seen["n"]:
+                break
+            levels.append(level)
+            sets = sets.join(broadcast_if_small(level.select(*by, "items")), [*by, "items"], "left_semi")
+        return cut_lineage(reduce(DataFrame.unionByName, levels).select(
+            *by, "items", F.size("items").alias("size"), "support"))
 
 
 def fpgrowth(baskets: DataFrame, min_support: int, n_baskets: int | None = None) -> DataFrame:

@@ -39,6 +39,8 @@ THRESHOLD = 0.5
 HASH_SEED = 553
 # Larger buckets are joined in parts of about this many sets.
 BUCKET_PART = 500
+# Sets up to this size meet on pairs of members when two must be shared.
+PAIRED_SIZE = 24
 
 
 def memberships(df: DataFrame, set_col: str, member_col: str) -> DataFrame:
@@ -150,22 +152,23 @@ def jaccard(pairs: DataFrame, members: DataFrame, sizes: DataFrame | None = None
 
 
 def _prefix_rows(members: DataFrame, sizes: DataFrame, threshold: float,
-                 block: Sequence[str]) -> DataFrame:
+                 block: Sequence[str], shared: int = 1) -> DataFrame:
     """(block..., set_id, member, size) rows inside each set's prefix.
 
     Positions come from one range-partitioned global order on
     (block, set_id, member frequency, member), so a large set is numbered by
-    many tasks. Prefix length is n - ceil(t * n) + 1.
+    many tasks. Prefix length is n - ceil(t * n) + ``shared``: so many members must two
+    similar sets have in common there.
     """
     block = list(block)
     freq = members.groupBy(*block, "member").agg(F.count(F.lit(1)).alias("freq"))
     rows = members.join(freq, [*block, "member"]).join(sizes, [*block, "set_id"])
     indexed = dense_rank_index(rows, [*block, "set_id", "freq", "member"], "gpos")
     starts = indexed.groupBy(*block, "set_id").agg(F.min("gpos").alias("start"))
-    plen = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
+    plen = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + shared
     return (indexed.join(starts, [*block, "set_id"])
             .where(F.col("gpos") - F.col("start") < plen)
-            .select(*block, "set_id", "member", "size"))
+            .select(*block, "set_id", "member", "size", "gpos"))
 
 
 def prefix_candidates(members: DataFrame, threshold: float = THRESHOLD,
@@ -189,12 +192,44 @@ def prefix_candidates(members: DataFrame, threshold: float = THRESHOLD,
             .distinct())
 
 
-def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every (id_1 < id_2, n_common, n_union, similarity) with Jaccard >= threshold."""
+def paired_candidates(members: DataFrame, sizes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """As :func:`prefix_candidates`, for sets of which similar ones share two members or more.
+
+    A prefix longer by one holds two of the shared members, so sets meet on pairs of
+    members, which far fewer sets have in common than single ones. Large sets have too many pairs; where
+    one of two is larger than ``PAIRED_SIZE``, they meet on single members.
+    """
+    prefix = cut_lineage(_prefix_rows(members, sizes.where(F.col("size") <= PAIRED_SIZE), threshold, [], shared=2))
+    # At most half of PAIRED_SIZE members and two, in the global order of rarity.
+    firsts = prefix.groupBy("set_id", "size").agg(F.array_sort(F.collect_list("member")).alias("first"))
+    pairs = F.flatten(F.transform("first", lambda x, i: F.transform(
+        F.slice("first", i + 2, F.size("first")), lambda y: F.struct(x.alias("one"), y.alias("two")))))
+    keyed = cut_lineage(firsts.select("set_id", "size", F.explode(pairs).alias("key")).select("set_id", "size", "key.*"))
+    small = _alike_in_size(keyed, ["one", "two"], threshold)
+    large = sizes.where(F.col("size") >= PAIRED_SIZE * threshold)
+    single = cut_lineage(_prefix_rows(members, large, threshold, []))
+    mixed = _alike_in_size(single, ["member"], threshold).where(F.greatest("size_1", "size_2") > PAIRED_SIZE)
+    return small.unionByName(mixed).select("id_1", "id_2").distinct()
+
+
+def _alike_in_size(rows: DataFrame, key: list[str], threshold: float) -> DataFrame:
+    """(id_1 < id_2, size_1, size_2) of sets that share a key and are within the threshold in size."""
+    one, two = (rows.select(*key, F.col("set_id").alias(f"id_{i}"), F.col("size").alias(f"size_{i}")) for i in (1, 2))
+    return one.join(two, key).drop(*key).where(
+        (F.col("id_1") < F.col("id_2")) & (F.least("size_1", "size_2") >= F.greatest("size_1", "size_2") * threshold))
+
+
+def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared: int = 1) -> DataFrame:
+    """Every (id_1 < id_2, n_common, n_union, similarity) with Jaccard >= threshold.
+
+    ``shared=2`` says that all sets are large enough for similar ones to share two
+    members, which makes the search cheaper.
+    """
     members = cut_lineage(members.select("set_id", "member"))
     sizes = set_sizes(members)
-    cands = cut_lineage(prefix_candidates(members, threshold, sizes=sizes))
-    return jaccard(cands, members, sizes).where(F.col("similarity") >= F.lit(threshold))
+    found = (paired_candidates(members, cut_lineage(sizes), threshold) if shared > 1
+             else prefix_candidates(members, threshold, sizes=sizes))
+    return jaccard(cut_lineage(found), members, sizes).where(F.col("similarity") >= F.lit(threshold))
 
 
 @dataclass

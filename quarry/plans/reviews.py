@@ -210,7 +210,8 @@ def same_name_listing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of active users linked by exact Jaccard >= 0.5."""
-    links = sim.exact_similar_pairs(user_members(spark, data_dir))
+    # Users with five businesses or more that are half alike have at least four in common.
+    links = sim.exact_similar_pairs(user_members(spark, data_dir), shared=2)
     edges = cut_lineage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
     comps = cut_lineage(gr.connected_components(edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

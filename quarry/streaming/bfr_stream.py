@@ -3,9 +3,8 @@
 Each micro-batch of arriving points is one load of :mod:`quarry.operators.bfr`.
 Until more than ``overcluster * k`` points have arrived they are buffered;
 the first batch that passes that mark seeds the main clusters from the
-buffer. A point_id delivered again is ignored: the stream drops duplicate
-ids with Spark's streaming deduplication, whose state store looks up only
-the ids of each batch and is restored from the query checkpoint.
+buffer. A point_id delivered again is ignored: each batch is joined to the ids in the
+saved memberships, so no ids are held in memory between batches.
 
 State lives in ``state_dir``. Memberships are appended once per round
 under ``members/r=<round>`` and never rewritten. Each committed batch has a
@@ -19,6 +18,8 @@ committed version. ``state_dir`` must be a shared folder on a cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,13 +93,8 @@ def save_state(spark: SparkSession, state: bfr.BfrState, buffer: DataFrame, stat
 
 
 def load_state(spark: SparkSession, state_dir: str, k: int, dims: int,
-               before: int | None = None,
-               with_members: bool = True) -> tuple[bfr.BfrState, DataFrame]:
-    """Newest committed state (below ``before`` if given) and its buffer.
-
-    Folding in a batch only adds memberships; ``with_members`` opens the
-    earlier ones, which only labels need.
-    """
+               before: int | None = None) -> tuple[bfr.BfrState, DataFrame]:
+    """Newest committed state (below ``before`` if given) and its buffer."""
     versions = [v for v in committed_versions(spark, state_dir) if before is None or v < before]
     if not versions:
         state = bfr.empty_state(spark, k, dims)
@@ -106,7 +102,7 @@ def load_state(spark: SparkSession, state_dir: str, k: int, dims: int,
     base = f"{state_dir}/v={versions[-1]}"
     rounds = [tuple(r) for r in spark.read.parquet(f"{base}/rounds").orderBy("round").collect()]
     log = bfr.MemberLog(spark)
-    for round_no in range(1, len(rounds) + 1 if with_members else 1):
+    for round_no in range(1, len(rounds) + 1):
         path = f"{state_dir}/members/r={round_no}"
         if _exists(spark, path):
             log.parts[round_no] = spark.read.parquet(path)
@@ -131,9 +127,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     """Fold one micro-batch into the saved state (skipped if already committed)."""
     if _exists(spark, f"{state_dir}/v={batch_id}/commit"):
         return
-    state, buffer = load_state(spark, state_dir, k, dims, before=batch_id, with_members=False)
+    state, buffer = load_state(spark, state_dir, k, dims, before=batch_id)
+    known = [frame.select("point_id") for frame in (*state.members.parts.values(), state.rs, buffer)]
     fresh = cut_lineage(batch.select("point_id", "features")
-                        .where(F.size("features") == dims).dropDuplicates(["point_id"]))
+                        .where(F.size("features") == dims).dropDuplicates(["point_id"])
+                        .join(reduce(DataFrame.unionByName, known), "point_id", "left_anti"))
     if not state.seeded:
         buffer = cut_lineage(buffer.unionByName(fresh))
         if buffer.count() > cl.OVERCLUSTER * k:
@@ -152,7 +150,7 @@ def start(stream: DataFrame, state_dir: str, checkpoint_dir: str, k: int = 10, d
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, state_dir, k, dims)
 
-    writer = (stream.dropDuplicates(["point_id"]).writeStream.foreachBatch(run)
+    writer = (stream.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -25,6 +25,8 @@ CASES = [
     (shop.subclass_itemsets, shop_sql.SUBCLASS_ITEMSETS),
     (shop.co_reviewed_businesses, shop_sql.CO_REVIEWED_BUSINESSES),
     (shop.basket_itemsets_report, shop_sql.BASKET_ITEMSETS),
+    (shop.product_association_rules, shop_sql.PRODUCT_ASSOCIATION_RULES),
+    (shop.customer_product_suggestions, shop_sql.CUSTOMER_PRODUCT_SUGGESTIONS),
     (reviews.load_ratings, reviews_sql.LOAD_RATINGS),
     (reviews.load_user_profiles, reviews_sql.LOAD_USER_PROFILES),
     (reviews.load_business_profiles, reviews_sql.LOAD_BUSINESS_PROFILES),
@@ -49,6 +51,8 @@ CASES = [
     (ratings.rating_features, ratings_sql.RATING_FEATURES),
     (ratings.pair_support, ratings_sql.PAIR_SUPPORT),
     (ratings.hybrid_blend, ratings_sql.HYBRID_BLEND),
+    (ratings.business_recommendations, ratings_sql.BUSINESS_RECOMMENDATIONS),
+    (ratings.point_in_time_rating_features, ratings_sql.POINT_IN_TIME_RATING_FEATURES),
     (friends.load_friend_edges, friends_sql.LOAD_FRIEND_EDGES),
     (friends.graph_vertices, friends_sql.GRAPH_VERTICES),
     (friends.symmetric_edges, friends_sql.SYMMETRIC_EDGES),

@@ -14,13 +14,14 @@ FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPytho
 
 JOBS = [shop.purchases, shop.large_baskets, shop.frequent_products, shop.extend_itemsets,
         shop.itemset_support, shop.monthly_itemsets, shop.son_candidates,
-        shop.itemsets_by_size, shop.basket_itemsets_report,
+        shop.itemsets_by_size, shop.basket_itemsets_report, shop.customer_product_suggestions,
         reviews.load_ratings, reviews.member_sets, reviews.lsh_candidate_pairs,
         reviews.exact_similar_business_pairs, reviews.similar_business_pairs,
         reviews.signature_similarity_estimates, reviews.lsh_recall,
         reviews.same_name_listing_overlap, reviews.similar_user_groups,
         ratings.item_pair_correlations, ratings.item_cf_predictions, ratings.baseline_rmse,
         ratings.rating_features, ratings.hybrid_blend, ratings.prediction_accuracy,
+        ratings.business_recommendations, ratings.point_in_time_rating_features,
         friends.shortest_path_dag, friends.edge_credits_from_hubs, friends.top_betweenness_edges,
         friends.graph_without_top_edge, friends.community_modularity, friends.community_lists,
         points.mahalanobis_to_clusters, points.route_points, points.label_nmi,
