@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -271,3 +271,21 @@ def itemsets_by_size(itemsets: DataFrame) -> DataFrame:
     starts = indexed.groupBy("size").agg(F.min("gidx").alias("start"))
     return (indexed.join(F.broadcast(starts), "size")
             .select("size", (F.col("gidx") - F.col("start") + 1).alias("position"), "items"))
+
+
+def frequent_sequences(days: DataFrame, min_support: int, n_histories: int) -> DataFrame:
+    """(products, length, support): items that at least ``min_support`` histories hold on ever later days.
+
+    ``days`` has (key, day, items), one row per day of a history. Sequences have two items or
+    more and may be of any length.
+    """
+    histories = days.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("day", "items"))).alias("days")).select(
+        F.transform("days", lambda d: d["items"]).alias("sequence"))
+    if min_support > n_histories:
+        return days.sparkSession.createDataFrame([], "products array<string>, length int, support long")
+    # As for FP-growth, the share lies half a history below the number that it stands for.
+    spans = PrefixSpan(minSupport=(min_support - 0.5) / n_histories, maxPatternLength=2**31 - 1)
+    found = spans.findFrequentSequentialPatterns(histories)
+    return (found.where((F.size("sequence") > 1) & F.forall("sequence", lambda day: F.size(day) == 1))
+            .select(F.flatten("sequence").alias("products"), F.size("sequence").alias("length"),
+                    F.col("freq").alias("support")))

@@ -24,7 +24,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.ordering import earlier_totals
+from quarry.functions.ordering import dense_rank_index, earlier_totals
+from quarry.session import cut_lineage
 
 # Cold-start answers and blend constants of the two recommenders.
 CF_BOTH_NEW = 3.0
@@ -361,3 +362,19 @@ def history_features(reviews: DataFrame) -> DataFrame:
             F.when(F.col("n") > 0, F.col("n")).otherwise(int(DEFAULT_COUNT)).alias(f"{side}_review_count")),
             [f"{side}_id", "review_date"])
     return out.select("review_id", "review_date", *FEATURES, F.col("stars").alias("label"))
+
+
+def popular_hits(seen: DataFrame, new: DataFrame, k: int = N_RECOMMENDED) -> DataFrame:
+    """Rows (user_id, business_id) of ``new`` that are among the ``k`` most popular businesses the user has not seen.
+
+    Popularity is the number of users in ``seen``, ties to the smaller id. A business is on a
+    user's list when fewer than ``k`` more popular ones are new to them, so the
+    lists themselves are never written out.
+    """
+    counts = seen.groupBy("business_id").agg((-F.count("*")).alias("less"))
+    places = cut_lineage(dense_rank_index(counts, ["less", "business_id"], "place").select("business_id", "place"))
+    both = (seen.select("user_id", "business_id", F.lit(1).alias("own"))
+            .unionByName(new.select("user_id", "business_id", F.lit(0).alias("own"))).join(places, "business_id"))
+    before = Window.partitionBy("user_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return (both.withColumn("known", F.coalesce(F.sum("own").over(before), F.lit(0)))
+            .where((F.col("own") == 0) & (F.col("place") - F.col("known") < k)).select("user_id", "business_id"))

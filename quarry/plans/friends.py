@@ -10,7 +10,7 @@ Every job takes the folder that holds the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import communities
@@ -18,10 +18,12 @@ from quarry.operators import graph as gr
 from quarry.session import cut_lineage
 from quarry.sources import sinks
 from quarry.sources.tables import load_friend_edges as _load_edges
+from quarry.sources.tables import load_reviews
 
 N_HUBS = 3
 N_TOP_EDGES = 10
 LP_ROUNDS = 5
+MIN_FANS, N_FAVOURITES = 3, 10
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -150,3 +152,30 @@ def run_modularity_communities(spark: SparkSession, data_dir: str, out_dir: str)
     members = cut_lineage(modularity_communities(spark, data_dir))
     sinks.write_communities(members.drop("q"), out_dir)
     return members.agg(F.count_distinct("community").alias("communities"), F.max("q").alias("q")).first().asDict()
+
+
+def edge_betweenness_in_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(component, src, dst, betweenness) of every friendship.
+
+    Shortest paths never leave a component, so the scores are those of the whole graph.
+    """
+    edges = _edges(spark, data_dir)
+    comps = gr.connected_components(edges).withColumnRenamed("vertex", "src")
+    return gr.edge_betweenness(edges).join(comps, "src").select("component", "src", "dst", "betweenness")
+
+
+def community_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten businesses that each label-propagation community reviews more than other users do."""
+    members = cut_lineage(label_propagation_communities(spark, data_dir)).withColumnRenamed("vertex", "user_id")
+    reviewed = load_reviews(spark, _path(data_dir, "reviews")).select("user_id", "business_id").distinct()
+    inside = reviewed.join(members, "user_id").groupBy("community", "business_id").agg(F.count("*").alias("n_reviewers"))
+    inside = cut_lineage(inside)
+    overall = inside.groupBy("business_id").agg(F.sum("n_reviewers").alias("n"))
+    sizes = members.groupBy("community").agg(F.count("*").alias("m"))
+    everybody = members.count()
+    lift = (F.col("n_reviewers") / F.col("m")) / (F.col("n") / everybody)
+    best = Window.partitionBy("community").orderBy(F.desc(F.round("lift", 9)), F.desc("n_reviewers"), "business_id")
+    return (inside.where(F.col("n_reviewers") >= MIN_FANS).join(overall, "business_id").join(sizes, "community")
+            .where(F.col("n_reviewers") * everybody > F.col("n") * F.col("m"))
+            .withColumn("lift", lift).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= N_FAVOURITES).select("community", "rank", "business_id", "n_reviewers", "lift"))

@@ -108,3 +108,18 @@ SELECT community, n_vertices, inner_edges, degree_sum, contribution,
        sum(contribution) OVER () AS q
 FROM scored
 """
+
+COMMUNITY_FAVOURITES = "WITH " + _EDGES + _label_rounds(5) + """,
+r AS (SELECT DISTINCT l.vertex, l.label, v.business_id FROM l5 l JOIN reviews v ON v.user_id = l.vertex),
+c AS (SELECT label AS community, business_id, count(*) AS n_reviewers FROM r GROUP BY ALL),
+o AS (SELECT business_id, count(*) AS n FROM r GROUP BY ALL),
+s AS (SELECT label AS community, count(*) AS m FROM l5 GROUP BY ALL),
+f AS (SELECT community, business_id, n_reviewers,
+             (n_reviewers / m) / (n / (SELECT count(*) FROM l5)) AS lift
+      FROM c JOIN o USING (business_id) JOIN s USING (community)
+      WHERE n_reviewers >= 3 AND n_reviewers * (SELECT count(*) FROM l5) > n * m)
+SELECT community, CAST(row_number() OVER (PARTITION BY community
+         ORDER BY round(lift, 9) DESC, n_reviewers DESC, business_id) AS INTEGER) AS rank,
+       business_id, n_reviewers, lift
+FROM f QUALIFY rank <= 10
+"""

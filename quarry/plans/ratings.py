@@ -19,7 +19,8 @@ from quarry.operators import recommend as rc
 from quarry.session import cut_lineage
 from quarry.sources import sinks
 from quarry.sources.tables import (distinct_reviews, load_business_profiles, load_ratings, load_requests,
-                                   load_reviews, load_user_profiles, request_truth, valid_stars)
+                                   load_reviews, load_user_profiles, request_truth, training_ratings,
+                                   valid_stars)
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -327,3 +328,27 @@ def run_rating_backtest(spark: SparkSession, data_dir: str) -> dict:
     error = lambda p: F.sqrt(F.avg(F.pow(p - F.col("stars"), 2)))
     return scored.agg(F.count("*").alias("n"), error(F.col("prediction")).alias("rmse"),
                       error(F.lit(past)).alias("mean_rmse")).first().asDict()
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the businesses that users took up in the latest year were recommended, or popular, before it."""
+    reviews = cut_lineage(load_reviews(spark, _path(data_dir, "reviews")).select(
+        "review_id", "user_id", "business_id", "stars", "review_date"))
+    cutoff = F.lit(reviews.agg(F.date_trunc("year", F.max("review_date"))).first()[0]).cast("timestamp_ntz")
+    past = reviews.where(F.col("review_date") < cutoff)
+    pair = ["user_id", "business_id"]
+    seen = cut_lineage(past.select(*pair).distinct())
+    new = cut_lineage(reviews.where(F.col("review_date") >= cutoff).select(*pair).distinct().join(seen, pair, "left_anti"))
+    train = cut_lineage(training_ratings(past).rows.select(*pair, "rating"))
+    listed = cut_lineage(rc.recommend_businesses(train, seen, cut_lineage(rc.co_rated_weights(train))))
+    hit = lambda found, name: found.select(*pair, F.lit(1).alias(name))
+    marked = (new.join(listed.select("user_id").distinct(), "user_id", "left_semi")
+              .join(hit(listed, "hit"), pair, "left").join(hit(rc.popular_hits(seen, new), "popular"), pair, "left"))
+    return marked.groupBy("user_id").agg(F.count("*").alias("n_new"), F.count("hit").alias("hits"),
+                                         F.count("popular").alias("popular_hits"))
+
+
+def run_recommendation_backtest(spark: SparkSession, data_dir: str) -> dict:
+    """Total hits of the recommended and of the popular lists over all users."""
+    return recommendation_backtest(spark, data_dir).agg(
+        F.sum("hits").alias("hits"), F.sum("popular_hits").alias("popular_hits")).first().asDict()

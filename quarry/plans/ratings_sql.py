@@ -170,7 +170,7 @@ WINDOW u AS (PARTITION BY user_id ORDER BY review_date
              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 """
 
-BUSINESS_RECOMMENDATIONS = "WITH " + _BASE + """,
+_RECOMMENDED = _BASE + """,
 c AS (SELECT t.user_id, t.business_id, t.rating, t.rating - b.mean AS c, b.mean
       FROM train t JOIN bstats b USING (business_id)),
 sums AS (
@@ -184,9 +184,32 @@ found AS (
   SELECT c.user_id, w.b2 AS business_id, sum(c.rating * w.w) / sum(w.w) AS prediction, count(*) AS n_neighbours
   FROM c JOIN w ON w.b1 = c.business_id AND w.w > 1e-9
   WHERE NOT EXISTS (SELECT 1 FROM reviews r WHERE r.user_id = c.user_id AND r.business_id = w.b2)
-  GROUP BY ALL HAVING count(*) >= 3)
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
-         ORDER BY round(prediction, 9) DESC, n_neighbours DESC, business_id) AS INTEGER) AS rank,
-       business_id, prediction, n_neighbours
-FROM found QUALIFY rank <= 10
+  GROUP BY ALL HAVING count(*) >= 3),
+recommended AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
+           ORDER BY round(prediction, 9) DESC, n_neighbours DESC, business_id) AS INTEGER) AS rank,
+         business_id, prediction, n_neighbours
+  FROM found QUALIFY rank <= 10)
+"""
+
+BUSINESS_RECOMMENDATIONS = "WITH " + _RECOMMENDED + "SELECT * FROM recommended"
+
+# The recommendations see the lines before the latest year only.
+RECOMMENDATION_BACKTEST = """
+WITH lines AS (SELECT * FROM main.reviews),
+cutoff AS (SELECT date_trunc('year', max(review_date)) AS day FROM lines),
+reviews AS (SELECT * FROM lines WHERE review_date < (SELECT day FROM cutoff)),
+""" + _RECOMMENDED + """,
+seen AS (SELECT DISTINCT user_id, business_id FROM reviews),
+new AS (SELECT DISTINCT user_id, business_id FROM lines WHERE review_date >= (SELECT day FROM cutoff)
+        EXCEPT SELECT * FROM seen),
+popular AS (SELECT business_id, count(*) AS n FROM seen GROUP BY ALL),
+lists AS (
+  SELECT u.user_id, p.business_id FROM (SELECT DISTINCT user_id FROM new) u, popular p
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.business_id = p.business_id)
+  QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY p.n DESC, p.business_id) <= 10)
+SELECT n.user_id, count(*) AS n_new, count(r.business_id) AS hits, count(l.business_id) AS popular_hits
+FROM new n LEFT JOIN recommended r USING (user_id, business_id) LEFT JOIN lists l USING (user_id, business_id)
+WHERE n.user_id IN (SELECT user_id FROM recommended)
+GROUP BY n.user_id
 """

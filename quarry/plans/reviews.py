@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.ordering import dense_rank_index
 from quarry.operators import graph as gr
 from quarry.operators import similarity as sim
+from quarry.operators.coincidence import coinciding_pairs
 from quarry.session import cut_lineage
 from quarry.sources import sinks
 from quarry.sources.tables import (BUSINESS_PROFILES_SCHEMA, load_business_profiles as _biz,
@@ -231,3 +232,12 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("business_id"), F.col("component").alias("group"), "group_size")
+
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Pairs of users who reviewed three businesses or more within a month of each other, as bought reviews are."""
+    visits = reviews(spark, data_dir).select(
+        F.col("user_id").alias("id"), F.col("business_id").alias("place"), F.col("review_date").alias("at"))
+    found = coinciding_pairs(cut_lineage(visits.distinct()), days)
+    return found.select(F.col("id_1").alias("user_id_1"), F.col("id_2").alias("user_id_2"),
+                        F.col("n_places").alias("n_businesses"), "share")

@@ -114,3 +114,14 @@ reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON
 grp AS (SELECT a AS business_id, least(a, min(b)) AS g FROM reach GROUP BY a)
 SELECT business_id, g AS "group", count(*) OVER (PARTITION BY g) AS group_size FROM grp
 """
+
+COORDINATED_REVIEWERS = """
+WITH v AS (SELECT DISTINCT user_id, business_id, review_date FROM reviews),
+n AS (SELECT user_id, count(DISTINCT business_id) AS n FROM v GROUP BY user_id),
+p AS (SELECT a.user_id AS user_id_1, b.user_id AS user_id_2, count(DISTINCT a.business_id) AS n_businesses
+      FROM v a JOIN v b ON a.business_id = b.business_id AND a.user_id < b.user_id
+       AND b.review_date BETWEEN a.review_date - INTERVAL 30 DAYS AND a.review_date + INTERVAL 30 DAYS
+      GROUP BY ALL HAVING count(DISTINCT a.business_id) >= 3)
+SELECT user_id_1, user_id_2, n_businesses, n_businesses / least(a.n, b.n) AS share
+FROM p JOIN n a ON a.user_id = user_id_1 JOIN n b ON b.user_id = user_id_2
+"""

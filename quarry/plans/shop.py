@@ -15,14 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import clustering
 from quarry.operators import itemsets as it
 from quarry.operators import rules
 from quarry.session import cut_lineage
 from quarry.sources import sinks
-from quarry.sources.tables import PURCHASES_SCHEMA, customer_number, load_purchases, load_reviews, read_table
+from quarry.sources.tables import PURCHASES_SCHEMA, customer_number, load_purchases, load_reviews, read_table, sale_date
 
 MORE_THAN = 5
 N_SHARDS = 4
+N_SEGMENTS = 5
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -181,3 +183,37 @@ def customer_product_suggestions(spark: SparkSession, data_dir: str) -> DataFram
     histories = cut_lineage(lines.select(customer_number(F.col("customer_id")).alias("customer_id"), "product_id")
                             .dropna().distinct())
     return rules.suggest(histories, cut_lineage(product_association_rules(spark, data_dir)))
+
+
+def product_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least a fifth of the customers buy on later days after others, in order of purchase."""
+    lines = purchases(spark, data_dir)
+    days = cut_lineage(lines.groupBy(F.col("customer_id").alias("key"), F.col("txn_date").alias("day"))
+                       .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
+    n = days.select("key").distinct().count()
+    return it.frequent_sequences(days, it.support_threshold(n, divisor=5), n)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's last purchase, shopping days and spend, and one of five segments by them; 1 spends most."""
+    lines = read_table(spark, _path(data_dir, "purchases"), PURCHASES_SCHEMA).select(
+        customer_number(F.col("customer_id")).alias("customer_id"), sale_date(F.col("txn_date")).alias("day"), "price")
+    lines = lines.where("customer_id is not null and day is not null")
+    found = lines.groupBy("customer_id").agg(
+        F.max("day").alias("last"), F.count_distinct("day").alias("n_days"), F.coalesce(F.sum("price"), F.lit(0)).alias("spend"))
+    latest = F.lit(lines.agg(F.max("day")).first()[0]).cast("date")
+    customers = cut_lineage(found.select(
+        "customer_id", F.datediff(latest, "last").cast("long").alias("recency_days"), "n_days",
+        F.col("spend").cast("long").alias("spend")))
+    logs = [F.log1p(F.greatest(c, F.lit(0))) for c in ("recency_days", "n_days", "spend")]
+    shape = customers.agg(*[f(x).alias(f"{name}{i}") for i, x in enumerate(logs)
+                            for name, f in (("mean", F.avg), ("width", F.stddev_pop))]).first()
+    scaled = [(x - shape[f"mean{i}"]) / shape[f"width{i}"] if shape[f"width{i}"] else F.lit(0.0)
+              for i, x in enumerate(logs)]
+    points = customers.select(F.col("customer_id").alias("point_id"), F.array(*scaled).alias("features"))
+    clusters = cut_lineage(clustering.kmeans(points, N_SEGMENTS).withColumnRenamed("point_id", "customer_id"))
+    joined = customers.join(clusters, "customer_id")
+    order = joined.groupBy("cluster_id").agg(F.avg("spend").alias("mean")).selectExpr(
+        "cluster_id", "cast(row_number() over (order by mean desc, cluster_id) as int) segment")  # five rows
+    return joined.join(F.broadcast(order), "cluster_id").select(
+        "customer_id", "recency_days", "n_days", "spend", "segment")

@@ -157,3 +157,21 @@ SELECT customer_id,
        product_id, confidence
 FROM found QUALIFY rank <= 5
 """
+
+PRODUCT_SEQUENCES = "WITH RECURSIVE " + _LINES + """,
+v AS (SELECT DISTINCT customer_id, txn_date, product_id FROM good),
+thr AS (SELECT greatest(8, CAST(ceil(count(DISTINCT customer_id) / 5.0) AS BIGINT)) AS s FROM v),
+-- For each customer the earliest day on which a sequence can end.
+q(products, customer_id, ended) AS (
+  SELECT [product_id], customer_id, min(txn_date) FROM v
+  WHERE product_id IN (SELECT product_id FROM v GROUP BY 1 HAVING count(DISTINCT customer_id) >= (SELECT s FROM thr))
+  GROUP BY product_id, customer_id
+  UNION ALL
+  SELECT products, customer_id, ended FROM (
+    SELECT list_append(q.products, v.product_id) AS products, q.customer_id, min(v.txn_date) AS ended
+    FROM q JOIN v ON v.customer_id = q.customer_id AND v.txn_date > q.ended
+    GROUP BY q.products, v.product_id, q.customer_id)
+  QUALIFY count(*) OVER (PARTITION BY products) >= (SELECT s FROM thr))
+SELECT products, CAST(len(products) AS INTEGER) AS length, count(*) AS support
+FROM q WHERE len(products) > 1 GROUP BY products
+"""

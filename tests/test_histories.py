@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from oracle import data_dir
 from quarry.functions.ordering import earlier_totals
 from quarry.operators import clustering, itemsets, rules, similarity
-from quarry.plans import ratings
+from quarry.plans import ratings, shop
 
 
 def test_totals_before_each_moment_with_a_busy_key(spark):
@@ -100,3 +101,17 @@ def test_kmeans_settles_on_points_with_rounding_noise(spark):
     points = [(i, [1e6 * (i % 3) + rng.random() / 3 for _ in range(2)]) for i in range(600)]
     got = clustering.kmeans(spark.createDataFrame(points, "point_id long, features array<double>"), 3, max_iter=5)
     assert got.select("cluster_id").distinct().count() == 3
+
+
+def test_segments_keep_their_laws(spark):
+    rows = shop.customer_segments(spark, data_dir("sf0.01")).collect()
+    raw = np.array([[r.recency_days, r.n_days, max(r.spend, 0)] for r in rows], float)
+    x = np.log1p(raw)
+    x = (x - x.mean(0)) / x.std(0)
+    segment = np.array([r.segment for r in rows])
+    means = np.array([x[segment == s].mean(0) for s in range(1, 6)])
+    far = ((x[:, None] - means) ** 2).sum(2)
+    own = far[np.arange(len(x)), segment - 1]
+    assert (own <= far.min(1) * (1 + 1e-6) + 1e-12).all() and own.sum() <= (x ** 2).sum() / 2
+    spend = [np.mean([r.spend for r in rows if r.segment == s]) for s in range(1, 6)]
+    assert spend == sorted(spend, reverse=True)

@@ -27,6 +27,8 @@ CASES = [
     (shop.basket_itemsets_report, shop_sql.BASKET_ITEMSETS),
     (shop.product_association_rules, shop_sql.PRODUCT_ASSOCIATION_RULES),
     (shop.customer_product_suggestions, shop_sql.CUSTOMER_PRODUCT_SUGGESTIONS),
+    (shop.product_sequences, shop_sql.PRODUCT_SEQUENCES),
+    (reviews.coordinated_reviewers, reviews_sql.COORDINATED_REVIEWERS),
     (reviews.load_ratings, reviews_sql.LOAD_RATINGS),
     (reviews.load_user_profiles, reviews_sql.LOAD_USER_PROFILES),
     (reviews.load_business_profiles, reviews_sql.LOAD_BUSINESS_PROFILES),
@@ -53,6 +55,8 @@ CASES = [
     (ratings.hybrid_blend, ratings_sql.HYBRID_BLEND),
     (ratings.business_recommendations, ratings_sql.BUSINESS_RECOMMENDATIONS),
     (ratings.point_in_time_rating_features, ratings_sql.POINT_IN_TIME_RATING_FEATURES),
+    (ratings.recommendation_backtest, ratings_sql.RECOMMENDATION_BACKTEST),
+    (friends.community_favourites, friends_sql.COMMUNITY_FAVOURITES),
     (friends.load_friend_edges, friends_sql.LOAD_FRIEND_EDGES),
     (friends.graph_vertices, friends_sql.GRAPH_VERTICES),
     (friends.symmetric_edges, friends_sql.SYMMETRIC_EDGES),
