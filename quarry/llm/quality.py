@@ -119,8 +119,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     """
     measured = stage(document_statistics(docs))
     known = labels.where("quality is not null").select(F.col("doc_id").alias("owner"), "quality")
-    rows = (measured.join(known, "owner").select("statistics", "quality", F.xxhash64("owner").alias("draw"))
-            .orderBy("draw", "quality").limit(training_rows).toPandas())
+    draw = F.shiftrightunsigned(F.xxhash64("owner"), 11) * F.lit(2.0 ** -53)
+    labelled = stage(measured.join(known, "owner").select("statistics", "quality", draw.alias("draw")))
+    # A sorted limit brings as many rows of every partition to the driver: keep the lowest hashes first,
+    # with six deviations to spare.
+    share = (training_rows + 6 * training_rows ** 0.5) / max(labelled.count(), 1)
+    rows = labelled.where(F.col("draw") < share).orderBy("draw", "quality").limit(training_rows).toPandas()
     values = np.array(rows["statistics"].tolist(), np.float32).reshape(-1, len(STATISTICS))
     trees = fit(values, rows["quality"].to_numpy(np.float64))
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (decontamination, exact_duplicates, licenses, line_duplicates, main_text, mixing, near_duplicates,
                         personal_data, quality, token_counts, token_files)
-from quarry.session import ensure_checkpoint_dir, table
+from quarry.llm.text import new_folder
+from quarry.session import table
 
 CONTEXT_TOKENS = 512  # documents above this need cutting before training
 
@@ -19,14 +19,10 @@ def _tokenizer() -> str:
     return token_counts.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the context length."""
     counts = token_counts.count_tokens(
-        table(spark, data_dir, "documents"), _tokenizer(), _new_folder(spark, "token-counts"))
+        table(spark, data_dir, "documents"), _tokenizer(), new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -36,7 +32,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_and_read_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    path = _new_folder(spark, "token-files")
+    path = new_folder(spark, "token-files")
     token_files.write_tokens(docs, _tokenizer(), path)
     return token_files.read_tokens(spark, path)
 
@@ -48,7 +44,7 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and dropped repeats of every document, with the hash of what is left."""
-    runs = line_duplicates.LineRuns(spark, _new_folder(spark, "line-runs"))
+    runs = line_duplicates.LineRuns(spark, new_folder(spark, "line-runs"))
     cleaned = line_duplicates.drop_repeated_lines(table(spark, data_dir, "documents"), runs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
@@ -63,11 +59,12 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix with source weights 1, 2, 3, repeating, takes from every document."""
+    """Words that a mix with source weights 1, 2, 3, repeating, takes from every document, and for which shards."""
     docs = table(spark, data_dir, "documents")
     mix = mixing.mix_sources(docs, mixing.cycled_weights(docs))
     return mix.select("doc_id", "size", "source_size", "target", F.aggregate(
-        "copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"))
+        "copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"),
+        F.transform("copies", lambda c: F.struct(c["shard"], c["words"])).alias("shards"))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

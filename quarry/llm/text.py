@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -37,6 +37,16 @@ def join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, same, how).drop("right_id", "right_key")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder under the shared checkpoint folder; it goes when the session ends."""
+    path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(folder.getParent())
+    system.deleteOnExit(folder)
+    return path
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -44,10 +54,6 @@ def stage(df: DataFrame) -> DataFrame:
     again, and a lost executor costs only its own tasks. The folder is new for
     each call and goes when the session ends.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "staged")
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

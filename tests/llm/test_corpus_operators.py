@@ -189,6 +189,24 @@ def test_quotas_are_exact(spark):
     assert per_shard.sum() == 104 and per_shard.max() - per_shard.min() <= 1
 
 
+def test_shards_get_the_words_of_their_blocks(spark):
+    rng = random.Random(11)
+    docs = spark.createDataFrame([(i, prose(rng, rng.randint(1, 30)), "ab"[i % 3 > 0]) for i in range(900)],
+                                 "doc_id long, text string, source string")
+    block, mix = 50, mixing.mix_sources(docs, mixing.cycled_weights(docs), shards=4, block_words=50).collect()
+    targets = {r.source: r.target for r in mix}
+    quotas = spark.createDataFrame([(s, -(-int(t) // block)) for s, t in targets.items()], "source string, blocks long")
+    for source, ends in mixing.split_quotas(quotas, 4).collect():
+        words = collections.Counter()
+        for r in mix:
+            if r.source == source:
+                for c in r.copies:
+                    words[c.shard] += c.words
+        for shard, (begin, end) in enumerate(zip([0, *ends], ends)):
+            # A document belongs to the block in which it begins.
+            assert abs(words[shard] - (min(end * block, targets[source]) - begin * block)) <= 30
+
+
 def test_mix_takes_the_same_documents_for_any_number_of_buckets(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "one two three", "ab"[i % 2]) for i in range(400)],
                                  "doc_id long, text string, source string")
