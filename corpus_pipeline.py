@@ -7,13 +7,12 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import decontamination, mixing, near_duplicates, quality
 from quarry.llm.queries import write_and_read_tokens
-from quarry.session import ensure_checkpoint_dir, table
+from quarry.llm.text import new_folder
+from quarry.session import table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; the files between stages lie in the checkpoint folder."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to ``documents``.
+
+    The files between stages lie in the checkpoint folder until the session ends. Null, empty and
+    repeated rows pass as each stage defines it.
+    """
+    folder = new_folder(spark, "corpus")
     docs = table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
