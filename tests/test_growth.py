@@ -30,6 +30,7 @@ def busy_user(spark, tmp_path_factory):
     ratings.neighbour_predictions,
     ratings.item_cf_predictions,
     ratings.cf_branch_counts,
+    ratings.hybrid_blend,
 ])
 def test_pairs_of_a_busy_user_are_not_kept(spark, busy_user, monkeypatch, job):
     folder, n_rows = busy_user
