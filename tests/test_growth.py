@@ -32,6 +32,7 @@ def busy_user(spark, tmp_path_factory):
     ratings.cf_branch_counts,
     ratings.hybrid_blend,
     ratings.prediction_accuracy,
+    ratings.hybrid_rating_predictions,
 ])
 def test_pairs_of_a_busy_user_are_not_kept(spark, busy_user, monkeypatch, job):
     folder, n_rows = busy_user
