@@ -4,31 +4,30 @@ A membership table has one row per (set_id, member); repeats do not matter.
 Every operator works on such rows, so a very large set is spread over many
 tasks instead of being one array in one task.
 
-Exact search (:func:`exact_similar_pairs`) is a prefix-filtered similarity
-join. Members are ordered globally by how many sets hold them, rarest first.
-Two sets with Jaccard >= t must share a member among the first
-``n - ceil(t * n) + 1`` members of each, so only those prefix rows are joined;
-popular members sit at the end of every set and seldom meet. Sizes must also
-be within a factor t of each other. Candidates are verified by counting
-shared members with an equi-join, never by collecting sets.
+Both searches number the sets and work in blocks of them (see
+:mod:`quarry.operators.meetings`): a block gets the members of its sets with all other
+sets that hold them, and counts what each of its sets shares with any other. Pairs that are not
+similar never become rows.
+
+Exact search (:func:`exact_similar_pairs`) looks at all sets that share a member.
 
 MinHash search (:func:`similar_pairs`) hashes each member with ``n_hashes``
 seeded linear functions ``(a * x + b) mod p`` over a 64-bit member hash,
 keeps the minimum of each per set, cuts the signature into bands and pairs
-sets that agree on a whole band. Large buckets are joined in parts, so
-that several tasks share one.
+sets that agree on a whole band.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import dense_rank_index
+from quarry.operators.meetings import Meetings, block_count, by_block
 from quarry.session import cut_lineage
 
 # Mersenne prime 2^31 - 1: modulus of the linear hash functions.
@@ -39,8 +38,8 @@ THRESHOLD = 0.5
 HASH_SEED = 553
 # Larger buckets are joined in parts of about this many sets.
 BUCKET_PART = 500
-# Sets up to this size meet on pairs of members when two must be shared.
-PAIRED_SIZE = 24
+# So many of the commonest members are compared as bits when MinHash candidates are verified.
+COMMON_MEMBERS = 5
 
 
 def memberships(df: DataFrame, set_col: str, member_col: str) -> DataFrame:
@@ -78,11 +77,11 @@ def minhash_signatures(members: DataFrame, n_hashes: int = N_HASHES,
                        seed: int = HASH_SEED) -> DataFrame:
     """(set_id, signature array<long>): the minimum of every hash over a set.
 
-    One aggregate per hash function, so the minima combine map-side and a
-    huge set costs no more shuffle than a small one. a*x stays below 2^62.
+    One aggregate per hash function. The members are brought together first: they are
+    far smaller than the minima of every task. a*x stays below 2^62.
     """
     x = member_hash(F.col("member"))
-    hashed = members.select("set_id", x.alias("x"))
+    hashed = members.select("set_id", x.alias("x")).repartition("set_id")
     mins = [F.min(F.pmod(F.lit(a) * F.col("x") + F.lit(b), F.lit(PRIME))).alias(f"h{i}")
             for i, (a, b) in enumerate(hash_coefficients(n_hashes, seed))]
     return (hashed.groupBy("set_id").agg(*mins)
@@ -151,94 +150,88 @@ def jaccard(pairs: DataFrame, members: DataFrame, sizes: DataFrame | None = None
                         F.try_divide(F.col("n_common"), union).alias("similarity"))
 
 
-def _prefix_rows(members: DataFrame, sizes: DataFrame, threshold: float,
-                 block: Sequence[str], shared: int = 1) -> DataFrame:
-    """(block..., set_id, member, size) rows inside each set's prefix.
+@dataclass
+class _Kinds:
+    """Kinds of sets, by size and by which of the commonest members they hold; tasks get a copy."""
 
-    Positions come from one range-partitioned global order on
-    (block, set_id, member frequency, member), so a large set is numbered by
-    many tasks. Prefix length is n - ceil(t * n) + ``shared``: so many members must two
-    similar sets have in common there.
-    """
-    block = list(block)
-    freq = members.groupBy(*block, "member").agg(F.count(F.lit(1)).alias("freq"))
-    rows = members.join(freq, [*block, "member"]).join(sizes, [*block, "set_id"])
-    indexed = dense_rank_index(rows, [*block, "set_id", "freq", "member"], "gpos")
-    starts = indexed.groupBy(*block, "set_id").agg(F.min("gpos").alias("start"))
-    plen = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + shared
-    return (indexed.join(starts, [*block, "set_id"])
-            .where(F.col("gpos") - F.col("start") < plen)
-            .select(*block, "set_id", "member", "size", "gpos"))
-
-
-def prefix_candidates(members: DataFrame, threshold: float = THRESHOLD,
-                      block: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
-    """Distinct (block..., id_1 < id_2) pairs that may reach ``threshold``.
-
-    Complete: every pair with Jaccard >= threshold in the same block is here.
-    """
-    block = list(block)
-    if sizes is None:
-        sizes = members.groupBy(*block, "set_id").agg(F.count(F.lit(1)).alias("size"))
-    prefix = cut_lineage(_prefix_rows(members, sizes, threshold, block))
-    left, right = prefix.alias("l"), prefix.alias("r")
-    cond = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in [*block, "member"]]
-    cond += [F.col("l.set_id") < F.col("r.set_id"),
-             F.col("r.size") >= F.col("l.size") * F.lit(threshold),
-             F.col("l.size") >= F.col("r.size") * F.lit(threshold)]
-    return (left.join(right, cond)
-            .select(*[F.col(f"l.{c}").alias(c) for c in block],
-                    F.col("l.set_id").alias("id_1"), F.col("r.set_id").alias("id_2"))
-            .distinct())
+    first: np.ndarray      # first number of each kind; sets are numbered kind by kind
+    size: np.ndarray       # members of a set of that kind
+    common: np.ndarray     # which of the commonest members it holds, one bit each
 
+    def shared(self, one: int, two: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Members in common and in total, given how many others than the commonest are shared."""
+        a, b = (np.searchsorted(self.first, x, "right") - 1 for x in (one, two))
+        n_common = counted + np.bitwise_count(self.common[a] & self.common[b])
+        return n_common, self.size[a] + self.size[b] - n_common
 
-def paired_candidates(members: DataFrame, sizes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """As :func:`prefix_candidates`, for sets of which similar ones share two members or more.
 
-    A prefix longer by one holds two of the shared members, so sets meet on pairs of
-    members, which far fewer sets have in common than single ones. Large sets have too many pairs; where
-    one of two is larger than ``PAIRED_SIZE``, they meet on single members.
+def _numbered(members: DataFrame, n_common: int) -> tuple[DataFrame, DataFrame, _Kinds, int]:
+    """Dense numbers of the sets: (set_id, id), (member, id), kinds of sets, number of blocks.
+
+    The ``n_common`` commonest members are bits of a set's kind and have no rows, so that nobody has to meet under them.
     """
-    prefix = cut_lineage(_prefix_rows(members, sizes.where(F.col("size") <= PAIRED_SIZE), threshold, [], shared=2))
-    # At most half of PAIRED_SIZE members and two, in the global order of rarity.
-    firsts = prefix.groupBy("set_id", "size").agg(F.array_sort(F.collect_list("member")).alias("first"))
-    pairs = F.flatten(F.transform("first", lambda x, i: F.transform(
-        F.slice("first", i + 2, F.size("first")), lambda y: F.struct(x.alias("one"), y.alias("two")))))
-    keyed = cut_lineage(firsts.select("set_id", "size", F.explode(pairs).alias("key")).select("set_id", "size", "key.*"))
-    small = _alike_in_size(keyed, ["one", "two"], threshold)
-    large = sizes.where(F.col("size") >= PAIRED_SIZE * threshold)
-    single = cut_lineage(_prefix_rows(members, large, threshold, []))
-    mixed = _alike_in_size(single, ["member"], threshold).where(F.greatest("size_1", "size_2") > PAIRED_SIZE)
-    return small.unionByName(mixed).select("id_1", "id_2").distinct()
-
-
-def _alike_in_size(rows: DataFrame, key: list[str], threshold: float) -> DataFrame:
-    """(id_1 < id_2, size_1, size_2) of sets that share a key and are within the threshold in size."""
-    one, two = (rows.select(*key, F.col("set_id").alias(f"id_{i}"), F.col("size").alias(f"size_{i}")) for i in (1, 2))
-    return one.join(two, key).drop(*key).where(
-        (F.col("id_1") < F.col("id_2")) & (F.least("size_1", "size_2") >= F.greatest("size_1", "size_2") * threshold))
+    counts = members.groupBy("member").agg(F.count("*").alias("n"))
+    top = [r["member"] for r in counts.orderBy(F.desc("n"), "member").limit(n_common).collect()] if n_common else []
+    bits = F.lit(0).cast("long")
+    for i, member in enumerate(top):
+        bits = F.when(F.col("member") == member, 1 << i).otherwise(bits)
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bits).alias("common"))
+    numbered = cut_lineage(dense_rank_index(sets, ["size", "common", "set_id"], "id").withColumn("id", F.col("id").cast("int")))
+    kinds = numbered.groupBy("size", "common").agg(F.min("id").alias("first")).orderBy("first").collect()
+    first, size, common = (np.array([r[x] for r in kinds], dtype=np.int64) for x in ("first", "size", "common"))
+    ids = numbered.select("set_id", "id")
+    rows = members.where(~F.col("member").isin(top)) if top else members
+    return (ids, rows.join(ids, "set_id").select("member", "id"), _Kinds(first, size, common),
+            block_count(members.count(), 32))
+
+
+def _named(found: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id_1 < id_2, n_common, n_union, similarity) of pairs of numbers."""
+    one, two = (ids.withColumnsRenamed({"id": x, "set_id": f"set_{x}"}) for x in ("one", "two"))
+    return found.join(one, "one").join(two, "two").select(
+        F.least("set_one", "set_two").alias("id_1"), F.greatest("set_one", "set_two").alias("id_2"),
+        "n_common", "n_union", (F.col("n_common") / F.col("n_union")).alias("similarity"))
+
+
+PAIR_COLUMNS = ["one", "two", "n_common", "n_union"]
+
+
+def _pair_table(parts: list[tuple]) -> pa.Table:
+    columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 4
+    return pa.table([pa.array(x, pa.int64()) for x in columns], PAIR_COLUMNS)
 
 
 def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared: int = 1) -> DataFrame:
     """Every (id_1 < id_2, n_common, n_union, similarity) with Jaccard >= threshold.
 
-    ``shared=2`` says that all sets are large enough for similar ones to share two
-    members, which makes the search cheaper.
+    ``shared`` says that all sets are large enough for similar ones to share so many
+    members. Then one less of the commonest members can be left out of the search, and are
+    counted where other members bring two sets together.
     """
-    members = cut_lineage(members.select("set_id", "member"))
-    sizes = set_sizes(members)
-    found = (paired_candidates(members, cut_lineage(sizes), threshold) if shared > 1
-             else prefix_candidates(members, threshold, sizes=sizes))
-    return jaccard(cut_lineage(found), members, sizes).where(F.col("similarity") >= F.lit(threshold))
+    ids, held, kinds, blocks = _numbered(cut_lineage(members.select("set_id", "member")), shared - 1)
+
+    def compare(key, rows):
+        met, found = Meetings(rows, key[0].as_py(), blocks), []
+        for one in met.members():
+            two, counted, _ = met.of(one)
+            counted, two = counted[two > one], two[two > one]
+            n_common, n_union = kinds.shared(one, two, counted)
+            near = n_common / n_union >= threshold
+            if near.any():
+                found.append((np.repeat(one, near.sum()), two[near], n_common[near], n_union[near]))
+        return _pair_table(found)
+
+    found = by_block(held, ["member"], blocks).groupBy("block").applyInArrow(
+        compare, "one long, two long, n_common long, n_union long")
+    return _named(cut_lineage(found), ids)
 
 
 @dataclass
 class Search:
-    """Result of a MinHash search: verified pairs and scored candidates."""
+    """Result of a MinHash search: verified pairs and the numbers of candidates."""
 
     found: DataFrame      # id_1, id_2, similarity
-    scored: DataFrame     # every candidate with its exact Jaccard
-    threshold: float
+    tallies: DataFrame    # n_candidates, n_pairs, n_collisions, to be summed
 
     def counts(self) -> dict:
         """Numbers of candidates, results and hash collisions.
@@ -246,12 +239,8 @@ class Search:
         A collision is a candidate pair whose sets share no member: only
         equal hash values, not shared members, put it in a bucket.
         """
-        row = self.scored.agg(
-            F.count(F.lit(1)).alias("n_candidates"),
-            F.count_if(F.col("similarity") >= F.lit(self.threshold)).alias("n_pairs"),
-            F.count_if(F.col("n_common") == 0).alias("n_collisions")).first()
-        return {"n_candidates": row["n_candidates"], "n_pairs": row["n_pairs"],
-                "n_collisions": row["n_collisions"]}
+        names = ["n_candidates", "n_pairs", "n_collisions"]
+        return self.tallies.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in names]).first().asDict()
 
 
 def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: int = N_HASHES,
@@ -259,15 +248,43 @@ def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: in
     """Banded MinHash search, verified exactly.
 
     ``found`` holds the pairs (id_1 < id_2, similarity) that agree on a band
-    and reach ``threshold``; ``counts()`` reports candidates and results.
+    and reach ``threshold``; ``counts()`` reports candidates and results. Buckets and members are
+    dealt out by the same blocks of sets, so each block verifies its candidates itself.
     """
     members = cut_lineage(members.select("set_id", "member"))
-    sizes = set_sizes(members)
-    bands = cut_lineage(lsh_bands(minhash_signatures(members, n_hashes, seed), rows))
-    cands = cut_lineage(lsh_candidates(bands))
-    scored = cut_lineage(jaccard(cands, members, sizes))
-    found = scored.where(F.col("similarity") >= F.lit(threshold))
-    return Search(found.select("id_1", "id_2", "similarity"), scored, threshold)
+    ids, held, kinds, blocks = _numbered(members, COMMON_MEMBERS)
+    bands = lsh_bands(minhash_signatures(members.join(ids, "set_id").select(
+        F.col("id").alias("set_id"), "member"), n_hashes, seed), rows)
+    # Bands whose keys hash alike only add candidates.
+    buckets = bands.select(F.xxhash64("band", "band_key").alias("bucket"), F.col("set_id").alias("id")).distinct()
+
+    def verify(key, buckets, rows):
+        near, met = (Meetings(x, key[0].as_py(), blocks) for x in (buckets, rows))
+        found, tally = [], np.zeros(3, np.int64)
+        for one in near.members():
+            two = near.of(one)[0]
+            two = two[two > one]
+            if not len(two):
+                continue
+            others, n, _ = met.of(one)
+            counted = np.zeros(len(two), np.int64)
+            if len(others):
+                spot = np.minimum(np.searchsorted(others, two), len(others) - 1)
+                counted = np.where(others[spot] == two, n[spot], 0)
+            n_common, n_union = kinds.shared(one, two, counted)
+            good = n_common / n_union >= threshold
+            tally += len(two), good.sum(), (n_common == 0).sum()
+            if good.any():
+                found.append((np.repeat(one, good.sum()), two[good], n_common[good], n_union[good]))
+        # The block's numbers of candidates, pairs and collisions stand in a row without a first set.
+        return pa.concat_tables([_pair_table(found), pa.table([pa.array([x], pa.int64()) for x in (None, *tally.tolist())], PAIR_COLUMNS)])
+
+    scored = cut_lineage(by_block(buckets, ["bucket"], blocks).groupBy("block")
+                         .cogroup(by_block(held, ["member"], blocks).groupBy("block"))
+                         .applyInArrow(verify, "one long, two long, n_common long, n_union long"))
+    tallies = scored.where("one is null").select(
+        F.col("two").alias("n_candidates"), F.col("n_common").alias("n_pairs"), F.col("n_union").alias("n_collisions"))
+    return Search(_named(scored.where("one is not null"), ids).select("id_1", "id_2", "similarity"), tallies)
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

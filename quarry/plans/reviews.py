@@ -157,9 +157,10 @@ def run_similar_business_pairs(spark: SparkSession, data_dir: str, out_dir: str)
 def signature_similarity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash estimate next to the exact Jaccard of every similar business pair."""
     members = cut_lineage(business_members(spark, data_dir))
-    exact = sim.exact_similar_pairs(members)
+    exact = cut_lineage(sim.exact_similar_pairs(members))
+    alike = exact.select(F.explode(F.array("id_1", "id_2")).alias("set_id")).distinct()
     est = sim.estimate_jaccard(exact.select("id_1", "id_2", "similarity"),
-                               sim.minhash_signatures(members))
+                               sim.minhash_signatures(members.join(alike, "set_id", "left_semi")))
     joined = exact.join(est, ["id_1", "id_2"])
     return joined.select(*_business_pair_cols(joined), "estimate", "similarity")
 
@@ -212,7 +213,7 @@ def same_name_listing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of active users linked by exact Jaccard >= 0.5."""
     # Users with five businesses or more that are half alike have at least four in common.
-    links = sim.exact_similar_pairs(user_members(spark, data_dir), shared=2)
+    links = sim.exact_similar_pairs(user_members(spark, data_dir), shared=4)
     edges = cut_lineage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
     comps = cut_lineage(gr.connected_components(edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from quarry.operators import recommend
-from quarry.plans import ratings
+from quarry.operators import recommend, similarity
+from quarry.plans import ratings, reviews
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
 
@@ -14,14 +14,28 @@ def busy_user(spark, tmp_path_factory):
     """Made-up tables: one user rated 80 businesses and asks about 60 others; (folder, number of rows)."""
     folder = str(tmp_path_factory.mktemp("busy"))
     pairs = [("busy", f"b{i:03}") for i in range(80)] + [(f"u{i % 20}", f"b{i * 7 % 140:03}") for i in range(280)]
-    reviews = [(f"r{i}", user, business, float(1 + i * i % 5), 0, datetime(2020, 1 + i % 12, 1), "") for i, (user, business) in enumerate(pairs)]
-    spark.createDataFrame(reviews, "review_id string, user_id string, business_id string, stars double, useful int, "
+    lines = [(f"r{i}", user, business, float(1 + i * i % 5), 0, datetime(2020, 1 + i % 12, 1), "") for i, (user, business) in enumerate(pairs)]
+    spark.createDataFrame(lines, "review_id string, user_id string, business_id string, stars double, useful int, "
                           "review_date timestamp_ntz, text string").write.parquet(f"{folder}/reviews.parquet")
     asked = [("busy", f"b{i:03}", 3.0) for i in range(80, 140)]
     spark.createDataFrame(asked, "user_id string, business_id string, stars double").write.parquet(f"{folder}/rating_requests.parquet")
     for name, schema in (("user_profiles", USER_PROFILES_SCHEMA), ("business_profiles", BUSINESS_PROFILES_SCHEMA)):
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
-    return folder, len(reviews) + len(asked)
+    return folder, len(lines) + len(asked)
+
+
+def watch(monkeypatch, *modules):
+    """Numbers of rows of whatever the modules keep between steps, as they come."""
+    kept = []
+
+    def watched(df, cut=ratings.cut_lineage):
+        out = cut(df)
+        kept.append(out.count())
+        return out
+
+    for module in modules:
+        monkeypatch.setattr(module, "cut_lineage", watched)
+    return kept
 
 
 @pytest.mark.parametrize("job", [
@@ -36,15 +50,30 @@ def busy_user(spark, tmp_path_factory):
 ])
 def test_pairs_of_a_busy_user_are_not_kept(spark, busy_user, monkeypatch, job):
     folder, n_rows = busy_user
-    kept = []
+    kept = watch(monkeypatch, ratings, recommend)
+    monkeypatch.setattr(recommend, "MIN_SUPPORT", 1)
+    assert job(spark, folder).count() > 0
+    assert max(kept) <= n_rows
 
-    def watched(df, cut=ratings.cut_lineage):
-        out = cut(df)
-        kept.append(out.count())
-        return out
 
-    for module in (ratings, recommend):
-        monkeypatch.setattr(module, "cut_lineage", watched)
-    monkeypatch.setattr(recommend, "MIN_SUPPORT", 1)
+@pytest.fixture(scope="module")
+def slightly_alike(spark, tmp_path_factory):
+    """Made-up reviews whose users, and businesses, are nearly all a third alike; (folder, number of rows)."""
+    folder = str(tmp_path_factory.mktemp("alike"))
+    pairs = [(f"u{i}", f"all{j}") for i in range(60) for j in range(3)]
+    pairs += [(user, f"own{i}-{j}") for i in range(60) for j in range(3) for user in (f"u{i}", "busy")]
+    pairs += [("twin", business) for user, business in pairs if user == "u0"]
+    lines = [(f"r{i}", user, business, 3.0, 0, datetime(2020, 1, 1), "") for i, (user, business) in enumerate(pairs)]
+    spark.createDataFrame(lines, "review_id string, user_id string, business_id string, stars double, useful int, "
+                          "review_date timestamp_ntz, text string").write.parquet(f"{folder}/reviews.parquet")
+    return folder, len(lines)
+
+
+@pytest.mark.parametrize("job", [
+    reviews.exact_similar_business_pairs,
+])
+def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypatch, job):
+    folder, n_rows = slightly_alike
+    kept = watch(monkeypatch, reviews, similarity)
     assert job(spark, folder).count() > 0
     assert max(kept) <= n_rows
