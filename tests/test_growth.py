@@ -73,6 +73,7 @@ def slightly_alike(spark, tmp_path_factory):
     reviews.exact_similar_business_pairs,
     reviews.similar_business_groups,
     reviews.signature_similarity_estimates,
+    reviews.lsh_recall,
 ])
 def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypatch, job):
     folder, n_rows = slightly_alike
