@@ -74,6 +74,7 @@ def slightly_alike(spark, tmp_path_factory):
     reviews.similar_business_groups,
     reviews.signature_similarity_estimates,
     reviews.lsh_recall,
+    reviews.similar_user_pairs,
 ])
 def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypatch, job):
     folder, n_rows = slightly_alike
