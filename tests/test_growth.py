@@ -75,6 +75,7 @@ def slightly_alike(spark, tmp_path_factory):
     reviews.signature_similarity_estimates,
     reviews.lsh_recall,
     reviews.similar_user_pairs,
+    reviews.similar_user_groups,
 ])
 def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypatch, job):
     folder, n_rows = slightly_alike
