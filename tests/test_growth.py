@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from quarry.operators import recommend, similarity
+from quarry.operators import coincidence, recommend, similarity
 from quarry.plans import ratings, reviews
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
@@ -82,3 +82,14 @@ def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypa
     kept = watch(monkeypatch, reviews, similarity)
     assert job(spark, folder).count() > 0
     assert max(kept) <= n_rows
+
+
+def test_pairs_that_met_once_are_not_kept(spark, monkeypatch):
+    # Made-up visits: 60 ids at one place on one day, two of which also meet elsewhere.
+    visits = [(f"v{i}", "all", datetime(2020, 1, 1)) for i in range(60)]
+    visits += [(f"v{i}", f"own{i}-{j}", datetime(2020, 1, 1)) for i in range(60) for j in range(2)]
+    visits += [(f"v{i}", f"both{j}", datetime(2020, 1, 1 + 30 * i)) for i in range(2) for j in range(2)]
+    kept = watch(monkeypatch, coincidence)
+    got = coincidence.coinciding_pairs(spark.createDataFrame(visits, "id string, place string, at timestamp_ntz"), 30)
+    assert [tuple(r) for r in got.collect()] == [("v0", "v1", 3, 3 / 5)]
+    assert max(kept) <= len(visits)
