@@ -1,5 +1,6 @@
 """What jobs keep between their steps grows with the input, not with the pairs that a busy user makes."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -93,3 +94,25 @@ def test_pairs_that_met_once_are_not_kept(spark, monkeypatch):
     got = coincidence.coinciding_pairs(spark.createDataFrame(visits, "id string, place string, at timestamp_ntz"), 30)
     assert [tuple(r) for r in got.collect()] == [("v0", "v1", 3, 3 / 5)]
     assert max(kept) <= len(visits)
+
+
+@pytest.fixture(scope="module")
+def reviewers(spark, tmp_path_factory):
+    """Made-up reviews of two years: 40 users rated 15 of 30 businesses each."""
+    folder, rng = str(tmp_path_factory.mktemp("reviewers")), random.Random(4)
+    lines = [(f"r{u}-{b}", f"u{u}", f"b{b}", float(rng.randint(1, 5)), 0, datetime(rng.choice([2019, 2020]), 1, 1), "")
+             for u in range(40) for b in rng.sample(range(30), 15)]
+    spark.createDataFrame(lines, "review_id string, user_id string, business_id string, stars double, useful int, "
+                          "review_date timestamp_ntz, text string").write.parquet(f"{folder}/reviews.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    ratings.business_recommendations,
+])
+def test_recommendations_do_not_depend_on_the_parts(spark, reviewers, monkeypatch, job):
+    rounded = lambda: {tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in job(spark, reviewers).collect()}
+    whole = rounded()
+    monkeypatch.setattr(recommend, "PART_WEIGHTS", 60)
+    monkeypatch.setattr(recommend, "PART_RATINGS", 90)
+    assert whole and rounded() == whole
