@@ -109,6 +109,7 @@ def reviewers(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     ratings.business_recommendations,
+    ratings.recommendation_backtest,
 ])
 def test_recommendations_do_not_depend_on_the_parts(spark, reviewers, monkeypatch, job):
     rounded = lambda: {tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in job(spark, reviewers).collect()}
