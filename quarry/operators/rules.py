@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import broadcast_if_small, cut_lineage
+
 MIN_CONFIDENCE = 0.5
 N_SUGGESTED = 5
 
@@ -31,27 +33,22 @@ def suggest(histories: DataFrame, rules: DataFrame, k: int = N_SUGGESTED) -> Dat
     """(customer_id, rank, product_id, confidence): up to ``k`` new products by the rules a history satisfies.
 
     ``histories`` has distinct (customer_id, product_id) rows. A rule meets only customers who
-    have the rarest product of its antecedent; the other products are then looked up one by one, so
-    long histories are never compared with every rule.
+    have the rarest product of its antecedent. Of a history only products that some rule names are
+    gathered; the rest is checked within that row, so a customer's rules never move between tasks.
     """
-    holders = histories.groupBy("product_id").agg(F.count("*").alias("holders"))
+    named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("product_id")).distinct()
+    known = histories.join(broadcast_if_small(named), "product_id", "left_semi")
+    holders = known.groupBy("product_id").agg(F.count("*").alias("holders"))
     numbered = rules.select(F.xxhash64("antecedent", "consequent").alias("rule"), "antecedent", "consequent", "confidence")
     parts = numbered.select("rule", F.explode("antecedent").alias("product_id")).join(holders, "product_id")
     rarest = parts.groupBy("rule").agg(F.min(F.struct("holders", "product_id"))["product_id"].alias("rarest"))
-    keyed = numbered.join(rarest, "rule")
-    met = histories.withColumnRenamed("product_id", "rarest").join(keyed, "rarest").select(
-        "customer_id", "antecedent", "consequent", "confidence",
-        F.array_remove("antecedent", F.col("rarest")).alias("others"))
-    # Single products are satisfied at once; the rest need each of their other products.
-    open_rules = met.where(F.size("others") > 0)
-    full = (open_rules.withColumn("product_id", F.explode("others")).join(histories, ["customer_id", "product_id"])
-            .groupBy("customer_id", "antecedent", "consequent").agg(
-                F.count("*").alias("n"), F.max("confidence").alias("confidence"))
-            .where(F.col("n") == F.size("antecedent") - 1))
-    columns = ["customer_id", F.col("consequent").alias("product_id"), "confidence"]
-    satisfied = met.where(F.size("others") == 0).select(*columns).unionByName(full.select(*columns))
+    keyed = cut_lineage(numbered.join(rarest, "rule").select("rarest", "antecedent", "consequent", "confidence"))
+    held = known.groupBy("customer_id").agg(F.collect_list("product_id").alias("held"))
+    satisfied = (held.select("customer_id", "held", F.explode("held").alias("rarest")).join(broadcast_if_small(keyed), "rarest")
+                 .where(~F.array_contains("held", F.col("consequent"))
+                        & (F.size(F.array_except("antecedent", "held")) == 0)))
     best = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "product_id")
-    return (satisfied.groupBy("customer_id", "product_id").agg(F.max("confidence").alias("confidence"))
-            .join(histories, ["customer_id", "product_id"], "left_anti")
+    return (satisfied.groupBy("customer_id", F.col("consequent").alias("product_id"))
+            .agg(F.max("confidence").alias("confidence"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("customer_id", "rank", "product_id", "confidence"))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from quarry.operators import coincidence, recommend, similarity
+from quarry.operators import coincidence, recommend, rules, similarity
 from quarry.plans import ratings, reviews
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
@@ -117,3 +117,14 @@ def test_recommendations_do_not_depend_on_the_parts(spark, reviewers, monkeypatc
     monkeypatch.setattr(recommend, "PART_WEIGHTS", 60)
     monkeypatch.setattr(recommend, "PART_RATINGS", 90)
     assert whole and rounded() == whole
+
+
+def test_suggestions_keep_no_row_per_customer_and_rule(spark, monkeypatch):
+    # Made-up histories: 30 customers who satisfy all of 10 rules.
+    histories = spark.createDataFrame([(f"c{i}", p) for i in range(30) for p in ("a", "b")], "customer_id string, product_id string")
+    found = spark.createDataFrame([(["a", "b"], f"p{i}", i / 10) for i in range(10)],
+                                  "antecedent array<string>, consequent string, confidence double")
+    kept = watch(monkeypatch, rules)
+    got = rules.suggest(histories, found)
+    assert {tuple(r) for r in got.collect()} == {(f"c{i}", n, f"p{10 - n}", 1 - n / 10) for i in range(30) for n in range(1, 6)}
+    assert max(kept) <= 10
