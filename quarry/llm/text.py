@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import string
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import new_folder, stage
 
 # A word is a run of ASCII letters and digits and of any character beyond
 # ASCII; only A-Z is folded to lower case.
@@ -35,25 +34,3 @@ def join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     right = right.withColumnsRenamed({"doc_id": "right_id", "text_key": "right_key"})
     same = F.col("doc_id").eqNullSafe(F.col("right_id")) & (F.col("text_key") == F.col("right_key"))
     return left.join(right, same, how).drop("right_id", "right_key")
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """Path of a new folder under the shared checkpoint folder; it goes when the session ends."""
-    path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    system.mkdirs(folder.getParent())
-    system.deleteOnExit(folder)
-    return path
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later steps then start from stored columns instead of computing the texts
-    again, and a lost executor costs only its own tasks. The folder is new for
-    each call and goes when the session ends.
-    """
-    path = new_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,9 @@ from quarry.plans import ratings, reviews
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
 
+FEW = 55  # bytes for each review, which goes to up to 19 blocks
+
+
 @pytest.fixture(scope="module")
 def busy_user(spark, tmp_path_factory):
     """Made-up tables: one user rated 80 businesses and asks about 60 others; (folder, number of rows)."""
@@ -29,13 +32,16 @@ def watch(monkeypatch, *modules):
     """Numbers of rows of whatever the modules keep between steps, as they come."""
     kept = []
 
-    def watched(df, cut=ratings.cut_lineage):
-        out = cut(df)
-        kept.append(out.count())
-        return out
+    def watched(keep):
+        def keep_and_count(df):
+            out = keep(df)
+            kept.append(out.count())
+            return out
+        return keep_and_count
 
     for module in modules:
-        monkeypatch.setattr(module, "cut_lineage", watched)
+        for name in {"cut_lineage", "stage"} & set(vars(module)):
+            monkeypatch.setattr(module, name, watched(getattr(module, name)))
     return kept
 
 
@@ -85,6 +91,52 @@ def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypa
     assert max(kept) <= n_rows
 
 
+@pytest.fixture(scope="module")
+def well_mixed(spark, tmp_path_factory):
+    """Made-up tables: 400 users rated 60 of 600 businesses each and ask about another; (folder, number of reviews)."""
+    folder, rng = str(tmp_path_factory.mktemp("mixed")), random.Random(7)
+    chosen = [(f"user number {u:011}", f"business no {b:010}") for u in range(400) for b in rng.sample(range(600), 61)]
+    lines = [(f"review {i:015}", *pair, float(rng.randint(1, 5)), 0, datetime(2019 + i % 2, 1, 1), "") for i, pair in enumerate(chosen) if i % 61]
+    # Two businesses, and two users, with the same reviews as each other.
+    lines += [(f"twin {i}-{j}", f"guest {i}", f"twin {j}", 3.0, 0, datetime(2019, 1, 1), "") for i in range(12) for j in range(2)]
+    lines += [(f"pair {i}-{j}", f"pair {i}", f"business no {j:010}", 3.0, 0, datetime(2019, 1, 1), "") for i in range(2) for j in range(9)]
+    spark.createDataFrame(lines, "review_id string, user_id string, business_id string, stars double, useful int, "
+                          "review_date timestamp_ntz, text string").write.parquet(f"{folder}/reviews.parquet")
+    spark.createDataFrame([(*pair, 3.0) for pair in chosen[::61]], "user_id string, business_id string, stars double").write.parquet(
+        f"{folder}/rating_requests.parquet")
+    for name, schema in (("user_profiles", USER_PROFILES_SCHEMA), ("business_profiles", BUSINESS_PROFILES_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder, len(lines)
+
+
+def watch_blocks(monkeypatch, *modules):
+    """Bytes of what the modules deal out to blocks, as they come."""
+    sent = []
+
+    def watched(deal):
+        def deal_and_measure(*args):
+            out = deal(*args)
+            sent.append(out.toArrow().nbytes)
+            return out
+        return deal_and_measure
+
+    for module in modules:
+        for name in {"by_block", "packed"} & set(vars(module)):
+            monkeypatch.setattr(module, name, watched(getattr(module, name)))
+    return sent
+
+
+@pytest.mark.parametrize("job", [
+    ratings.neighbour_predictions,
+])
+def test_blocks_get_few_bytes(spark, well_mixed, monkeypatch, job):
+    folder, n_rows = well_mixed
+    sent = watch_blocks(monkeypatch, recommend, similarity)
+    monkeypatch.setattr(recommend, "MIN_SUPPORT", 1)
+    assert job(spark, folder).count() > 0
+    assert max(sent) <= FEW * n_rows
+
+
 def test_pairs_that_met_once_are_not_kept(spark, monkeypatch):
     # Made-up visits: 60 ids at one place on one day, two of which also meet elsewhere.
     visits = [(f"v{i}", "all", datetime(2020, 1, 1)) for i in range(60)]
