@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ordering import dense_rank_index
 from quarry.operators.meetings import Meetings, block_count, by_block
-from quarry.session import cut_lineage
+from quarry.session import stage
 
 # Mersenne prime 2^31 - 1: modulus of the linear hash functions.
 PRIME = 2147483647
@@ -176,7 +176,7 @@ def _numbered(members: DataFrame, n_common: int) -> tuple[DataFrame, DataFrame,
     for i, member in enumerate(top):
         bits = F.when(F.col("member") == member, 1 << i).otherwise(bits)
     sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bits).alias("common"))
-    numbered = cut_lineage(dense_rank_index(sets, ["size", "common", "set_id"], "id").withColumn("id", F.col("id").cast("int")))
+    numbered = stage(dense_rank_index(sets, ["size", "common", "set_id"], "id").withColumn("id", F.col("id").cast("int")))
     kinds = numbered.groupBy("size", "common").agg(F.min("id").alias("first")).orderBy("first").collect()
     first, size, common = (np.array([r[x] for r in kinds], dtype=np.int64) for x in ("first", "size", "common"))
     ids = numbered.select("set_id", "id")
@@ -208,7 +208,7 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared
     members. Then one less of the commonest members can be left out of the search, and are
     counted where other members bring two sets together.
     """
-    ids, held, kinds, blocks = _numbered(cut_lineage(members.select("set_id", "member")), shared - 1)
+    ids, held, kinds, blocks = _numbered(stage(members.select("set_id", "member")), shared - 1)
 
     def compare(key, rows):
         met, found = Meetings(rows, key[0].as_py(), blocks), []
@@ -223,7 +223,7 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared
 
     found = by_block(held, ["member"], blocks).groupBy("block").applyInArrow(
         compare, "one long, two long, n_common long, n_union long")
-    return _named(cut_lineage(found), ids)
+    return _named(stage(found), ids)
 
 
 @dataclass
@@ -251,12 +251,12 @@ def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: in
     and reach ``threshold``; ``counts()`` reports candidates and results. Buckets and members are
     dealt out by the same blocks of sets, so each block verifies its candidates itself.
     """
-    members = cut_lineage(members.select("set_id", "member"))
+    members = stage(members.select("set_id", "member"))
     ids, held, kinds, blocks = _numbered(members, COMMON_MEMBERS)
     bands = lsh_bands(minhash_signatures(members.join(ids, "set_id").select(
         F.col("id").alias("set_id"), "member"), n_hashes, seed), rows)
     # Bands whose keys hash alike only add candidates.
-    buckets = bands.select(F.xxhash64("band", "band_key").alias("bucket"), F.col("set_id").alias("id")).distinct()
+    buckets = bands.select(F.xxhash64("band", "band_key").alias("bucket"), F.col("set_id").alias("id"))
 
     def verify(key, buckets, rows):
         near, met = (Meetings(x, key[0].as_py(), blocks) for x in (buckets, rows))
@@ -279,7 +279,7 @@ def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: in
         # The block's numbers of candidates, pairs and collisions stand in a row without a first set.
         return pa.concat_tables([_pair_table(found), pa.table([pa.array([x], pa.int64()) for x in (None, *tally.tolist())], PAIR_COLUMNS)])
 
-    scored = cut_lineage(by_block(buckets, ["bucket"], blocks).groupBy("block")
+    scored = stage(by_block(buckets, ["bucket"], blocks).groupBy("block")
                          .cogroup(by_block(held, ["member"], blocks).groupBy("block"))
                          .applyInArrow(verify, "one long, two long, n_common long, n_union long"))
     tallies = scored.where("one is null").select(

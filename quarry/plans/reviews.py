@@ -17,7 +17,7 @@ from quarry.functions.ordering import dense_rank_index
 from quarry.operators import graph as gr
 from quarry.operators import similarity as sim
 from quarry.operators.coincidence import coinciding_pairs
-from quarry.session import cut_lineage
+from quarry.session import stage
 from quarry.sources import sinks
 from quarry.sources.tables import (BUSINESS_PROFILES_SCHEMA, load_business_profiles as _biz,
                                    load_ratings as _ratings, load_reviews,
@@ -124,8 +124,8 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pairs that only agree because different reviewers hash alike are left out.
     """
-    members = cut_lineage(business_members(spark, data_dir))
-    pairs = cut_lineage(sim.lsh_candidates(cut_lineage(sim.lsh_bands(sim.minhash_signatures(members)))))
+    members = stage(business_members(spark, data_dir))
+    pairs = stage(sim.lsh_candidates(stage(sim.lsh_bands(sim.minhash_signatures(members)))))
     shared = sim.jaccard(pairs, members).where("n_common > 0")
     return shared.select(*_business_pair_cols(shared))
 
@@ -149,15 +149,15 @@ def similar_business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_similar_business_pairs(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the similar business pairs as sorted CSV; return the counts."""
     search = _similar_businesses(spark, data_dir)
-    found = cut_lineage(search.found.select(*_business_pair_cols(search.found), "similarity"))
+    found = stage(search.found.select(*_business_pair_cols(search.found), "similarity"))
     sinks.write_similar_pairs(found, out_dir)
     return search.counts()
 
 
 def signature_similarity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash estimate next to the exact Jaccard of every similar business pair."""
-    members = cut_lineage(business_members(spark, data_dir))
-    exact = cut_lineage(sim.exact_similar_pairs(members))
+    members = stage(business_members(spark, data_dir))
+    exact = stage(sim.exact_similar_pairs(members))
     alike = exact.select(F.explode(F.array("id_1", "id_2")).alias("set_id")).distinct()
     est = sim.estimate_jaccard(exact.select("id_1", "id_2", "similarity"),
                                sim.minhash_signatures(members.join(alike, "set_id", "left_semi")))
@@ -174,9 +174,9 @@ def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact similar business pairs, pairs found by min-hashing, and recall."""
-    members = cut_lineage(business_members(spark, data_dir))
-    exact = cut_lineage(sim.exact_similar_pairs(members).select("id_1", "id_2"))
-    found = cut_lineage(sim.similar_pairs(members).found.select("id_1", "id_2"))
+    members = stage(business_members(spark, data_dir))
+    exact = stage(sim.exact_similar_pairs(members).select("id_1", "id_2"))
+    found = stage(sim.similar_pairs(members).found.select("id_1", "id_2"))
     n_exact, n_found = exact.count(), found.count()
     n_hit = found.join(exact, ["id_1", "id_2"], "left_semi").count()
     recall = 1.0 if n_exact == 0 else n_hit / n_exact
@@ -197,7 +197,7 @@ def same_name_listing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (left.join(right, ["nk", "ck"])
              .where(F.col("l.business_id") < F.col("r.business_id"))
              .select(F.col("l.business_id").alias("id_1"), F.col("r.business_id").alias("id_2")))
-    pairs = cut_lineage(pairs)
+    pairs = stage(pairs)
     members = business_members(spark, data_dir)
     sizes = sim.set_sizes(members)
     # Businesses without reviews have empty sets: size 0.
@@ -214,8 +214,8 @@ def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of active users linked by exact Jaccard >= 0.5."""
     # Users with five businesses or more that are half alike have at least four in common.
     links = sim.exact_similar_pairs(user_members(spark, data_dir), shared=4)
-    edges = cut_lineage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
-    comps = cut_lineage(gr.connected_components(edges))
+    edges = stage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
+    comps = stage(gr.connected_components(edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("user_id"), F.col("component").alias("group"), "group_size")
@@ -228,8 +228,8 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     a candidate set of duplicate listings.
     """
     links = sim.exact_similar_pairs(business_members(spark, data_dir))
-    edges = cut_lineage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
-    comps = cut_lineage(gr.connected_components(edges))
+    edges = stage(links.select(F.col("id_1").alias("src"), F.col("id_2").alias("dst")))
+    comps = stage(gr.connected_components(edges))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("business_id"), F.col("component").alias("group"), "group_size")
@@ -239,6 +239,6 @@ def coordinated_reviewers(spark: SparkSession, data_dir: str, days: int = 30) ->
     """Pairs of users who reviewed three businesses or more within a month of each other, as bought reviews are."""
     visits = reviews(spark, data_dir).select(
         F.col("user_id").alias("id"), F.col("business_id").alias("place"), F.col("review_date").alias("at"))
-    found = coinciding_pairs(cut_lineage(visits.distinct()), days)
+    found = coinciding_pairs(stage(visits.distinct()), days)
     return found.select(F.col("id_1").alias("user_id_1"), F.col("id_2").alias("user_id_2"),
                         F.col("n_places").alias("n_businesses"), "share")

@@ -134,6 +134,7 @@ def watch_blocks(monkeypatch, *modules):
     ratings.item_pair_weights,
     ratings.prediction_accuracy,
     ratings.hybrid_rating_predictions,
+    reviews.lsh_recall,
 ])
 def test_blocks_get_few_bytes(spark, well_mixed, monkeypatch, job):
     folder, n_rows = well_mixed
