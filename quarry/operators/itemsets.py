@@ -30,6 +30,7 @@ from quarry.session import Scratch, broadcast_if_small, cut_lineage
 
 BLOCK = 1024  # baskets in a block
 WORDS = [f"w{i}" for i in range(BLOCK // 64)]
+BLOCKS_AT_ONCE = 8  # blocks in which a task looks for candidates, on average
 
 
 def support_threshold(n_baskets: int, floor: int = 8, divisor: int = 100) -> int:
@@ -145,16 +146,27 @@ def _n_baskets() -> Column:
     return reduce(lambda a, b: a + b, [F.bit_count(word) for word in WORDS]).cast("long")
 
 
+def whole_blocks(bitmaps: DataFrame, n_baskets: int) -> DataFrame:
+    """``bitmaps`` with each block in one task, and few blocks in a task however many baskets there are."""
+    return bitmaps.repartition(max(16, n_baskets // (BLOCK * BLOCKS_AT_ONCE)), "block")
+
+
 def itemset_support(baskets: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by..., items, support) for candidates found in at least one basket.
 
     The bitmaps of a candidate's items are intersected block by block and the bits
-    counted, so no basket is copied. Candidates may mix sizes.
+    counted, so no basket is copied. Candidates may mix sizes. They go to the blocks: brought together by
+    item, all blocks of a hot item and its many candidates would meet in one task.
     """
+    return bitmap_support(whole_blocks(basket_bitmaps(baskets, by), baskets.count()), candidates, by)
+
+
+def bitmap_support(bitmaps: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`itemset_support`, from the bitmaps of :func:`whole_blocks`."""
     by = list(by)
-    wanted = candidates.select(*by, "items").distinct()
-    parts = wanted.select(*by, "items", F.explode("items").alias("item"))
-    return (parts.join(basket_bitmaps(baskets, by), [*by, "item"])
+    wanted = cut_lineage(candidates.select(*by, "items").distinct())
+    parts = broadcast_if_small(wanted.select(*by, "items", F.explode("items").alias("item")))
+    return (bitmaps.join(parts, [*by, "item"])
             .groupBy(*by, "items", "block")
             .agg(F.count("*").alias("n"), *[F.bit_and(word).alias(word) for word in WORDS])
             .where(F.col("n") == F.size("items"))

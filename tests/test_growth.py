@@ -4,8 +4,9 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators import coincidence, recommend, rules, similarity
+from quarry.operators import coincidence, itemsets, recommend, rules, similarity
 from quarry.plans import ratings, reviews
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
@@ -192,3 +193,11 @@ def test_suggestions_keep_no_row_per_customer_and_rule(spark, monkeypatch):
     got = rules.suggest(histories, found)
     assert {tuple(r) for r in got.collect()} == {(f"c{i}", n, f"p{10 - n}", 1 - n / 10) for i in range(30) for n in range(1, 6)}
     assert max(kept) <= 10
+
+
+def test_a_task_counts_in_few_blocks(spark):
+    blocks = 800
+    maps = spark.range(blocks * 3).selectExpr(f"id % {blocks} block", "concat('p', id % 3) item")
+    spread = itemsets.whole_blocks(maps, blocks * itemsets.BLOCK).withColumn("task", F.spark_partition_id())
+    assert spread.groupBy("block").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+    assert spread.groupBy("task").agg(F.count_distinct("block").alias("n")).agg(F.max("n")).first()[0] <= 4 * itemsets.BLOCKS_AT_ONCE
