@@ -210,6 +210,25 @@ def apriori(baskets: DataFrame, min_support, by: Sequence[str] = (),
             *by, "items", F.size("items").alias("size"), "support"))
 
 
+def counted_levels(baskets: DataFrame, min_support: int) -> DataFrame:
+    """As :func:`apriori` for a single group, but each level starts from the items' bitmaps and leaves only counts.
+
+    What is kept does not grow with the number of candidates. This suits few items in many baskets.
+    """
+    with Scratch(baskets.sparkSession) as scratch:
+        single = scratch.store(frequent_items(baskets, min_support))
+        bitmaps = scratch.store(basket_bitmaps(baskets).join(broadcast_if_small(single.select("item")), "item", "left_semi"))
+        n_baskets, levels = baskets.count(), [single.select(F.array("item").alias("items"), "support")]
+        while True:
+            level, seen = scratch.measure(
+                bitmap_support(whole_blocks(bitmaps, n_baskets), extend_itemsets(levels[-1], prune=True))
+                .where(F.col("support") >= min_support), F.count("*").alias("n"))
+            if not seen["n"]:
+                break
+            levels.append(level)
+        return cut_lineage(reduce(DataFrame.unionByName, levels).select("items", F.size("items").alias("size"), "support"))
+
+
 def fpgrowth(baskets: DataFrame, min_support: int, n_baskets: int | None = None) -> DataFrame:
     """All itemsets in at least ``min_support`` baskets, by MLlib FP-growth.
 
@@ -255,7 +274,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, method: str = "fpgro
                       shard: Column | None = None, n_shards: int = 4) -> DataFrame:
     """All itemsets of any size in at least ``min_support`` baskets.
 
-    ``method``: "fpgrowth" (MLlib), "apriori" (level-wise joins) or "son"
+    ``method``: "fpgrowth" (MLlib), "apriori" (level-wise joins), "levels" (the
+    same for few items in many baskets) or "son"
     (two passes over ``n_shards`` shards given by the ``shard`` column).
     All give the same answer.
     """
@@ -263,6 +283,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, method: str = "fpgro
         return fpgrowth(baskets, min_support)
     if method == "apriori":
         return apriori(baskets, min_support)
+    if method == "levels":
+        return counted_levels(baskets, min_support)
     if method == "son":
         if shard is None:
             shard = F.pmod(F.xxhash64(*[c for c in baskets.columns if c not in ("items", "n_lines")]),

@@ -124,7 +124,8 @@ def monthly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def subclass_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product subclasses bought together: baskets of trimmed subclass codes."""
     m = _kept(spark, data_dir, item="subclass")
-    return it.frequent_itemsets(m.baskets, m.min_support).select(
+    # Nearly all subclasses are frequent. FP-growth would copy most of every basket for each of its items.
+    return it.frequent_itemsets(m.baskets, m.min_support, method="levels").select(
         "items", F.col("size").cast("int"), "support")
 
 

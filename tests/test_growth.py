@@ -2,12 +2,13 @@
 
 import random
 from datetime import datetime
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import coincidence, itemsets, recommend, rules, similarity
-from quarry.plans import ratings, reviews
+from quarry.plans import ratings, reviews, shop
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
 
@@ -195,6 +196,20 @@ def test_suggestions_keep_no_row_per_customer_and_rule(spark, monkeypatch):
     assert max(kept) <= 10
 
 
+def test_subclasses_leave_only_counts(spark, tmp_path, monkeypatch):
+    # Made-up shop lines: 40 customers buy 7 of 8 subclasses each, so nearly every set of these is frequent.
+    lines = [("1/2/2020", str(c), f"s{i}", f"p{i}") for c in range(40) for i in range(8) if i != c % 8]
+    spark.createDataFrame(lines, "txn_date string, customer_id string, subclass string, product_id string").write.parquet(f"{tmp_path}/purchases.parquet")
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("copies most of every basket for each of its items")
+
+    monkeypatch.setattr(itemsets, "FPGrowth", refuse)
+    got = {tuple(r["items"]): r["support"] for r in shop.subclass_itemsets(spark, str(tmp_path)).collect()}
+    sets = (x for k in range(1, 9) for x in combinations([f"s{i}" for i in range(8)], k))
+    assert got == {x: 5 * (8 - len(x)) for x in sets if 5 * (8 - len(x)) >= 8}
+
+
 def test_a_task_counts_in_few_blocks(spark):
     blocks = 800
     maps = spark.range(blocks * 3).selectExpr(f"id % {blocks} block", "concat('p', id % 3) item")
