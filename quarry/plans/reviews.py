@@ -91,7 +91,9 @@ def business_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_members(spark: SparkSession, data_dir: str,
                  min_size: int = MIN_USER_BUSINESSES) -> DataFrame:
     """(set_id = user_id, member = business_id) for users with enough businesses."""
-    members = sim.memberships(reviews(spark, data_dir), "user_id", "business_id")
+    # Repeats, sizes and the choice all need a user's lines in one place, so these move once.
+    members = sim.memberships(reviews(spark, data_dir).select("user_id", "business_id").repartition("user_id"),
+                              "user_id", "business_id")
     active = (members.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_size).select("set_id"))
     return members.join(active, "set_id", "left_semi")

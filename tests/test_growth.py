@@ -216,3 +216,9 @@ def test_a_task_counts_in_few_blocks(spark):
     spread = itemsets.whole_blocks(maps, blocks * itemsets.BLOCK).withColumn("task", F.spark_partition_id())
     assert spread.groupBy("block").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
     assert spread.groupBy("task").agg(F.count_distinct("block").alias("n")).agg(F.max("n")).first()[0] <= 4 * itemsets.BLOCKS_AT_ONCE
+
+
+def test_lines_of_a_user_move_once(spark, slightly_alike, capsys):
+    reviews.user_members(spark, slightly_alike[0]).explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and all("hashpartitioning(user_id" in line and "REPARTITION_BY_COL" in line for line in moves)
