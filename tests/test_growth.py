@@ -222,3 +222,11 @@ def test_lines_of_a_user_move_once(spark, slightly_alike, capsys):
     reviews.user_members(spark, slightly_alike[0]).explain()
     moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert moves and all("hashpartitioning(user_id" in line and "REPARTITION_BY_COL" in line for line in moves)
+
+
+def test_known_and_new_businesses_come_from_one_grouping(spark, reviewers, monkeypatch, capsys):
+    keep = ratings.stage
+    monkeypatch.setattr(ratings, "stage", lambda df: df.explain() or keep(df))
+    assert ratings.recommendation_backtest(spark, reviewers).count() > 0
+    plans = capsys.readouterr().out
+    assert "Exchange hashpartitioning" in plans and "LeftAnti" not in plans
