@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import functools
 import json
+import os
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 REMEMBERED = 1_000_000
 BATCH_CHARS = 8_000_000
-JOINED, AT_ONCE = 500, 20_000  # parts that are encoded as one text, and in one call
+JOINED, AT_ONCE = 50, 20_000  # parts that are encoded as one text, and in one call
 
 
 def _visible(data: np.ndarray) -> np.ndarray:
@@ -23,19 +26,48 @@ def _visible(data: np.ndarray) -> np.ndarray:
     return visible
 
 
-def _part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+# ASCII letters and punctuation, by byte.
+LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+MARK = np.array([32 < i < 127 and not chr(i).isalnum() for i in range(256)])
+
+
+def _part_starts(text: bytes, text_starts: np.ndarray, whole: Sequence[bytes] = ()) -> np.ndarray:
     """Where texts can be cut without a change to their tokens, as places in their UTF-8 bytes.
 
     Byte-level BPE splits a text before every blank or line feed that follows
-    a visible character, so the parts can be encoded one by one. Only ASCII and
-    two-byte characters from U+00C0 on are looked at; other texts have longer parts.
+    a visible character, and before punctuation that follows a letter, so the parts can be encoded one by one.
+    Only ASCII and two-byte characters from U+00C0 on are looked at, and as letters those up to U+024F; other
+    texts have longer parts. The strings in ``whole`` are never cut.
     """
+    data = np.frombuffer(text, np.uint8)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & _visible(data)[:-1]
+    marks = np.flatnonzero(MARK[data[2:]]) + 2
+    last, lead = data[marks - 1], data[marks - 2]
+    # U+00D7 and U+00F7 are signs, not letters.
+    accented = (last >= 0x80) & (lead >= 0xC3) & (lead <= 0xC9) & ~((lead == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+    cut[marks[LETTER[last] | accented]] = True
+    for string in whole:
+        at = text.find(string)
+        while at >= 0:
+            cut[at + 1:at + len(string)] = False
+            at = text.find(string, at + 1)
     cut[text_starts] = True
     return np.flatnonzero(cut[:-1])
 
 
+def _gather(ids: np.ndarray, ends: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some parts, one after the other, and where each begins and ends; part ``i`` has ``ends[i]`` to ``ends[i + 1]``."""
+    begin = ends.take(part)
+    lengths = ends.take(part + 1)
+    lengths -= begin
+    new_ends = np.concatenate([[0], np.cumsum(lengths)])
+    begin -= new_ends[:-1]
+    at = np.repeat(begin, lengths)
+    at += np.arange(new_ends[-1])
+    return ids.take(at), new_ends
+
+
 class Encoder:
     """Encodes texts with one tokenizer file and remembers the parts it has seen.
 
@@ -56,6 +88,7 @@ class Encoder:
             and not spec.get("truncation") and not spec.get("padding")
             and not any(" " in t["content"] or "\n" in t["content"] or t["lstrip"] or t["rstrip"]
                         or t["single_word"] for t in spec.get("added_tokens", [])))
+        self.whole = [t["content"].encode() for t in spec.get("added_tokens", []) if t["content"]]
         # Byte-level tokens have one character for each byte.
         added = {t["id"]: len(t["content"].encode()) for t in spec.get("added_tokens", [])}
         sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
@@ -99,10 +132,9 @@ class Encoder:
         counts = np.concatenate(counts)
         ends = np.cumsum(np.append(0, counts))
         # Back to the order in which the parts came.
-        place = np.argsort(order)
-        lengths = counts[place]
-        new_ends = np.cumsum(np.append(0, lengths))
-        return np.concatenate(ids)[np.repeat(ends[place] - new_ends[:-1], lengths) + np.arange(new_ends[-1])], new_ends
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return _gather(np.concatenate(ids), ends, place)
 
     def _learn(self, parts: pa.Array) -> np.ndarray:
         """Places of distinct parts among the remembered ones; encodes those that are new."""
@@ -125,19 +157,19 @@ class Encoder:
         encoded = [t.encode() for t in texts]
         data = b"".join(encoded)
         text_ends = np.cumsum([0, *map(len, encoded)])
-        starts = _part_starts(np.frombuffer(data, np.uint8), text_ends)
+        starts = _part_starts(data, text_ends, self.whole)
         parts = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
         part = self._learn(parts.dictionary)[parts.indices.to_numpy()]
-        lengths = self.ends[part + 1] - self.ends[part]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.ends[part] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = _gather(self.ids, self.ends, part)
         return ids, ends[np.searchsorted(starts, text_ends)]
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """The encoder of a tokenizer definition; a worker process keeps it between tasks."""
+    if TaskContext.get():  # other tasks have the other cores
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 

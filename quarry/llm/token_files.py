@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.encoding import batches, encoder
 from quarry.llm.text import NO_ID, id_or_lowest
 
-MAGIC = b"QTI3"
+MAGIC = b"QTI4"
 BLOCK = 512           # ids in a block
 SEGMENT = 4_000_000   # ids after which a segment is closed, at the end of a batch of documents
 SLOTS = 9             # bits of a block's prediction tables
@@ -44,20 +44,23 @@ class _Model:
 
     def __init__(self, blocks: int, frequencies: np.ndarray):
         self.rows = np.arange(blocks)
-        self.before = self.last = np.zeros(blocks, np.int64)
+        self.before = self.last = np.zeros(blocks, np.uint32)
         # Two tables for each block, of order 2 and of order 1.
         self.table = np.full(2 * blocks << SLOTS, UNKNOWN, np.uint16)
         self.offsets = np.arange(2 * blocks).reshape(2, blocks) << SLOTS
-        self.trust = np.full((2, blocks), 1 << (SHARE - 3), np.int64)
+        self.trust = np.full((2, blocks), 1 << (SHARE - 3), np.int32)
         self.frequencies = frequencies.astype(np.int32)
         self.starts = (np.cumsum(frequencies) - frequencies).astype(np.int32)
+        self.mixed = np.empty((2, blocks), np.uint32)
 
     def predict(self):
         """Where each block's interval turns from order 2 to 1 and to 0, and the width of one count of order 0."""
-        mixed = self.last * 2654435761
-        self.slots = np.stack([(self.before * 40503 + mixed) >> 7, mixed >> 9])
-        self.slots &= (1 << SLOTS) - 1
-        self.slots |= self.offsets
+        order_2, order_1 = self.mixed
+        np.multiply(self.last, np.uint32(2654435761), out=order_1)
+        np.multiply(self.before, np.uint32(2246822519), out=order_2)
+        order_2 += order_1
+        self.mixed >>= np.uint32(32 - SLOTS)
+        self.slots = self.offsets + self.mixed
         self.guess = self.table.take(self.slots)
         # A context not yet seen gets nothing, nor does order 1 when it repeats order 2.
         self.known = self.guess != UNKNOWN
@@ -69,24 +72,29 @@ class _Model:
 
     def learn(self, ids):
         """Begin and width of the ids' parts of the interval; the next prediction builds on these ids."""
-        right = self.guess == ids
+        short = ids.astype(np.uint16)
+        right = self.guess == short
         right &= self.known
-        begin = self.starts.take(ids) * self.unit
+        begin = self.starts.take(ids)
+        begin *= self.unit
         begin += self.second
-        width = self.frequencies.take(ids) * self.unit
+        width = self.frequencies.take(ids)
+        width *= self.unit
         np.copyto(begin, self.first, where=right[1])
         np.copyto(width, self.second - self.first, where=right[1])
         np.copyto(begin, 0, where=right[0])
         np.copyto(width, self.first, where=right[0])
-        change = right.astype(np.int64) << SHARE
+        change = right.astype(np.int32)
+        change <<= SHARE
         change -= self.trust
         change >>= 4
         change *= self.known
         self.trust += change
         np.maximum(self.trust, 64, out=self.trust)
-        self.table[self.slots] = ids
-        self.before, self.last = self.last, ids
-        return begin.view(U), width.view(U)
+        for slots in self.slots:
+            self.table[slots] = short
+        self.before, self.last = self.last, short.astype(np.uint32)
+        return begin.astype(U), width.astype(U)
 
 
 def _move_on(low, span):
@@ -173,7 +181,7 @@ def unpack(data: bytes) -> np.ndarray:
     for step in steps:
         first, second, unit = model.predict()
         span >>= U(TOTAL)
-        value = np.minimum((code - low) // span, U((1 << TOTAL) - 1)).view(np.int64)
+        value = np.minimum((code - low) // span, U((1 << TOTAL) - 1)).astype(np.int32)
         # A damaged block may point beyond the counts; its checksum tells in the end.
         now = owner.take(((value - second) / unit).astype(np.int64), mode="clip")
         np.copyto(now, model.guess[1], where=value < second)
@@ -217,7 +225,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = 0) -
                                  "lengths": [np.concatenate(lengths)], "n_ids": [len(stream)], "ids": [pack(stream)]})
 
         for frame in frames:
-            for a, b in batches(frame["text"], SEGMENT):
+            for a, b in batches(frame["text"]):
                 ids, ends = tokenizer.encode(frame["text"].iloc[a:b].tolist())
                 keys.append(frame["doc_id"].to_numpy()[a:b])
                 found.append(np.insert(ids, ends[1:], end_id))

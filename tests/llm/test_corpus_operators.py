@@ -10,8 +10,8 @@ import zlib
 import numpy as np
 import pytest
 
-from quarry.llm import (decontamination, exact_duplicates, licenses, line_duplicates, mixing, near_duplicates,
-                        personal_data, quality, token_counts, token_files)
+from quarry.llm import (decontamination, encoding, exact_duplicates, licenses, line_duplicates, mixing,
+                        near_duplicates, personal_data, quality, token_counts, token_files)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -69,6 +69,22 @@ def test_token_counts_and_their_cache(spark, docs, rows, definition, tmp_path):
         assert spark.read.parquet(cache).count() == len({r[1] or "" for r in rows})
 
 
+def test_texts_are_cut_where_tokens_end(definition):
+    # Made-up texts of pieces that meet in every way: letters, signs, marks, blanks and a special token.
+    rng = random.Random(5)
+    pieces = ["word", "a", "é", "ß", "ñ", "×", "÷", "ø\u0301", "Ж", "日", "\u0301", "7", "'", "'s", "'re", ",", ".", "!!", "###", "_", " ", "  ",
+              "\n", "\t", "\u00a0", "<|endoftext|>", "endoftext", "|>", "<|"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(20_000)]
+    ids, ends = encoding.Encoder(definition).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == tokens(definition, texts)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(definition):
+    encoder = encoding.Encoder(definition)
+    encoder.encode([f" gewöhnlich{mark} lunché{mark}" for mark in ("", ",", ".", "!!", "###", ")")])
+    assert sorted(encoder.parts.to_pylist()) == sorted([" gewöhnlich", " lunché", ",", ".", "!!", "###", ")"])
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(1)
     for ids in ([], [0], [65535], [7] * 5000, rng.integers(0, 65536, 9000), np.minimum(rng.zipf(1.2, 30000), 50000)):
