@@ -201,14 +201,16 @@ def _pair_table(parts: list[tuple]) -> pa.Table:
     return pa.table([pa.array(x, pa.int64()) for x in columns], PAIR_COLUMNS)
 
 
-def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared: int = 1) -> DataFrame:
+def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared: int = 1,
+                        stored: bool = False) -> DataFrame:
     """Every (id_1 < id_2, n_common, n_union, similarity) with Jaccard >= threshold.
 
     ``shared`` says that all sets are large enough for similar ones to share so many
     members. Then one less of the commonest members can be left out of the search, and are
-    counted where other members bring two sets together.
+    counted where other members bring two sets together. ``stored`` members are not written again.
     """
-    ids, held, kinds, blocks = _numbered(stage(members.select("set_id", "member")), shared - 1)
+    members = members.select("set_id", "member")
+    ids, held, kinds, blocks = _numbered(members if stored else stage(members), shared - 1)
 
     def compare(key, rows):
         met, found = Meetings(rows, key[0].as_py(), blocks), []
@@ -244,14 +246,16 @@ class Search:
 
 
 def similar_pairs(members: DataFrame, threshold: float = THRESHOLD, n_hashes: int = N_HASHES,
-                  rows: int = ROWS_PER_BAND, seed: int = HASH_SEED) -> Search:
+                  rows: int = ROWS_PER_BAND, seed: int = HASH_SEED, stored: bool = False) -> Search:
     """Banded MinHash search, verified exactly.
 
     ``found`` holds the pairs (id_1 < id_2, similarity) that agree on a band
     and reach ``threshold``; ``counts()`` reports candidates and results. Buckets and members are
-    dealt out by the same blocks of sets, so each block verifies its candidates itself.
+    dealt out by the same blocks of sets, so each block verifies its candidates itself. ``stored`` members are
+    not written again.
     """
-    members = stage(members.select("set_id", "member"))
+    members = members.select("set_id", "member")
+    members = members if stored else stage(members)
     ids, held, kinds, blocks = _numbered(members, COMMON_MEMBERS)
     bands = lsh_bands(minhash_signatures(members.join(ids, "set_id").select(
         F.col("id").alias("set_id"), "member"), n_hashes, seed), rows)

@@ -159,7 +159,7 @@ def run_similar_business_pairs(spark: SparkSession, data_dir: str, out_dir: str)
 def signature_similarity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash estimate next to the exact Jaccard of every similar business pair."""
     members = stage(business_members(spark, data_dir))
-    exact = stage(sim.exact_similar_pairs(members))
+    exact = stage(sim.exact_similar_pairs(members, stored=True))
     alike = exact.select(F.explode(F.array("id_1", "id_2")).alias("set_id")).distinct()
     est = sim.estimate_jaccard(exact.select("id_1", "id_2", "similarity"),
                                sim.minhash_signatures(members.join(alike, "set_id", "left_semi")))
@@ -177,8 +177,8 @@ def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact similar business pairs, pairs found by min-hashing, and recall."""
     members = stage(business_members(spark, data_dir))
-    exact = stage(sim.exact_similar_pairs(members).select("id_1", "id_2"))
-    found = stage(sim.similar_pairs(members).found.select("id_1", "id_2"))
+    exact = stage(sim.exact_similar_pairs(members, stored=True).select("id_1", "id_2"))
+    found = stage(sim.similar_pairs(members, stored=True).found.select("id_1", "id_2"))
     n_exact, n_found = exact.count(), found.count()
     n_hit = found.join(exact, ["id_1", "id_2"], "left_semi").count()
     recall = 1.0 if n_exact == 0 else n_hit / n_exact

@@ -93,6 +93,13 @@ def test_pairs_that_are_not_similar_are_not_kept(spark, slightly_alike, monkeypa
     assert max(kept) <= n_rows
 
 
+@pytest.mark.parametrize("job", [reviews.signature_similarity_estimates, reviews.lsh_recall])
+def test_members_are_kept_once(spark, slightly_alike, monkeypatch, job):
+    kept = watch(monkeypatch, reviews, similarity)
+    job(spark, slightly_alike[0]).collect()
+    assert kept.count(max(kept)) == 1
+
+
 @pytest.fixture(scope="module")
 def well_mixed(spark, tmp_path_factory):
     """Made-up tables: 400 users rated 60 of 600 businesses each and ask about another; (folder, number of reviews)."""
