similar_user_groups: compare users only with others of about their size

Symptom: Over 0.04 GB of tables the query wrote 91 MB of shuffle data and read 121 MB, against 5 and 7 MB over a tenth of them.
Evidence: Every block of users got all users of each business that one of its own had reviewed. This is the part that grows faster than the input, and most of those users have too many or too few businesses to be half alike.
Fix: Users are numbered by how many businesses they have. A block now holds neighbours in that order and gets only users who can be similar to them; searches for similar businesses do the same.
Effect: at 1 GB of input CPU 685 -> 496 s, shuffle 1.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 524 -> 524 MB; at 6 GB of input CPU 10347 -> 4682 s, shuffle 21.53 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 163 -> 113 s, peak JVM execution memory of a task 592 -> 592 MB; with hot keys, at 1 GB of input CPU 486 -> 460 s, shuffle 0.87 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 356 -> 356 MB.

@@ -30,12 +30,15 @@ def block_count(n_rows: int, coarse: int = 8) -> int:
     return max(16, isqrt(n_rows) // coarse)
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """(block, packed): the rows of each block as compressed Arrow tables, for :func:`unpacked`."""
+def packed(rows: DataFrame, choose: Callable | None = None) -> DataFrame:
+    """(block, packed): the rows of each block as compressed Arrow tables, for :func:`unpacked`.
+
+    ``choose`` gets each batch of rows and returns what is to be packed.
+    """
     def pack(batches):
         held = []
         for batch in chain(batches, [None]):
-            held += [] if batch is None else [batch]
+            held += [] if batch is None else [choose(batch) if choose else batch]
             if not held or batch is not None and sum(x.nbytes for x in held) < PACKED:
                 continue
             table, held = pa.Table.from_batches(held), []
@@ -57,17 +60,32 @@ def unpacked(rows: pa.Table) -> pa.Table:
     return pa.concat_tables(parts) if parts else pa.table({})
 
 
-def by_block(rows: DataFrame, keys: Sequence[str], blocks: int, values: Sequence[str] = ()) -> DataFrame:
+def neighbours(batch: pa.RecordBatch, width: int, ends: np.ndarray) -> pa.RecordBatch:
+    """(block, id array) without ids below the ``width`` ids of the block, and from its entry in ``ends`` on."""
+    starts, ids = flat(batch["id"])
+    block, length = batch["block"].to_numpy(), np.diff(starts)
+    ids = ids.to_numpy(zero_copy_only=False)
+    near = (ids >= np.repeat(block * width, length)) & (ids < np.repeat(ends[block], length))
+    kept = np.concatenate([[0], np.cumsum(near, dtype=np.int32)])[starts]
+    lists = pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(ids[near]))
+    return pa.record_batch([batch["block"], lists], ["block", "id"]).filter(pa.array(np.diff(kept) > 1))
+
+
+def by_block(rows: DataFrame, keys: Sequence[str], blocks: int, values: Sequence[str] = (),
+             width: int = 0, ends: np.ndarray | None = None) -> DataFrame:
     """The ids of a key, for each block that has one of them: packed (id array, arrays of ``values``).
 
-    ``rows`` has the key columns and an integer ``id``.
+    ``rows`` has the key columns and an integer ``id``. With a ``width``, a block has so many consecutive
+    ids instead of every so many-th, and gets only their :func:`neighbours`.
     """
+    place = (lambda x: F.floor(x / width).cast("int")) if width else (lambda x: x % blocks)
     # Rows take less room on their way than the lists that tasks would make of them beforehand.
     met = (rows.select(*{*keys, "id", *values}).repartition(*keys).groupBy(*keys).agg(F.collect_list(F.struct("id", *values)).alias("all"))
            .where(F.size("all") > 1)
-           .select(F.array_distinct(F.transform("all", lambda x: x["id"] % blocks)).alias("to"),
+           .select(F.array_distinct(F.transform("all", lambda x: place(x["id"]))).alias("to"),
                    *[F.col(f"all.{name}").alias(name) for name in ("id", *values)]))
-    return packed(met.select(F.explode("to").alias("block"), "id", *values))
+    return packed(met.select(F.explode("to").alias("block"), "id", *values),
+                  (lambda batch: neighbours(batch, width, ends)) if width else None)
 
 
 def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -86,13 +104,13 @@ def stretches(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
 class Meetings:
     """Whom the ids of one block meet, from the block's rows of :func:`by_block`."""
 
-    def __init__(self, rows: pa.Table, block: int, blocks: int):
+    def __init__(self, rows: pa.Table, block: int, blocks: int, width: int = 0):
         self.rows = unpacked(rows)
         if not self.rows.num_columns:
             self.rows = pa.table({"id": pa.array([], pa.list_(pa.int32()))})
         self.starts, ids = flat(self.rows["id"])
         self.ids = ids.to_numpy(zero_copy_only=False)
-        own = np.flatnonzero(self.ids % blocks == block)
+        own = np.flatnonzero((self.ids // width if width else self.ids % blocks) == block)
         self.own = own[np.argsort(self.ids[own], kind="stable")]
         self.sorted = self.ids[self.own]
         self.span = int(self.ids.max()) + 1 if len(self.ids) else 0

@@ -164,6 +164,11 @@ class _Kinds:
         n_common = counted + np.bitwise_count(self.common[a] & self.common[b])
         return n_common, self.size[a] + self.size[b] - n_common
 
+    def ends(self, last: np.ndarray, threshold: float, n_sets: int) -> np.ndarray:
+        """For each number, the first one whose set is too large to be similar."""
+        largest = self.size[np.searchsorted(self.first, last, "right") - 1] / threshold + 1e-6
+        return np.append(self.first, n_sets)[np.searchsorted(self.size, largest, "right")].astype(np.int32)
+
 
 def _numbered(members: DataFrame, n_common: int) -> tuple[DataFrame, DataFrame, _Kinds, int]:
     """Dense numbers of the sets: (set_id, id), (member, id), kinds of sets, number of blocks.
@@ -211,9 +216,13 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared
     """
     members = members.select("set_id", "member")
     ids, held, kinds, blocks = _numbered(members if stored else stage(members), shared - 1)
+    # Sets are numbered by size, so a block of neighbours needs only sets of about their size.
+    n_sets = ids.count()
+    width = max(1, -(-n_sets // blocks))
+    ends = kinds.ends(np.arange(1, blocks + 1) * width - 1, threshold, n_sets) if n_sets else np.zeros(blocks, np.int32)
 
     def compare(key, rows):
-        met, found = Meetings(rows, key[0].as_py(), blocks), []
+        met, found = Meetings(rows, key[0].as_py(), blocks, width), []
         for one in met.members():
             two, counted, _ = met.of(one)
             counted, two = counted[two > one], two[two > one]
@@ -223,7 +232,7 @@ def exact_similar_pairs(members: DataFrame, threshold: float = THRESHOLD, shared
                 found.append((np.repeat(one, near.sum()), two[near], n_common[near], n_union[near]))
         return _pair_table(found)
 
-    found = by_block(held, ["member"], blocks).groupBy("block").applyInArrow(
+    found = by_block(held, ["member"], blocks, (), width, ends).groupBy("block").applyInArrow(
         compare, "one long, two long, n_common long, n_union long")
     return _named(stage(found), ids)
 

@@ -4,10 +4,11 @@ import random
 from datetime import datetime
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import coincidence, itemsets, recommend, rules, similarity
+from quarry.operators import coincidence, itemsets, meetings, recommend, rules, similarity
 from quarry.plans import ratings, reviews, shop
 from quarry.sources.tables import BUSINESS_PROFILES_SCHEMA, USER_PROFILES_SCHEMA
 
@@ -237,3 +238,30 @@ def test_known_and_new_businesses_come_from_one_grouping(spark, reviewers, monke
     assert ratings.recommendation_backtest(spark, reviewers).count() > 0
     plans = capsys.readouterr().out
     assert "Exchange hashpartitioning" in plans and "LeftAnti" not in plans
+
+
+def test_blocks_get_only_sets_of_about_their_size(spark, monkeypatch):
+    # Made-up sets: 32 of 4 members and 32 of 40, which all share two members; the first two are alike, as are the last two.
+    sizes = {f"s{i:02}": 4 if i < 32 else 40 for i in range(64)}
+    own = {name: {"s00": "s01", "s63": "s62"}.get(name, name) for name in sizes}
+    rows = [(name, f"all{i}" if i < 2 else f"{own[name]}-{i}") for name, size in sizes.items() for i in range(size)]
+    sent, deal = [], similarity.by_block
+
+    def deal_and_keep(*args):
+        out = deal(*args)
+        sent.extend(meetings.unpacked(pa.table({"packed": [r["packed"]]}))["id"].to_pylist() for r in out.collect())
+        return out
+
+    monkeypatch.setattr(similarity, "by_block", deal_and_keep)
+    members = spark.createDataFrame(rows, "set_id string, member string")
+    assert {tuple(r) for r in similarity.exact_similar_pairs(members).collect()} == {("s00", "s01", 4, 4, 1.0), ("s62", "s63", 40, 40, 1.0)}
+    assert sent and all(len({i < 32 for i in ids}) == 1 for lists in sent for ids in lists)
+    assert similarity.exact_similar_pairs(members.limit(0)).collect() == []
+
+
+def test_user_groups_with_null_and_repeated_lines(spark, tmp_path):
+    # Made-up reviews: two users are alike, another has as many businesses only if nulls or repeats count.
+    lines = [(user, f"b{i}") for user in ("u1", "u2") for i in range(5)] + [("u3", f"b{i}") for i in range(4)]
+    lines += [("u1", "b0"), ("u3", "b0"), ("u3", None), (None, "b0"), (None, None)]
+    spark.createDataFrame(lines, "user_id string, business_id string").write.parquet(f"{tmp_path}/reviews.parquet")
+    assert {tuple(r) for r in reviews.similar_user_groups(spark, str(tmp_path)).collect()} == {("u1", "u1", 2), ("u2", "u1", 2)}
